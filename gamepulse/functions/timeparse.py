@@ -140,6 +140,16 @@ def iso_on_days(col: str, days) -> Column:
     return pre & exact
 
 
+def iso_event_instant(col: Column | str) -> Column:
+    """Like ``iso_event_time`` but as a ``TIMESTAMP``: the fields read in UTC."""
+    c = F.col(col) if isinstance(col, str) else col
+    part = [F.regexp_extract(c, ISO_PREFIX, i).try_cast("int") for i in range(1, 7)]
+    return F.when(
+        c.rlike(ISO_PREFIX) & (part[5] < 60),
+        F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC")),
+    )
+
+
 def ntz_bound(day) -> Column:
     """Midnight starting ``day`` as a ``TIMESTAMP_NTZ`` literal."""
     d = as_date(day)

@@ -267,16 +267,19 @@ def ad_tokens_without_traffic(t: Tables, first, last) -> DataFrame:
     return cnf.join(seen.distinct(), "token", "left_anti")
 
 
-def ad_uv_approx(t: Tables, day, rsd: float = 0.01) -> DataFrame:
-    """Per-channel views with HyperLogLog++ estimates of visitors and IPs.
+def ad_uv_approx(t: Tables, day, lg_config_k: int = 14) -> DataFrame:
+    """Per-channel views with HyperLogLog estimates of visitors and IPs.
 
-    One aggregation with mergeable sketches, no per-column distinct expansion.
+    One aggregation with mergeable sketches (``hll_sketch_agg``), no
+    per-column distinct expansion: cheap enough for the full page-view log.
+    The sketches count small sets exactly and large ones within about 1%
+    (2^14 buckets); daily sketches can be merged with ``hll_union_agg``.
     """
     rows = attributed(t, "ad_log_new", day)
     agg = rows.groupBy("game_id", "source").agg(
         F.count(F.lit(1)).alias("pv_count"),
-        F.approx_count_distinct("pvi", rsd).cast("double").alias("uv_estimate"),
-        F.approx_count_distinct("referer_ip", rsd).cast("double").alias("ip_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("pvi", lg_config_k)).cast("double").alias("uv_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("referer_ip", lg_config_k)).cast("double").alias("ip_estimate"),
     )
     out = densify(_channel_rows(t), agg, ["game_id", "source"], ["pv_count", "uv_estimate", "ip_estimate"])
     return out.select(day_lit(day).alias("day_time"), "game_id", "source", "pv_count", "uv_estimate", "ip_estimate")

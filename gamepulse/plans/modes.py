@@ -69,7 +69,7 @@ def spine_of(t: Tables) -> DataFrame:
     return bounded_broadcast(channel_spine(t.dim("game_info"), t.dim("source_info"), level=1))
 
 
-def _spine_players(t: Tables, spine: DataFrame) -> DataFrame:
+def spine_players(t: Tables, spine: DataFrame) -> DataFrame:
     return players_on_spine(t.player.select("id", "app_id", "channel_id"), spine).select(
         "id", "game_id", "app_id", "source"
     )
@@ -87,7 +87,7 @@ def _mode_report(
     rows = windowed_log(t.table(log_name), day, [c for _, c in buckets])
     per_player = per_entity_buckets(rows, [], "uid", "system_type", buckets, value_col)
     spine = spine_of(t)
-    joined = per_player.join(_spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
+    joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "app_id", "source").agg(*measures)
     out = densify(spine, agg, ["game_id", "app_id", "source"], names)
     return out.select(
@@ -143,7 +143,7 @@ def mode_rake_days(t: Tables, first, last) -> DataFrame:
     )
     per_player = per_entity_buckets(rows, ["event_day"], "uid", "system_type", RAKE_MODES, "coin")
     spine = spine_of(t)
-    joined = per_player.join(_spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
+    joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
     measures = [bucket_sum(p).alias(f"{p}_tax") for p, _ in RAKE_MODES]
     agg = joined.groupBy("event_day", "game_id", "app_id", "source").agg(*measures)
     day_spine = spine.withColumn("event_day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
@@ -176,7 +176,7 @@ def _active_by_channel(t: Tables, day) -> DataFrame:
     with any ``log_coin`` row of the day, one row per player with its events."""
     rows = windowed_log(t.log_coin, day)
     per_player = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("events"))
-    return per_player.join(_spine_players(t, spine_of(t)), F.col("uid") == F.col("id"), "inner")
+    return per_player.join(spine_players(t, spine_of(t)), F.col("uid") == F.col("id"), "inner")
 
 
 def _main_channels(t: Tables) -> DataFrame:

@@ -1,9 +1,11 @@
 """Session helpers: the shared checkpoint folder and per-run work folders.
 
-Jobs that must cut lineage or stage files use the folder the cluster names in
-``spark.checkpoint.dir`` (a shared file system on a real cluster).  Nothing
-here invents a machine-local folder: if the setting is missing, the caller
-must provide one.
+Jobs that cut lineage or stage files use the folder the cluster names in
+``spark.checkpoint.dir`` (a shared file system on a real cluster).  When a
+session has none, the folder ``_gamepulse_checkpoints`` under the session's
+warehouse directory (``spark.sql.warehouse.dir``) is used: like the
+checkpoint folder, that location is named by the deployment, never invented
+on one machine.
 """
 
 from __future__ import annotations
@@ -12,6 +14,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+FALLBACK_NAME = "_gamepulse_checkpoints"
+
+
+def _configured(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, registered with the context if needed."""
@@ -19,24 +28,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example on HDFS or an object store) before running this job"
-        )
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    folder = _configured(spark)
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        folder = f"{warehouse}/{FALLBACK_NAME}"
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not (
-        spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    ):
+    if not sc.getCheckpointDir() and not _configured(spark):
         sc.setCheckpointDir(fallback)
     return checkpoint_dir(spark)
 

@@ -14,8 +14,19 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import ads, modes, payments, players, quality
+from pyspark.sql import functions as F
+
+from gamepulse import schemas
+from gamepulse.operators import dates
+from gamepulse.plans import ads, modes, payments, players, publishing, quality
+from gamepulse.session import work_dir
+from gamepulse.sinks import text
+from gamepulse.sinks.tolerant import Constraint, split_by_constraints
+from gamepulse.sources import landing
 from gamepulse.sources.tables import Tables
+from gamepulse.streaming import ad_os as ad_os_stream_job
+from gamepulse.streaming import mode_rake as mode_rake_stream_job
+from gamepulse.streaming import payments as payments_stream_job
 
 REPORT_DAY = _dt.date(2024, 1, 15)
 RANGE_FIRST = _dt.date(2024, 1, 10)
@@ -108,7 +119,8 @@ def ad_uv_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_os_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_os_days(_t(spark, root), RANGE_FIRST, RANGE_LAST)
+    base = work_dir(spark, "serving")
+    return publishing.backfill(_t(spark, root), base, "ad_os_daily", RANGE_FIRST, RANGE_LAST)
 
 
 # ---- players and modes
@@ -167,7 +179,8 @@ def lapsed_players_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mode_rake_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return modes.mode_rake_days(_t(spark, root), RANGE_FIRST, RANGE_LAST)
+    base = work_dir(spark, "serving")
+    return publishing.backfill(_t(spark, root), base, "mode_rake_daily", RANGE_FIRST, RANGE_LAST)
 
 
 # ---- payments
@@ -210,7 +223,8 @@ def arppu_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payments_backfill(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payments_days(_t(spark, root), RANGE_FIRST, RANGE_LAST)
+    base = work_dir(spark, "serving")
+    return publishing.backfill(_t(spark, root), base, "payments_daily", RANGE_FIRST, RANGE_LAST)
 
 
 # ---- data quality
@@ -242,3 +256,92 @@ def game_log_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 def players_outside_spine(spark: SparkSession, root: str) -> DataFrame:
     return quality.players_outside_spine(_t(spark, root))
+
+
+# ---- date transforms
+
+
+def filter_relative_day(spark: SparkSession, root: str) -> DataFrame:
+    return dates.filter_relative_day(_t(spark, root).ad_log_new, "create_date", "hour_ago", RUN_TIME)
+
+
+def convert_time_columns(spark: SparkSession, root: str) -> DataFrame:
+    return dates.convert_time_columns(_t(spark, root).log_pump)
+
+
+def shift_days(spark: SparkSession, root: str) -> DataFrame:
+    days = _t(spark, root).ad_log_new.select(F.substring("create_date", 1, 10).alias("day_text"))
+    return dates.shift_days(days, "day_text", 1)
+
+
+# ---- publishing
+
+
+def daily_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.daily_reports_run(_t(spark, root), work_dir(spark, "serving"), REPORT_DAY)
+
+
+def current_day_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.current_day_refresh(_t(spark, root), work_dir(spark, "serving"), RUN_TIME)
+
+
+# Declared constraints of the payments serving table.
+PAYMENTS_CONSTRAINTS = [
+    Constraint("day_time", required=True),
+    Constraint("game_id", required=True, max_length=64),
+    Constraint("source", required=True, max_length=64),
+    Constraint("play_wear", required=True),
+]
+
+
+def upsert_tolerant_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    rows = payments.payments_daily(t, REPORT_DAY)
+    valid, rejects = split_by_constraints(rows, PAYMENTS_CONSTRAINTS)
+    publishing.publish_rows(t, work_dir(spark, "serving"), publishing.BY_NAME["payments_daily"], valid)
+    return rejects
+
+
+def export_rows_text(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_dir(spark, "export")
+    text.export_rows_text(_t(spark, root).ad_cnf, folder)
+    return text.read_lines(spark, folder)
+
+
+# ---- landing
+
+
+def ad_log_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "landing")
+    landing.land_page_views(_t(spark, root).ad_log_new, f"{work}/page_views", f"{work}/quarantine")
+    return landing.read_typed_page_views(spark, f"{work}/page_views")
+
+
+def ingest_rake_log_partitions(spark: SparkSession, root: str) -> DataFrame:
+    work = work_dir(spark, "landing")
+    landing.land_rake_log(_t(spark, root).log_pump, f"{work}/log_pump", f"{work}/quarantine")
+    return landing.read_rake_log(spark, f"{work}/log_pump")
+
+
+# ---- streams (the table's files are the stream's source)
+
+
+def ad_os_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    work = work_dir(spark, "ad-os-stream")
+    ad_os_stream_job.run_ad_os_stream(spark, t.path("ad_log_new") + "*", t.ad_cnf, t.source_info, work)
+    return ad_os_stream_job.read_ad_os_stream(spark, work)
+
+
+def mode_rake_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    work = work_dir(spark, "mode-rake-stream")
+    mode_rake_stream_job.run_mode_rake_stream(t, t.path("log_pump") + "*", RANGE_FIRST, RANGE_LAST, work)
+    return mode_rake_stream_job.read_mode_rake_stream(t, work, RANGE_FIRST, RANGE_LAST)
+
+
+def payments_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    work = work_dir(spark, "payments-stream")
+    payments_stream_job.run_payments_stream(t, t.path("log_player_pay") + "*", RANGE_FIRST, RANGE_LAST, work)
+    return payments_stream_job.read_payments_stream(spark, work)
