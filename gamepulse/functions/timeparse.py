@@ -8,9 +8,10 @@ time encodings occur in the logs:
 - game logs: epoch milliseconds (``trigger_time``);
 - payments and accounts: epoch seconds (``pay_time``, ``reg_time``).
 
-Text is parsed to ``TIMESTAMP_NTZ`` and epochs are compared with integer
-bounds computed on the driver, so nothing depends on the session time zone
-and epoch filters reach the Parquet reader as plain range predicates.
+Text is parsed as a UTC instant and turned into epoch seconds; days and
+hours are integer arithmetic on epochs, and epoch filters compare with
+integer bounds computed on the driver.  Nothing depends on the session time
+zone, and epoch filters reach the Parquet reader as plain range predicates.
 """
 
 from __future__ import annotations
@@ -26,9 +27,6 @@ _EPOCH = _dt.date(1970, 1, 1)
 MS_PER_DAY = 86_400_000
 S_PER_DAY = 86_400
 
-# Leading event time of an ad-log ``create_date``: four-digit year, then one-
-# or two-digit fields.  Anything after the seconds is ignored.
-ISO_PREFIX = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})"
 
 
 def as_date(day) -> _dt.date:
@@ -95,18 +93,27 @@ def relative_day(now: _dt.datetime, which: str) -> _dt.date:
 # ---------------------------------------------------------------- columns
 
 
-def iso_event_time(col: Column | str) -> Column:
-    """Leading ``yyyy-M-d'T'H:m:s`` of a text column as ``TIMESTAMP_NTZ``.
+# The leading time as one token, read as UTC: "Z" is appended and parsed as
+# the zone, so the session time zone never shifts it.
+ISO_TOKEN = r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}"
+ISO_FORMAT = "yyyy-M-d'T'H:m:sX"
+
+
+def iso_event_seconds(col: Column | str) -> Column:
+    """Leading ``yyyy-M-d'T'H:m:s`` of a text column as UTC epoch seconds.
 
     NULL for NULL, junk, a space instead of ``T``, or an impossible date or
-    time (month 0, 30 February, hour 24, second 60).
+    time (month 0, 30 February, hour 24, second 60).  One regular expression
+    and one strict parse per row, no repeated sub-expressions.
     """
     c = F.col(col) if isinstance(col, str) else col
-    part = [F.regexp_extract(c, ISO_PREFIX, i).try_cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(ISO_PREFIX) & (part[5] < 60),
-        F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
-    )
+    token = F.regexp_extract(c, ISO_TOKEN, 0)
+    return F.unix_seconds(F.try_to_timestamp(F.concat(token, F.lit("Z")), F.lit(ISO_FORMAT)))
+
+
+def iso_event_instant(col: Column | str) -> Column:
+    """The leading event time as a ``TIMESTAMP`` (the fields read in UTC)."""
+    return F.timestamp_seconds(iso_event_seconds(col))
 
 
 def iso_day_prefixes(day) -> list[str]:
@@ -121,50 +128,30 @@ def iso_day_prefixes(day) -> list[str]:
     return sorted(f"{d.year:04d}-{m}-{dd}T" for m in months for dd in days)
 
 
+def unix_day(day) -> int:
+    """Days since 1970-01-01 of a calendar day."""
+    return (as_date(day) - _EPOCH).days
+
+
 def iso_on_days(col: str, days) -> Column:
     """Exact day test on ad-log text for a list of days.
 
     A ``startswith`` pre-check on the raw column comes first: Parquet can use
     it against row-group statistics (logs are stored in arrival order, so
-    other days' row groups are skipped), and the regular-expression parse
-    only runs on candidate rows.
+    other days' row groups are skipped), and the parse only runs on
+    candidate rows.
     """
     days = [as_date(d) for d in days]
-    prefixes = [p for d in days for p in iso_day_prefixes(d)]
     pre = None
-    for p in prefixes:
+    for p in (p for d in days for p in iso_day_prefixes(d)):
         hit = F.col(col).startswith(p)
         pre = hit if pre is None else pre | hit
-    parsed_day = F.to_date(iso_event_time(col))
-    exact = parsed_day == F.lit(days[0]) if len(days) == 1 else parsed_day.isin(days)
+    day_no = F.floor(iso_event_seconds(col) / F.lit(S_PER_DAY))
+    numbers = [unix_day(d) for d in days]
+    exact = day_no == F.lit(numbers[0]) if len(numbers) == 1 else day_no.isin(numbers)
     return pre & exact
 
 
-def iso_event_instant(col: Column | str) -> Column:
-    """Like ``iso_event_time`` but as a ``TIMESTAMP``: the fields read in UTC."""
-    c = F.col(col) if isinstance(col, str) else col
-    part = [F.regexp_extract(c, ISO_PREFIX, i).try_cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(ISO_PREFIX) & (part[5] < 60),
-        F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC")),
-    )
-
-
-def ntz_bound(day) -> Column:
-    """Midnight starting ``day`` as a ``TIMESTAMP_NTZ`` literal."""
-    d = as_date(day)
-    return F.lit(_dt.datetime(d.year, d.month, d.day))
-
-
-def ntz_in_range(ts: Column, first, last_exclusive) -> Column:
-    return (ts >= ntz_bound(first)) & (ts < ntz_bound(last_exclusive))
-
-
-def ntz_on_day(ts: Column, day) -> Column:
-    d = as_date(day)
-    return ntz_in_range(ts, d, d + _dt.timedelta(days=1))
-
-
 def millis_on_days(col: str, first, last=None) -> Column:
     """Half-open range on epoch milliseconds covering days first..last."""
     last = as_date(first if last is None else last)

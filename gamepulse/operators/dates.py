@@ -27,11 +27,8 @@ def millis_text(col: str) -> Column:
 
 def text_to_utc(col: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as a UTC timestamp; NULL if not a valid time."""
-    part = [F.regexp_extract(col, TEXT_TIME, i).try_cast("int") for i in range(1, 7)]
-    return F.when(
-        col.rlike(TEXT_TIME) & (part[5] < 60),
-        F.try_make_timestamp(part[0], part[1], part[2], part[3], part[4], part[5], F.lit("UTC")),
-    )
+    parsed = F.try_to_timestamp(F.concat(col, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    return F.when(col.rlike(TEXT_TIME), parsed)
 
 
 def convert_time_columns(df: DataFrame, millis_col: str = "trigger_time") -> DataFrame:

@@ -4,11 +4,11 @@ WITH v AS (
 ), a AS (
   SELECT token,
          count(DISTINCT referer_ip) AS ip_count,
-         count_if(log_type = 'Load') AS pv_count,
+         count_if(coalesce(log_type = 'Load', false)) AS pv_count,
          count(DISTINCT uuid) AS uv_count,
-         count_if(log_type = 'Btn1Click') AS btn1_count,
-         count_if(log_type = 'Btn2Click') AS btn2_count,
-         count_if(log_type = 'Btn3Click') AS btn3_count
+         count_if(coalesce(log_type = 'Btn1Click', false)) AS btn1_count,
+         count_if(coalesce(log_type = 'Btn2Click', false)) AS btn2_count,
+         count_if(coalesce(log_type = 'Btn3Click', false)) AS btn3_count
   FROM v GROUP BY token
 )
 SELECT '2024-01-15' AS day_time, c.token, c.game_id, c.source,

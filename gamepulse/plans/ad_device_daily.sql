@@ -10,9 +10,9 @@ SELECT '2024-01-15' AS day_time, game_id, source, trim(phone_model, ' ') AS phon
        CAST(count(DISTINCT referer_ip) AS BIGINT) AS ip_count,
        CAST(count(*) AS BIGINT) AS pv_count,
        CAST(count(DISTINCT pvi) AS BIGINT) AS uv_count,
-       CAST(count_if(os = 'Windows') AS BIGINT) AS windows_count,
-       CAST(count_if(os IN ('iPhone/iPod', 'iPad')) AS BIGINT) AS ios_count,
-       CAST(count_if(os = 'Android') AS BIGINT) AS android_count
+       CAST(count_if(coalesce(os = 'Windows', false)) AS BIGINT) AS windows_count,
+       CAST(count_if(coalesce(os IN ('iPhone/iPod', 'iPad'), false)) AS BIGINT) AS ios_count,
+       CAST(count_if(coalesce(os = 'Android', false)) AS BIGINT) AS android_count
 FROM v
 WHERE trim(phone_model, ' ') IS NOT NULL AND trim(phone_model, ' ') <> ''
 GROUP BY game_id, source, trim(phone_model, ' ')

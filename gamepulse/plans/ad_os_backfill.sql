@@ -9,9 +9,9 @@ WITH v AS (
   SELECT CAST(event_time AS DATE) AS d, game_id, source, count(DISTINCT referer_ip) AS ip_count,
          count(*) AS pv_count,
          count(DISTINCT pvi) AS uv_count,
-         count_if(os = 'Windows') AS windows_count,
-         count_if(os IN ('iPhone/iPod', 'iPad')) AS ios_count,
-         count_if(os = 'Android') AS android_count
+         count_if(coalesce(os = 'Windows', false)) AS windows_count,
+         count_if(coalesce(os IN ('iPhone/iPod', 'iPad'), false)) AS ios_count,
+         count_if(coalesce(os = 'Android', false)) AS android_count
   FROM v GROUP BY 1, 2, 3
 ), days AS (
   SELECT CAST(x AS DATE) AS d FROM range(DATE '2024-01-10', DATE '2024-01-24', INTERVAL 1 DAY) t(x)

@@ -19,7 +19,9 @@ from gamepulse.functions.timeparse import (
     date_text,
     day_lit,
     day_range,
-    iso_event_time,
+    seconds_day,
+    seconds_hour,
+    iso_event_seconds,
     iso_on_days,
 )
 from gamepulse.operators.aggregates import count_when, zero_fill
@@ -45,13 +47,13 @@ DIMENSIONS = {
 def timed_rows(log: DataFrame, first, last_exclusive) -> DataFrame:
     """Ad-log rows whose parsed event time lies in ``[first, last_exclusive)``.
 
-    Adds ``event_time`` (``TIMESTAMP_NTZ``) and ``event_day`` (date).
+    Adds ``event_sec`` (UTC epoch seconds) and ``event_day`` (date).
     """
     days = day_range(first, as_date(last_exclusive) - ONE_DAY)
     return (
         log.where(iso_on_days("create_date", days))
-        .withColumn("event_time", iso_event_time("create_date"))
-        .withColumn("event_day", F.to_date("event_time"))
+        .withColumn("event_sec", iso_event_seconds("create_date"))
+        .withColumn("event_day", seconds_day("event_sec"))
     )
 
 
@@ -171,7 +173,7 @@ def ad_clicks_by_token_daily(t: Tables, day) -> DataFrame:
 
 def ad_hourly_traffic(t: Tables, day) -> DataFrame:
     """Views, visitors and IPs per game, channel and hour of the day."""
-    rows = attributed(t, "ad_log_new", day).withColumn("hour", F.hour("event_time"))
+    rows = attributed(t, "ad_log_new", day).withColumn("hour", seconds_hour("event_sec"))
     agg = rows.groupBy("game_id", "source", "hour").agg(
         F.count_distinct("referer_ip").alias("ip_count"),
         F.count(F.lit(1)).alias("pv_count"),

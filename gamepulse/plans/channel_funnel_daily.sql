@@ -11,7 +11,7 @@ WITH v AS (
   SELECT p.id, g.game_id, p.channel_id, p.reg_time FROM player p JOIN (SELECT DISTINCT game_id, app_id FROM game_info) g ON g.app_id = p.app_id
 ), fresh AS (
   SELECT game_id, channel_id, count(*) AS new_players,
-         count_if(EXISTS (SELECT 1 FROM log_player_pay y WHERE y.player_id = gp.id AND y.dt IN ('20240115', '20240116') AND y.pay_time >= 1705276800 AND y.pay_time < 1705363200 AND y.pay_status = 1)) AS new_payers
+         count_if(coalesce(EXISTS (SELECT 1 FROM log_player_pay y WHERE y.player_id = gp.id AND y.dt IN ('20240115', '20240116') AND y.pay_time >= 1705276800 AND y.pay_time < 1705363200 AND y.pay_status = 1), false)) AS new_payers
   FROM gp WHERE reg_time >= 1705276800 AND reg_time < 1705363200 GROUP BY 1, 2
 ), money AS (
   SELECT gp.game_id, gp.channel_id, sum(y.amount) AS revenue

@@ -5,7 +5,7 @@ WITH n AS (
   FROM player p JOIN (SELECT DISTINCT game_id, app_id FROM game_info) g ON g.app_id = p.app_id
   WHERE p.reg_time >= 1705276800 AND p.reg_time < 1705363200
 ), a AS (
-  SELECT game_id, channel_id, count(*) AS new_players, count_if(paid) AS new_payers FROM n GROUP BY 1, 2
+  SELECT game_id, channel_id, count(*) AS new_players, count_if(coalesce(paid, false)) AS new_payers FROM n GROUP BY 1, 2
 )
 SELECT '2024-01-15' AS day_time, s.game_id, s.source,
        CAST(coalesce(a.new_players, 0) AS BIGINT) AS new_players,

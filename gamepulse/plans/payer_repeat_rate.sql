@@ -4,10 +4,10 @@ WITH y AS (
   WHERE y.pay_status = 1 AND y.pay_time IS NOT NULL
 ), a AS (
   SELECT game_id, player_id,
-         count_if(pay_time >= 1705276800 AND pay_time < 1705363200) AS on_day,
-         count_if(pay_time >= 1705363200 AND pay_time < 1705968000) AS later
+         count_if(coalesce(pay_time >= 1705276800 AND pay_time < 1705363200, false)) AS on_day,
+         count_if(coalesce(pay_time >= 1705363200 AND pay_time < 1705968000, false)) AS later
   FROM y GROUP BY 1, 2
 )
 SELECT '2024-01-15' AS day_time, game_id, CAST(count(*) AS BIGINT) AS payers,
-       CAST(count_if(later > 0) AS BIGINT) AS repeaters, count_if(later > 0) / count(*) AS repeat_rate
+       CAST(count_if(coalesce(later > 0, false)) AS BIGINT) AS repeaters, count_if(coalesce(later > 0, false)) / count(*) AS repeat_rate
 FROM a WHERE on_day > 0 GROUP BY game_id

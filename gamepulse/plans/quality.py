@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.codes import KNOWN_MODE_CODES
-from gamepulse.functions.timeparse import date_text, dt_date, iso_event_time, millis_day, seconds_day
+from gamepulse.functions.timeparse import date_text, dt_date, iso_event_seconds, millis_day, seconds_day
 from gamepulse.operators.joins import game_apps
 from gamepulse.plans.ads import os_unmatched
 from gamepulse.sources.tables import Tables
@@ -25,17 +25,17 @@ def ad_log_unattributed(t: Tables) -> DataFrame:
     ).distinct()
     rows = (
         t.ad_log_new.select("token", "create_date")
-        .withColumn("event_time", iso_event_time("create_date"))
+        .withColumn("event_sec", iso_event_seconds("create_date"))
         .join(cnf, "token", "left")
         .join(registered, ["c_game", "c_source"], "left")
     )
     reason = (
-        F.when(F.col("event_time").isNull(), F.lit("no_time"))
+        F.when(F.col("event_sec").isNull(), F.lit("no_time"))
         .when(F.col("c_game").isNull(), F.lit("unknown_token"))
         .when(F.col("registered").isNull(), F.lit("unregistered_channel"))
     )
     dropped = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    agg = dropped.groupBy(date_text(F.to_date("event_time")).alias("day_time"), "reason").agg(
+    agg = dropped.groupBy(date_text(seconds_day("event_sec")).alias("day_time"), "reason").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("token").alias("tokens")
     )
     return agg.select("day_time", "reason", "rows", "tokens")
@@ -46,10 +46,10 @@ def ad_os_unmatched_values(t: Tables) -> DataFrame:
     rows = (
         t.ad_log_new.select("create_date", "os", "pvi")
         .where(os_unmatched("os"))
-        .withColumn("event_time", iso_event_time("create_date"))
-        .where(F.col("event_time").isNotNull())
+        .withColumn("event_sec", iso_event_seconds("create_date"))
+        .where(F.col("event_sec").isNotNull())
     )
-    agg = rows.groupBy(date_text(F.to_date("event_time")).alias("day_time"), "os").agg(
+    agg = rows.groupBy(date_text(seconds_day("event_sec")).alias("day_time"), "os").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("pvi").alias("visitors")
     )
     return agg.select("day_time", "os", "rows", "visitors")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamepulse import schemas
-from gamepulse.functions.timeparse import date_text, iso_event_instant, iso_event_time, millis_day
+from gamepulse.functions.timeparse import date_text, iso_event_seconds, millis_day, seconds_day
 from gamepulse.session import checkpoint_dir
 
 
@@ -41,8 +41,10 @@ def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch
     spark = raw.sparkSession
     checkpoint_dir(spark)
     labelled = (
-        raw.withColumn("event_time", iso_event_instant("create_date"))
-        .withColumn("event_day", date_text(F.to_date(iso_event_time("create_date"))))
+        raw.withColumn("event_sec", iso_event_seconds("create_date"))
+        .withColumn("event_time", F.timestamp_seconds("event_sec"))
+        .withColumn("event_day", date_text(seconds_day("event_sec")))
+        .drop("event_sec")
         .withColumn(
             "reason",
             F.when(F.col("create_date").isNull(), F.lit("null_time")).when(

@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gamepulse import schemas
 from gamepulse.functions.codes import OS_BUCKETS
-from gamepulse.functions.timeparse import date_text, iso_event_time
+from gamepulse.functions.timeparse import date_text, iso_event_seconds, seconds_day
 from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.joins import attribute_by_token, keep_registered_channels
 from gamepulse.plans.ads import VIEW_MEASURES
@@ -59,7 +59,7 @@ class AdOsStream:
         self.serving = KeyedTable(spark, f"{work}/serving/ad_os_daily", KEYS, SERVING_SCHEMA)
 
     def _attributed(self, batch: DataFrame) -> DataFrame:
-        rows = batch.withColumn("event_day", date_text(F.to_date(iso_event_time("create_date"))))
+        rows = batch.withColumn("event_day", date_text(seconds_day(iso_event_seconds("create_date"))))
         rows = rows.where(F.col("event_day").isNotNull())
         return keep_registered_channels(attribute_by_token(rows, self.ad_cnf), self.source_info)
 
