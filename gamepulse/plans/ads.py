@@ -47,9 +47,15 @@ DIMENSIONS = {
 def timed_rows(log: DataFrame, first, last_exclusive) -> DataFrame:
     """Ad-log rows whose parsed event time lies in ``[first, last_exclusive)``.
 
+    ``log`` is a raw ad log, or a landed one partitioned by ``event_day``
+    (see ``sources.landing``), whose day partitions are then pruned.
+
     Adds ``event_sec`` (UTC epoch seconds) and ``event_day`` (date).
     """
     days = day_range(first, as_date(last_exclusive) - ONE_DAY)
+    if "event_day" in log.columns:
+        # A landed page-view table is partitioned by event day: prune to the days.
+        log = log.where(F.col("event_day").isin([d.isoformat() for d in days])).drop("event_day")
     return (
         log.where(iso_on_days("create_date", days))
         .withColumn("event_sec", iso_event_seconds("create_date"))

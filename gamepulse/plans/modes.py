@@ -70,9 +70,19 @@ def spine_of(t: Tables) -> DataFrame:
 
 
 def spine_players(t: Tables, spine: DataFrame) -> DataFrame:
-    return players_on_spine(t.player.select("id", "app_id", "channel_id"), spine).select(
-        "id", "game_id", "app_id", "source"
+    """Players whose app and channel are a spine row: ``id, game_id, app_id, source``.
+
+    The spine is a few dimension rows, so its apps and channels are also
+    given to the player scan as literal lists, which Parquet can test
+    against row-group statistics and dictionaries before any row is read.
+    """
+    keys = spine.select("app_id", "source").distinct().collect()
+    apps = sorted({r["app_id"] for r in keys})
+    channels = sorted({r["source"] for r in keys})
+    player = t.player.select("id", "app_id", "channel_id").where(
+        F.col("app_id").isin(apps) & F.col("channel_id").isin(channels)
     )
+    return players_on_spine(player, spine).select("id", "game_id", "app_id", "source")
 
 
 def _mode_report(

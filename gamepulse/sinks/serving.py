@@ -71,11 +71,11 @@ class KeyedTable:
         key and returns the others (with ``copies``) instead of letting one
         of them win.
         """
-        rows = rows.select(*self.schema.names)
+        checkpoint_dir(self.spark)
+        rows = rows.select(*self.schema.names).checkpoint(eager=True)
         repeated = None
         if on_duplicate == "raise":
-            dups = duplicate_keys(rows, self.keys)
-            sample = dups.limit(5).collect()
+            sample = duplicate_keys(rows, self.keys).limit(5).collect()
             if sample:
                 raise DuplicateKeyError(
                     f"rows repeat keys {self.keys} of {self.path}: {[tuple(r) for r in sample]}"
@@ -85,17 +85,20 @@ class KeyedTable:
         else:
             raise ValueError(f"unknown on_duplicate {on_duplicate!r}")
 
-        checkpoint_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
         days = [r[0] for r in rows.select(self.day_col).distinct().collect()]
-        if days:
-            stored = self.read().where(F.col(self.day_col).isin(days))
+        if not days:
+            return repeated
+        stored = self.read()
+        if stored.isEmpty():
+            merged = rows
+        else:
+            stored = stored.where(F.col(self.day_col).isin(days))
             merged = merge_by_key(stored, rows, self.keys, update_cols).checkpoint(eager=True)
-            (
-                merged.repartition(self.day_col)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.day_col)
-                .parquet(self.path)
-            )
+        (
+            merged.repartition(self.day_col)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.day_col)
+            .parquet(self.path)
+        )
         return repeated
