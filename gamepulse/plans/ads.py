@@ -297,4 +297,43 @@ def os_unmatched(col: str = "os") -> Column:
     return F.col(col).isNull() | ~F.col(col).isin(OS_MATCHED)
 
 
+
+
+def ad_click_through_daily(t: Tables, day) -> DataFrame:
+    """Landing-page click-through per game and channel on a day.
+
+    ``loads`` and ``clicks`` (any of the three buttons) count rows;
+    ``loaders`` and ``clickers`` count distinct visitors (``uuid``) with at
+    least one load or click.  Rates are NULL when their divisor is 0.
+    Rows are first reduced per visitor, so the distinct counts need no
+    per-column expansion and a hot visitor collapses map-side.
+    """
+    clicks = [v for _, v in BUTTON_CLICKS]
+    rows = attributed(t, "ad_log", day)
+    per_visitor = rows.groupBy("game_id", "source", "uuid").agg(
+        count_when(F.col("log_type") == LOAD).alias("loads"),
+        count_when(F.col("log_type").isin(clicks)).alias("clicks"),
+    )
+    known = F.col("uuid").isNotNull()
+    agg = per_visitor.groupBy("game_id", "source").agg(
+        F.sum("loads").cast("bigint").alias("loads"),
+        F.sum("clicks").cast("bigint").alias("clicks"),
+        count_when(known & (F.col("loads") > 0)).alias("loaders"),
+        count_when(known & (F.col("clicks") > 0)).alias("clickers"),
+    )
+    measures = ["loads", "clicks", "loaders", "clickers"]
+    out = densify(_channel_rows(t), agg, ["game_id", "source"], measures)
+    def rate(a: str, b: str) -> Column:
+        return F.when(F.col(b) > 0, F.col(a) / F.col(b)).cast("double")
+
+    return out.select(
+        day_lit(day).alias("day_time"),
+        "game_id",
+        "source",
+        *measures,
+        rate("clicks", "loads").alias("click_through"),
+        rate("clickers", "loaders").alias("visitor_click_rate"),
+    )
+
+
 __all__ = [n for n in dir() if n.startswith("ad_")] + ["timed_rows", "attributed", "zero_fill"]

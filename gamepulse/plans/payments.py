@@ -134,7 +134,7 @@ def payments_days(t: Tables, first, last) -> DataFrame:
     )
 
 
-def _channel_measures(is_new: Column) -> list[Column]:
+def channel_measures(is_new: Column) -> list[Column]:
     return [F.sum("payments").cast("bigint").alias("payments"), *_cohort_measures(is_new)]
 
 
@@ -145,7 +145,7 @@ def payments_channel_daily(t: Tables, day) -> DataFrame:
     """Payers and revenue per game and player channel, each payment once."""
     payers = _payers_with_players(t, successful_payments(t, day))
     rows = payers.join(game_apps(t.dim("game_info")), "app_id", "inner")
-    agg = rows.groupBy("game_id", "channel_id").agg(*_channel_measures(_cohort(day)))
+    agg = rows.groupBy("game_id", "channel_id").agg(*channel_measures(_cohort(day)))
     return agg.select(
         day_lit(day).alias("day_time"), "game_id", F.col("channel_id").alias("source"), *CHANNEL_COLUMNS
     )
@@ -157,7 +157,7 @@ def payments_channel_days(t: Tables, first, last) -> DataFrame:
     payers = _payers_with_players(t, pay, ["pay_day"])
     rows = payers.join(game_apps(t.dim("game_info")), "app_id", "inner")
     is_new = seconds_day("reg_time") == F.col("pay_day")
-    agg = rows.groupBy("pay_day", "game_id", "channel_id").agg(*_channel_measures(is_new))
+    agg = rows.groupBy("pay_day", "game_id", "channel_id").agg(*channel_measures(is_new))
     return agg.select(
         date_text(F.col("pay_day")).alias("day_time"),
         "game_id",

@@ -19,7 +19,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from gamepulse import schemas
 from gamepulse.functions.timeparse import as_date, date_text, seconds_day, seconds_on_days
 from gamepulse.operators.joins import game_apps
-from gamepulse.plans.payments import CHANNEL_COLUMNS, _channel_measures
+from gamepulse.plans.payments import CHANNEL_COLUMNS, channel_measures
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.sources.tables import Tables, filed_within
 from gamepulse.streaming.common import file_stream, run
@@ -53,7 +53,7 @@ def channel_figures(t: Tables, per_payer: DataFrame) -> DataFrame:
         player, (per_payer["player_id"] == player["id"]) & (per_payer["app_id"] == player["p_app"]), "inner"
     ).join(game_apps(t.dim("game_info")), "app_id", "inner")
     is_new = date_text(seconds_day("reg_time")) == F.col("day_time")
-    agg = rows.groupBy("day_time", "game_id", "channel_id").agg(*_channel_measures(is_new))
+    agg = rows.groupBy("day_time", "game_id", "channel_id").agg(*channel_measures(is_new))
     return agg.select("day_time", "game_id", F.col("channel_id").alias("source"), *CHANNEL_COLUMNS)
 
 

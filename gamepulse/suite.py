@@ -353,3 +353,7 @@ def payments_stream(spark: SparkSession, root: str) -> DataFrame:
     work = work_dir(spark, "payments-stream")
     payments_stream_job.run_payments_stream(t, t.path("log_player_pay") + "*", RANGE_FIRST, RANGE_LAST, work)
     return payments_stream_job.read_payments_stream(spark, work)
+
+
+def ad_click_through_daily(spark: SparkSession, root: str) -> DataFrame:
+    return ads.ad_click_through_daily(_t(spark, root), REPORT_DAY)
