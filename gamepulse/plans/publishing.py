@@ -54,10 +54,27 @@ def serving_table(t: Tables, base: str, report: ServedReport, schema: StructType
     return KeyedTable(t.spark, f"{base.rstrip('/')}/{report.name}", report.keys, schema)
 
 
+def repeated_keys_path(base: str, report: ServedReport) -> str:
+    return f"{base.rstrip('/')}/{report.name}__repeated_keys"
+
+
 def publish_rows(t: Tables, base: str, report: ServedReport, rows: DataFrame) -> DataFrame | None:
-    """Upsert already computed report rows into the report's serving table."""
+    """Upsert already computed report rows into the report's serving table.
+
+    Rows that repeat a serving key are not published; they are written to
+    ``<report>__repeated_keys`` beside the serving table (one partition per
+    day, replaced on re-runs) and returned.
+    """
     table = serving_table(t, base, report, rows.schema)
-    return table.publish(rows, on_duplicate=report.on_duplicate)
+    repeated = table.publish(rows, on_duplicate=report.on_duplicate)
+    if repeated is not None:
+        (
+            repeated.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day_time")
+            .parquet(repeated_keys_path(base, report))
+        )
+    return repeated
 
 
 def publish_report(t: Tables, base: str, name: str, day) -> tuple[int, DataFrame | None]:

@@ -51,3 +51,13 @@ def test_backfill_leaves_other_days(t, scratch_dir):
     after = t.spark.read.parquet(os.path.join(scratch_dir, "ad_os_daily"))
     assert sorted(map(tuple, after.where("day_time = '2024-01-20'").collect())) == before
     assert after.select("day_time").distinct().count() == 4
+
+
+def test_repeated_serving_keys_are_reported_not_published(t, scratch_dir):
+    n, repeated = publishing.publish_report(t, scratch_dir, "mode_rake_daily", "2024-01-15")
+    served = t.spark.read.parquet(os.path.join(scratch_dir, "mode_rake_daily"))
+    aside = t.spark.read.parquet(publishing.repeated_keys_path(scratch_dir, publishing.BY_NAME["mode_rake_daily"]))
+    assert served.count() + aside.count() == n
+    keys = ["day_time", "game_id", "source", "play_wear"]
+    assert served.groupBy(keys).count().where("count > 1").count() == 0
+    assert aside.join(served, keys, "left_semi").count() == 0
