@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -58,7 +59,9 @@ def repeated_keys_path(base: str, report: ServedReport) -> str:
     return f"{base.rstrip('/')}/{report.name}__repeated_keys"
 
 
-def publish_rows(t: Tables, base: str, report: ServedReport, rows: DataFrame) -> DataFrame | None:
+def publish_rows(
+    t: Tables, base: str, report: ServedReport, rows: DataFrame, materialized: bool = False
+) -> DataFrame | None:
     """Upsert already computed report rows into the report's serving table.
 
     Rows that repeat a serving key are not published; they are written to
@@ -66,7 +69,7 @@ def publish_rows(t: Tables, base: str, report: ServedReport, rows: DataFrame) ->
     day, replaced on re-runs) and returned.
     """
     table = serving_table(t, base, report, rows.schema)
-    repeated = table.publish(rows, on_duplicate=report.on_duplicate)
+    repeated = table.publish(rows, on_duplicate=report.on_duplicate, materialized=materialized)
     if repeated is not None:
         (
             repeated.write.mode("overwrite")
@@ -77,13 +80,15 @@ def publish_rows(t: Tables, base: str, report: ServedReport, rows: DataFrame) ->
     return repeated
 
 
-def publish_report(t: Tables, base: str, name: str, day) -> tuple[int, DataFrame | None]:
-    """Compute report ``name`` for ``day``, publish it; returns (rows, set-aside rows)."""
+def publish_report(t: Tables, base: str, name: str, day=None) -> tuple[int, DataFrame | None]:
+    """Compute report ``name`` for ``day`` (default: the UTC day an hour ago)
+    and publish it; returns (rows, rows set aside for repeating a key)."""
     report = BY_NAME[name]
     checkpoint_dir(t.spark)
-    rows = report.build(t, as_date(day)).checkpoint(eager=True)
+    d = as_date(day) if day is not None else hour_ago_day()
+    rows = report.build(t, d).checkpoint(eager=True)
     n = rows.count()
-    return n, publish_rows(t, base, report, rows)
+    return n, publish_rows(t, base, report, rows, materialized=True)
 
 
 def read_serving(t: Tables, base: str, name: str, schema: StructType) -> DataFrame:
@@ -99,17 +104,21 @@ RUN_SCHEMA = StructType(
 )
 
 
-def daily_reports_run(t: Tables, base: str, day=None, now: _dt.datetime | None = None) -> DataFrame:
+def daily_reports_run(
+    t: Tables, base: str, day=None, now: _dt.datetime | None = None, parallelism: int = 3
+) -> DataFrame:
     """Run and publish all nine reports for one day (default: an hour ago).
 
     Every report is an idempotent upsert of its own day, so a run that stopped
     partway is simply started again; a failing write raises.
     """
     d = as_date(day) if day is not None else hour_ago_day(now)
-    counts = []
-    for report in REPORTS:
-        n, _ = publish_report(t, base, report.name, d)
-        counts.append((report.name, day_label(d), n))
+    checkpoint_dir(t.spark)
+    # The reports are independent and each is small next to the cluster, so
+    # their Spark jobs are submitted side by side; any failure is raised.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {r.name: pool.submit(publish_report, t, base, r.name, d) for r in REPORTS}
+        counts = [(name, day_label(d), fut.result()[0]) for name, fut in futures.items()]
     return t.spark.createDataFrame(counts, RUN_SCHEMA)
 
 
@@ -118,7 +127,7 @@ def current_day_refresh(t: Tables, base: str, now: _dt.datetime) -> DataFrame:
     d = hour_ago_day(now)
     report = BY_NAME["ad_os_daily"]
     rows = report.build(t, d).checkpoint(eager=True)
-    publish_rows(t, base, report, rows)
+    publish_rows(t, base, report, rows, materialized=True)
     return read_serving(t, base, "ad_os_daily", rows.schema).where(F.col("day_time") == day_label(d))
 
 
@@ -137,6 +146,6 @@ def backfill(t: Tables, base: str, name: str, first, last) -> DataFrame:
     report = BY_NAME[name]
     checkpoint_dir(t.spark)
     rows = BACKFILLS[name](t, first, last).checkpoint(eager=True)
-    publish_rows(t, base, report, rows)
+    publish_rows(t, base, report, rows, materialized=True)
     days = [day_label(d) for d in day_range(first, last)]
     return rows.where(F.col("day_time").isin(days))

@@ -63,16 +63,20 @@ class KeyedTable:
         update_cols: Sequence[str] | None = None,
         *,
         on_duplicate: str = "raise",
+        materialized: bool = False,
     ) -> DataFrame | None:
         """Upsert ``rows`` by key and rewrite the day partitions they touch.
 
         ``on_duplicate="raise"`` refuses rows that repeat a key before
         writing anything.  ``"set_aside"`` publishes the rows with a unique
         key and returns the others (with ``copies``) instead of letting one
-        of them win.
+        of them win.  ``materialized=True`` says ``rows`` is already
+        checkpointed, so it is not computed a second time.
         """
         checkpoint_dir(self.spark)
-        rows = rows.select(*self.schema.names).checkpoint(eager=True)
+        rows = rows.select(*self.schema.names)
+        if not materialized:
+            rows = rows.checkpoint(eager=True)
         repeated = None
         if on_duplicate == "raise":
             sample = duplicate_keys(rows, self.keys).limit(5).collect()

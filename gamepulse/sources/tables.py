@@ -13,6 +13,8 @@ plans an ordinary shuffle join.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,7 @@ class Tables:
         self.overrides = dict(overrides or {})
         self.max_broadcast_rows = max_broadcast_rows
         self._dim_cache: dict[str, DataFrame] = {}
+        self._dim_lock = threading.Lock()
 
     def with_overrides(self, **frames: DataFrame) -> "Tables":
         """A copy whose named tables are replaced by the given frames."""
@@ -74,13 +77,12 @@ class Tables:
 
     def dim(self, name: str) -> DataFrame:
         """A dimension table, broadcast when its size is within bounds."""
-        if name not in self._dim_cache:
-            df = self.table(name)
-            rows = df.count()
-            self._dim_cache[name] = (
-                F.broadcast(df) if rows <= self.max_broadcast_rows else df
-            )
-        return self._dim_cache[name]
+        with self._dim_lock:
+            if name not in self._dim_cache:
+                df = self.table(name)
+                rows = df.count()
+                self._dim_cache[name] = F.broadcast(df) if rows <= self.max_broadcast_rows else df
+            return self._dim_cache[name]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
