@@ -70,6 +70,11 @@ def players_on_spine(player: DataFrame, spine: DataFrame) -> DataFrame:
     ).select(player["*"], spine["game_id"], spine["source"])
 
 
+def fan_out_realms(df: DataFrame, playwear_info: DataFrame) -> DataFrame:
+    """Repeat each row once per realm (``play_wear``) of its game."""
+    return df.join(playwear_info.select("game_id", "play_wear"), "game_id", "inner")
+
+
 def densify(
     spine: DataFrame,
     measures: DataFrame,

@@ -25,6 +25,7 @@ from gamepulse.functions.timeparse import (
     iso_on_days,
 )
 from gamepulse.operators.aggregates import count_when, zero_fill
+from gamepulse.operators.filters import filter_min_support, filter_non_blank, trim_spaces
 from gamepulse.operators.joins import attribute_by_token, densify, keep_registered_channels
 from gamepulse.operators.ranking import top_k, top_k_per_group
 from gamepulse.sources.tables import Tables
@@ -39,8 +40,8 @@ CLICK_MEASURES = ["ip_count", "pv_count", "uv_count", *[c for c, _ in BUTTON_CLI
 # it is derived from the stored value.
 DIMENSIONS = {
     "address": lambda c: c,  # kept exactly as stored
-    "phone_model": lambda c: F.trim(c, F.lit(" ")),
-    "domain_name": lambda c: F.trim(c, F.lit(" ")),
+    "phone_model": trim_spaces,
+    "domain_name": trim_spaces,
 }
 
 
@@ -137,11 +138,9 @@ def _dimension_daily(t: Tables, day, dimension: str, min_views: int) -> DataFram
     derive = DIMENSIONS[dimension]
     rows = attributed(t, "ad_log_new", day).withColumn(dimension, derive(F.col(dimension)))
     # Blank keys never survive, so drop them before the shuffle.
-    rows = rows.where(F.col(dimension).isNotNull() & (F.col(dimension) != ""))
-    agg = (
-        rows.groupBy("game_id", "source", dimension)
-        .agg(*view_measures())
-        .where(F.col("pv_count") >= min_views)
+    rows = filter_non_blank(rows, dimension)
+    agg = filter_min_support(
+        rows.groupBy("game_id", "source", dimension).agg(*view_measures()), "pv_count", min_views
     )
     return agg.select(day_lit(day).alias("day_time"), "game_id", "source", dimension, *VIEW_MEASURES)
 
@@ -223,7 +222,7 @@ def ad_top_referrers(t: Tables, day, k: int = 10) -> DataFrame:
     """The k referring domains with most views per game on a day."""
     rows = (
         attributed(t, "ad_log_new", day)
-        .withColumn("domain", F.trim(F.col("domain_name"), F.lit(" ")))
+        .withColumn("domain", trim_spaces("domain_name"))
         .where(F.col("domain").isNotNull() & (F.col("domain") != ""))
     )
     agg = rows.groupBy("game_id", "domain").agg(

@@ -25,7 +25,8 @@ from gamepulse.functions.timeparse import (
     seconds_on_days,
 )
 from gamepulse.operators.aggregates import count_when
-from gamepulse.operators.joins import game_apps, players_of_games
+from gamepulse.operators.filters import filter_equals
+from gamepulse.operators.joins import fan_out_realms, game_apps, players_of_games
 from gamepulse.operators.ranking import top_k_per_group
 from gamepulse.sources.tables import Tables, filed_within, scan_day_partitions
 
@@ -43,8 +44,8 @@ PAYMENT_MEASURES = [
 
 def successful_payments(t: Tables, day) -> DataFrame:
     """Successful payments of day D filed under D or D+1."""
-    pay = scan_day_partitions(t.log_player_pay, day)
-    return pay.where(seconds_on_days("pay_time", day) & (F.col("pay_status") == 1))
+    pay = scan_day_partitions(t.log_player_pay, day).where(seconds_on_days("pay_time", day))
+    return filter_equals(pay, "pay_status", 1)
 
 
 def successful_payments_days(t: Tables, first, last) -> DataFrame:
@@ -103,8 +104,7 @@ def payments_daily(t: Tables, day) -> DataFrame:
     """
     payers = _payers_with_players(t, successful_payments(t, day))
     gi = t.dim("game_info").select("game_id", "app_id")
-    realms = t.dim("playwear_info").select("game_id", "play_wear")
-    rows = payers.join(gi, "app_id", "inner").join(realms, "game_id", "inner")
+    rows = fan_out_realms(payers.join(gi, "app_id", "inner"), t.dim("playwear_info"))
     agg = rows.groupBy("game_id", "channel_id", "play_wear").agg(*_cohort_measures(_cohort(day)))
     return agg.select(
         day_lit(day).alias("day_time"),
@@ -120,8 +120,7 @@ def payments_days(t: Tables, first, last) -> DataFrame:
     pay = successful_payments_days(t, first, last)
     payers = _payers_with_players(t, pay, ["pay_day"])
     gi = t.dim("game_info").select("game_id", "app_id")
-    realms = t.dim("playwear_info").select("game_id", "play_wear")
-    rows = payers.join(gi, "app_id", "inner").join(realms, "game_id", "inner")
+    rows = fan_out_realms(payers.join(gi, "app_id", "inner"), t.dim("playwear_info"))
     reg_day = seconds_day("reg_time")
     is_new = reg_day == F.col("pay_day")
     agg = rows.groupBy("pay_day", "game_id", "channel_id", "play_wear").agg(*_cohort_measures(is_new))

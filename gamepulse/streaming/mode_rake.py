@@ -24,6 +24,7 @@ from gamepulse.functions.codes import DEFAULT_REALM, KNOWN_MODE_CODES, RAKE_MODE
 from gamepulse.functions.timeparse import as_date, date_text, day_range, millis_day, millis_on_days
 from gamepulse.operators.joins import densify
 from gamepulse.plans.modes import RAKE_COLUMNS, spine_of, spine_players
+from gamepulse.session import checkpoint_dir
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.sources.tables import Tables, filed_within
 from gamepulse.streaming.common import file_stream, run
@@ -58,7 +59,10 @@ def run_mode_rake_stream(
     spark = t.spark
     a, b = as_date(first), as_date(last)
     spine = spine_of(t)
-    players = spine_players(t, spine)
+    # The static side of the stream-static join is joined in every micro-batch;
+    # materialise the eligible players once instead of rescanning the player table.
+    checkpoint_dir(spark)
+    players = spine_players(t, spine).checkpoint(eager=True)
     stream = file_stream(spark, source, schemas.LOG_PUMP, max_files_per_trigger)
     rows = (
         stream.where(F.col("system_type").isin(KNOWN_MODE_CODES))
