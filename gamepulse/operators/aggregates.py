@@ -1,10 +1,10 @@
 """Conditional, distinct and pivoted aggregation.
 
-Distinct counts split into buckets (players per game mode, payers per cohort)
-are computed in two levels: first one row per ``(keys, id)`` with per-bucket
-row counts and sums, then per-bucket ``count_if(rows > 0)`` over ``keys``.
-That is exact, needs no ``Expand`` of every input row per bucket, and the
-first level collapses hot ids map-side before anything is shuffled.
+Distinct counts split into buckets (players per game mode) are computed in
+two levels: first one row per ``(keys, id, code)`` with its row count and
+sum, then per-code ``count_if`` / ``sum`` over ``keys``.  That is exact,
+needs no ``Expand`` of every input row per bucket, and the first level
+collapses hot ids map-side before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -48,40 +48,35 @@ def pivot_counts(col: str, buckets: Sequence[tuple[str, Sequence]]) -> list[Colu
     return [count_when(bucket_condition(col, vals)).alias(name) for name, vals in buckets]
 
 
-def per_entity_buckets(
+def per_entity_codes(
     df: DataFrame,
     keys: Sequence[str],
     entity: str,
     code_col: str,
-    buckets: Sequence[tuple[str, object]],
     value_col: str | None = None,
 ) -> DataFrame:
-    """First level: one row per ``(keys, entity)`` with per-bucket rows (and sums).
+    """First level: one row per ``(keys, entity, code)`` with ``n`` rows and,
+    if ``value_col``, ``v`` = sum of values (NULL values add nothing).
 
-    Output columns ``{name}__n`` (rows) and, if ``value_col``, ``{name}__v``
-    (sum of value, NULL values adding nothing, 0 when none).
+    Narrow rows keep the shuffle small: a player with three modes costs three
+    short rows instead of one row with a column pair per possible mode.
     """
-    aggs = []
-    for name, code in buckets:
-        hit = F.col(code_col) == F.lit(code)
-        aggs.append(count_when(hit).alias(f"{name}__n"))
-        if value_col is not None:
-            aggs.append(
-                F.coalesce(F.sum(F.when(hit, F.col(value_col))), F.lit(0))
-                .cast("bigint")
-                .alias(f"{name}__v")
-            )
-    return df.groupBy(*keys, entity).agg(*aggs)
+    aggs = [F.count(F.lit(1)).alias("n")]
+    if value_col is not None:
+        aggs.append(F.sum(value_col).alias("v"))
+    return df.groupBy(*keys, entity, code_col).agg(*aggs)
 
 
-def bucket_distinct(name: str) -> Column:
-    """Second level: distinct entities with at least one row in bucket ``name``."""
-    return count_when(F.col(f"{name}__n") > 0)
+def code_distinct(code_col: str, code) -> Column:
+    """Second level: distinct entities with rows of ``code`` (one row each)."""
+    return count_when(F.col(code_col) == F.lit(code))
 
 
-def bucket_rows(name: str) -> Column:
-    return F.coalesce(F.sum(f"{name}__n"), F.lit(0)).cast("bigint")
+def code_rows(code_col: str, code) -> Column:
+    """Second level: rows of ``code``; 0 when none."""
+    return F.coalesce(F.sum(F.when(F.col(code_col) == F.lit(code), F.col("n"))), F.lit(0)).cast("bigint")
 
 
-def bucket_sum(name: str) -> Column:
-    return F.coalesce(F.sum(f"{name}__v"), F.lit(0)).cast("bigint")
+def code_sum(code_col: str, code) -> Column:
+    """Second level: summed values of ``code``; 0 when none."""
+    return F.coalesce(F.sum(F.when(F.col(code_col) == F.lit(code), F.col("v"))), F.lit(0)).cast("bigint")

@@ -9,12 +9,15 @@ Plan shape, chosen for scale:
 
 1. the day's rows are read with ``dt`` partition pruning and a
    ``trigger_time`` range pushed to Parquet, and only known mode codes;
-2. they are reduced to one row per player with per-mode rows and coin sums
-   (map-side partial aggregation collapses bots and whales before any shuffle);
-3. that per-player frame, hash-partitioned by ``uid``, joins the players that
-   sit on the spine (players joined to the broadcast spine first);
-4. a final aggregation per spine row turns per-player counts into distinct
-   players (``rows > 0``), rows and sums, and the tiny result densifies the spine.
+2. they are reduced to one narrow row per player and mode with its rows and
+   coin sum (map-side partial aggregation collapses bots and whales before
+   any shuffle);
+3. those rows join the players that sit on the spine (players joined to the
+   broadcast spine first, with the spine's apps and channels pushed into the
+   player scan);
+4. a final aggregation per spine row turns them into distinct players per
+   mode (one row per player and mode), rows and sums, and the tiny result
+   densifies the spine.
 """
 
 from __future__ import annotations
@@ -35,11 +38,11 @@ from gamepulse.functions.timeparse import (
     millis_on_days,
 )
 from gamepulse.operators.aggregates import (
-    bucket_distinct,
-    bucket_rows,
-    bucket_sum,
+    code_distinct,
+    code_rows,
+    code_sum,
     count_when,
-    per_entity_buckets,
+    per_entity_codes,
 )
 from gamepulse.operators.joins import channel_spine, densify, players_of_games, players_on_spine
 from gamepulse.operators.ranking import top_k_per_group
@@ -95,7 +98,7 @@ def _mode_report(
     names: list[str],
 ) -> DataFrame:
     rows = windowed_log(t.table(log_name), day, [c for _, c in buckets])
-    per_player = per_entity_buckets(rows, [], "uid", "system_type", buckets, value_col)
+    per_player = per_entity_codes(rows, [], "uid", "system_type", value_col)
     spine = spine_of(t)
     joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "app_id", "source").agg(*measures)
@@ -117,22 +120,22 @@ def mode_players_daily(t: Tables, day) -> DataFrame:
         if c is None:
             measures.append(F.lit(0).cast("bigint").alias(f"{p}_count"))
         else:
-            measures.append(bucket_distinct(p).alias(f"{p}_count"))
+            measures.append(code_distinct("system_type", c).alias(f"{p}_count"))
     return _mode_report(t, day, "log_coin", buckets, None, measures, PLAYER_COUNT_COLUMNS)
 
 
 def mode_rake_daily(t: Tables, day) -> DataFrame:
     """Coins raked per game mode, per app and main channel, every game."""
-    measures = [bucket_sum(p).alias(f"{p}_tax") for p, _ in RAKE_MODES]
+    measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
     return _mode_report(t, day, "log_pump", RAKE_MODES, "coin", measures, RAKE_COLUMNS)
 
 
 def mode_rake_counts_daily(t: Tables, day) -> DataFrame:
     """Distinct raked players and rake events per game mode and main channel."""
     measures = []
-    for p, _ in RAKE_MODES:
-        measures.append(bucket_distinct(p).alias(f"{p}_tax_uc"))
-        measures.append(bucket_rows(p).alias(f"{p}_tax_c"))
+    for p, c in RAKE_MODES:
+        measures.append(code_distinct("system_type", c).alias(f"{p}_tax_uc"))
+        measures.append(code_rows("system_type", c).alias(f"{p}_tax_c"))
     return _mode_report(t, day, "log_pump", RAKE_MODES, None, measures, RAKE_COUNT_COLUMNS)
 
 
@@ -151,10 +154,10 @@ def mode_rake_days(t: Tables, first, last) -> DataFrame:
         .withColumn("event_day", millis_day("trigger_time"))
         .where(filed_within(F.col("event_day")))
     )
-    per_player = per_entity_buckets(rows, ["event_day"], "uid", "system_type", RAKE_MODES, "coin")
+    per_player = per_entity_codes(rows, ["event_day"], "uid", "system_type", "coin")
     spine = spine_of(t)
     joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
-    measures = [bucket_sum(p).alias(f"{p}_tax") for p, _ in RAKE_MODES]
+    measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
     agg = joined.groupBy("event_day", "game_id", "app_id", "source").agg(*measures)
     day_spine = spine.withColumn("event_day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
     out = densify(day_spine, agg, ["event_day", "game_id", "app_id", "source"], RAKE_COLUMNS)
