@@ -24,7 +24,7 @@ from gamepulse.functions.timeparse import (
     iso_event_seconds,
     iso_on_days,
 )
-from gamepulse.operators.aggregates import count_when, zero_fill
+from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.filters import filter_min_support, filter_non_blank, trim_spaces
 from gamepulse.operators.joins import attribute_by_token, densify, keep_registered_channels
 from gamepulse.operators.ranking import top_k, top_k_per_group
@@ -335,4 +335,4 @@ def ad_click_through_daily(t: Tables, day) -> DataFrame:
     )
 
 
-__all__ = [n for n in dir() if n.startswith("ad_")] + ["timed_rows", "attributed", "zero_fill"]
+__all__ = [n for n in dir() if n.startswith("ad_")] + ["timed_rows", "attributed", "view_measures", "click_measures"]

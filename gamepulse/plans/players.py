@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions.timeparse import day_lit, seconds_on_days
+from gamepulse.functions.timeparse import as_date, day_lit, seconds_on_days
 from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.joins import densify, game_apps, players_of_games
 from gamepulse.plans.ads import attributed, view_measures
@@ -141,3 +143,34 @@ def game_daily_kpis(t: Tables, day) -> DataFrame:
     return out.select(
         day_lit(day).alias("day_time"), "game_id", *[F.col(m).cast("bigint").alias(m) for m in measures]
     )
+
+
+def retention_daily(t: Tables, day, later_days: tuple[int, ...] = (1, 7)) -> DataFrame:
+    """Day-N retention of the players who registered on ``day``, per game and main channel.
+
+    A new player is retained on day D+N when it has a ``log_coin`` row of that
+    day filed within the daily window (``dt`` the event day or the next).
+    Output per level-1 channel: ``new_players``, then ``retained_dN`` and
+    ``retention_dN`` (a share, NULL without new players) for each N.
+    """
+    channels = _main_channels(t)
+    new = _by_channel(_new_players(t, day), channels)
+    d = as_date(day)
+    flags = []
+    for n in later_days:
+        active = windowed_log(t.log_coin, d + _dt.timedelta(days=n)).select(F.col("uid").alias(f"a{n}")).distinct()
+        new = new.join(active, new["id"] == active[f"a{n}"], "left")
+        flags.append(n)
+    agg = new.groupBy("game_id", F.col("channel_id").alias("source")).agg(
+        F.count(F.lit(1)).alias("new_players"),
+        *[count_when(F.col(f"a{n}").isNotNull()).alias(f"retained_d{n}") for n in flags],
+    )
+    counts = ["new_players", *[f"retained_d{n}" for n in flags]]
+    out = densify(channels, agg, ["game_id", "source"], counts)
+    rates = [
+        F.when(F.col("new_players") > 0, F.col(f"retained_d{n}") / F.col("new_players"))
+        .cast("double")
+        .alias(f"retention_d{n}")
+        for n in flags
+    ]
+    return out.select(day_lit(d).alias("day_time"), "game_id", "source", *counts, *rates)

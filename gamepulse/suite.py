@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from gamepulse import schemas
 from gamepulse.operators import dates
 from gamepulse.plans import ads, modes, payments, players, publishing, quality
 from gamepulse.session import work_dir
@@ -357,3 +356,7 @@ def payments_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_click_through_daily(spark: SparkSession, root: str) -> DataFrame:
     return ads.ad_click_through_daily(_t(spark, root), REPORT_DAY)
+
+
+def retention_daily(spark: SparkSession, root: str) -> DataFrame:
+    return players.retention_daily(_t(spark, root), REPORT_DAY)

@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from gamepulse import schemas
 from gamepulse.functions.timeparse import iso_event_seconds, relative_day
 from gamepulse.operators.dates import convert_time_columns, filter_relative_day, shift_days

@@ -5,7 +5,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse import schemas, suite
 from gamepulse.plans import ads, modes, payments
 from gamepulse.sources.tables import Tables
 from gamepulse.streaming.ad_os import read_ad_os_stream, run_ad_os_stream
