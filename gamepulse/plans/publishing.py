@@ -91,6 +91,21 @@ def publish_report(t: Tables, base: str, name: str, day=None) -> tuple[int, Data
     return n, publish_rows(t, base, report, rows, materialized=True)
 
 
+def run_report(t: Tables, base: str, name: str, day=None) -> DataFrame:
+    """Compute report ``name`` for ``day`` (default: the UTC day an hour ago),
+    upsert it into its serving table and return the computed rows.
+
+    The returned frame is the materialised report (all of its rows, also
+    those set aside for repeating a serving key), so it costs nothing to read.
+    """
+    report = BY_NAME[name]
+    checkpoint_dir(t.spark)
+    d = as_date(day) if day is not None else hour_ago_day()
+    rows = report.build(t, d).checkpoint(eager=True)
+    publish_rows(t, base, report, rows, materialized=True)
+    return rows
+
+
 def read_serving(t: Tables, base: str, name: str, schema: StructType) -> DataFrame:
     return serving_table(t, base, BY_NAME[name], schema).read()
 

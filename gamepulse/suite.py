@@ -47,43 +47,47 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return _TABLES[key]
 
 
-# ---- the nine daily reports
+# ---- the nine daily reports: computed, upserted into a serving table, returned
+
+
+def _published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return publishing.run_report(_t(spark, root), work_dir(spark, "serving"), name, REPORT_DAY)
 
 
 def ad_clicks_daily(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_clicks_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "ad_clicks_daily")
 
 
 def ad_os_daily(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_os_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "ad_os_daily")
 
 
 def ad_region_daily(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_region_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "ad_region_daily")
 
 
 def ad_device_daily(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_device_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "ad_device_daily")
 
 
 def ad_referrer_daily(spark: SparkSession, root: str) -> DataFrame:
-    return ads.ad_referrer_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "ad_referrer_daily")
 
 
 def mode_players_daily(spark: SparkSession, root: str) -> DataFrame:
-    return modes.mode_players_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "mode_players_daily")
 
 
 def mode_rake_daily(spark: SparkSession, root: str) -> DataFrame:
-    return modes.mode_rake_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "mode_rake_daily")
 
 
 def mode_rake_counts_daily(spark: SparkSession, root: str) -> DataFrame:
-    return modes.mode_rake_counts_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "mode_rake_counts_daily")
 
 
 def payments_daily(spark: SparkSession, root: str) -> DataFrame:
-    return payments.payments_daily(_t(spark, root), REPORT_DAY)
+    return _published(spark, root, "payments_daily")
 
 
 # ---- ad analyses

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from gamepulse import suite
-from gamepulse.plans import modes
+from gamepulse.plans import modes, publishing
 from gamepulse.sources.tables import Tables
 from tests.paths import data_root
 
@@ -30,10 +30,12 @@ def test_day_partitions_are_pruned(spark, scratch_dir):
     assert sorted(map(tuple, df.collect())) == base
 
 
-@pytest.mark.parametrize("name", ["mode_players_daily", "mode_rake_counts_daily"])
-def test_mode_reports_do_not_expand_rows(spark, name):
-    df = getattr(suite, name)(spark, os.path.join(data_root(), "sf0.01"))
-    assert "Expand" not in plan(df)
+@pytest.mark.parametrize("report", [modes.mode_players_daily, modes.mode_rake_counts_daily])
+def test_mode_reports_do_not_expand_rows(spark, report):
+    df = report(Tables(spark, os.path.join(data_root(), "sf0.01")), suite.REPORT_DAY)
+    text = plan(df)
+    assert "FileScan parquet" in text
+    assert "Expand" not in text
 
 
 READ_ONLY = [
@@ -49,3 +51,11 @@ def test_no_python_or_cartesian_steps(spark, name):
     text = plan(getattr(suite, name)(spark, os.path.join(data_root(), "sf0.001")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in text, bad
+
+
+@pytest.mark.parametrize("report", [r.build for r in publishing.REPORTS])
+def test_daily_reports_have_no_python_or_cartesian_steps(spark, report):
+    text = plan(report(Tables(spark, os.path.join(data_root(), "sf0.001")), suite.REPORT_DAY))
+    assert "FileScan parquet" in text
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in text, bad
