@@ -68,8 +68,18 @@ def windowed_log(log: DataFrame, day, codes: list[int] | None = None) -> DataFra
 
 
 def spine_of(t: Tables) -> DataFrame:
-    """``(game_id, app_id, source)`` for every app and level-1 channel, broadcast."""
-    return bounded_broadcast(channel_spine(t.dim("game_info"), t.dim("source_info"), level=1))
+    """``(game_id, app_id, source)`` for every app and level-1 channel.
+
+    Broadcast when its size is bounded: it has at most |game_info| x
+    |source_info| rows, both checked counts, so no extra count is needed.
+    """
+
+    def build() -> DataFrame:
+        spine = channel_spine(t.dim("game_info"), t.dim("source_info"), level=1)
+        bound = t.dim_rows("game_info") * t.dim_rows("source_info")
+        return F.broadcast(spine) if bound <= t.max_broadcast_rows else bounded_broadcast(spine)
+
+    return t.memo("spine", build)
 
 
 def spine_players(t: Tables, spine: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def spine_players(t: Tables, spine: DataFrame) -> DataFrame:
     given to the player scan as literal lists, which Parquet can test
     against row-group statistics and dictionaries before any row is read.
     """
-    keys = spine.select("app_id", "source").distinct().collect()
+    keys = t.memo("spine_keys", lambda: spine.select("app_id", "source").distinct().collect())
     apps = sorted({r["app_id"] for r in keys})
     channels = sorted({r["source"] for r in keys})
     player = t.player.select("id", "app_id", "channel_id").where(

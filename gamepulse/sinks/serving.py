@@ -47,16 +47,21 @@ class KeyedTable:
         self.schema = schema
         self.day_col = day_col
 
-    def read(self) -> DataFrame:
-        """The stored rows, in the table's column order (none before the first publish)."""
+    def _stored(self) -> DataFrame | None:
+        """The stored rows, or None before the first publish."""
         try:
             df = self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
-            return self.spark.createDataFrame([], self.schema)
+            return None
         return df.select(*self.schema.names)
 
+    def read(self) -> DataFrame:
+        """The stored rows, in the table's column order (none before the first publish)."""
+        stored = self._stored()
+        return stored if stored is not None else self.spark.createDataFrame([], self.schema)
+
     def publish(
         self,
         rows: DataFrame,
@@ -79,21 +84,29 @@ class KeyedTable:
             rows = rows.checkpoint(eager=True)
         repeated = None
         if on_duplicate == "raise":
-            sample = duplicate_keys(rows, self.keys).limit(5).collect()
-            if sample:
+            # One small job: the largest key multiplicity and the days touched.
+            check = (
+                rows.groupBy(*self.keys)
+                .agg(F.count(F.lit(1)).alias("copies"))
+                .agg(F.max("copies").alias("most"), F.collect_set(self.day_col).alias("days"))
+                .first()
+            )
+            if check["most"] is not None and check["most"] > 1:
+                sample = duplicate_keys(rows, self.keys).limit(5).collect()
                 raise DuplicateKeyError(
                     f"rows repeat keys {self.keys} of {self.path}: {[tuple(r) for r in sample]}"
                 )
+            days = list(check["days"] or [])
         elif on_duplicate == "set_aside":
+            days = [r[0] for r in rows.select(self.day_col).distinct().collect()]
             rows, repeated = split_duplicate_keys(rows, self.keys)
         else:
             raise ValueError(f"unknown on_duplicate {on_duplicate!r}")
 
-        days = [r[0] for r in rows.select(self.day_col).distinct().collect()]
         if not days:
             return repeated
-        stored = self.read()
-        if stored.isEmpty():
+        stored = self._stored()
+        if stored is None:
             merged = rows
         else:
             stored = stored.where(F.col(self.day_col).isin(days))

@@ -42,18 +42,19 @@ class Tables:
         self.overrides = dict(overrides or {})
         self.max_broadcast_rows = max_broadcast_rows
         self._dim_cache: dict[str, DataFrame] = {}
-        self._dim_lock = threading.Lock()
+        self._dim_rows: dict[str, int] = {}
+        self._memo: dict[str, object] = {}
+        self._dim_lock = threading.RLock()
 
     def with_overrides(self, **frames: DataFrame) -> "Tables":
         """A copy whose named tables are replaced by the given frames."""
-        out = Tables(
+        return Tables(
             self.spark,
             self.root,
             database=self.database,
             overrides={**self.overrides, **frames},
             max_broadcast_rows=self.max_broadcast_rows,
         )
-        return out
 
     def path(self, name: str) -> str:
         if not self.root:
@@ -81,9 +82,22 @@ class Tables:
             if name not in self._dim_cache:
                 df = self.table(name)
                 rows = df.count()
+                self._dim_rows[name] = rows
                 self._dim_cache[name] = F.broadcast(df) if rows <= self.max_broadcast_rows else df
             return self._dim_cache[name]
 
+    def dim_rows(self, name: str) -> int:
+        """Checked row count of a dimension table."""
+        self.dim(name)
+        return self._dim_rows[name]
+
+    def memo(self, key: str, compute):
+        """A value derived from the dimensions, computed once per table set."""
+        with self._dim_lock:
+            if key not in self._memo:
+                self._memo[key] = compute()
+            return self._memo[key]
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows``.
