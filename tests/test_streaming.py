@@ -69,3 +69,20 @@ def test_payments_stream_equals_daily_channel_report(spark, t, scratch_dir):
     got = read_payments_stream(spark, work)
     want = payments.payments_channel_days(t, "2024-01-12", "2024-01-16")
     assert rows(got) == rows(want)
+
+
+def test_payments_and_rake_streams_resume_after_more_files_land(spark, t, scratch_dir):
+    early = "20240114"
+    for log, run, read, want in (
+        (t.log_player_pay, run_payments_stream, lambda w: read_payments_stream(spark, w),
+         payments.payments_channel_days(t, "2024-01-12", "2024-01-16")),
+        (t.log_pump, run_mode_rake_stream, lambda w: read_mode_rake_stream(t, w, "2024-01-12", "2024-01-16"),
+         modes.mode_rake_days(t, "2024-01-12", "2024-01-16")),
+    ):
+        src = os.path.join(scratch_dir, f"in-{id(log)}")
+        work = os.path.join(scratch_dir, f"work-{id(log)}")
+        land_by_filing_day(log.where(F.col("dt") <= early), os.path.join(src, "a"))
+        run(t, src + "/*/*", "2024-01-12", "2024-01-16", work, max_files_per_trigger=1)
+        land_by_filing_day(log.where(F.col("dt") > early), os.path.join(src, "b"))
+        run(t, src + "/*/*", "2024-01-12", "2024-01-16", work, max_files_per_trigger=1)
+        assert rows(read(work)) == rows(want)
