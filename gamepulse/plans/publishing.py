@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from gamepulse.functions.timeparse import as_date, day_label, day_range, hour_ago_day
+from gamepulse.functions.timeparse import as_date, day_label, day_range, hour_ago_day, iso_on_days
 from gamepulse.plans import ads, modes, payments
+from gamepulse.plans.modes import windowed_log
 from gamepulse.session import checkpoint_dir
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.sources.tables import Tables
@@ -110,6 +111,21 @@ def read_serving(t: Tables, base: str, name: str, schema: StructType) -> DataFra
     return serving_table(t, base, BY_NAME[name], schema).read()
 
 
+def day_inputs(t: Tables, day) -> Tables:
+    """The tables with the day's page views and rake rows materialised once.
+
+    Four reports read the day's page views and two the day's rake rows; each
+    would otherwise scan the log again.  The day's rows (all columns, the
+    same filters the reports apply first) are checkpointed once, so the ad
+    log is scanned once per run instead of four times.
+    """
+    checkpoint_dir(t.spark)
+    d = as_date(day)
+    views = t.ad_log_new.where(iso_on_days("create_date", [d])).checkpoint(eager=True)
+    pump = windowed_log(t.log_pump, d).checkpoint(eager=True)
+    return t.with_overrides(ad_log_new=views, log_pump=pump)
+
+
 RUN_SCHEMA = StructType(
     [
         StructField("report", StringType(), False),
@@ -128,11 +144,11 @@ def daily_reports_run(
     partway is simply started again; a failing write raises.
     """
     d = as_date(day) if day is not None else hour_ago_day(now)
-    checkpoint_dir(t.spark)
+    shared = day_inputs(t, d)
     # The reports are independent and each is small next to the cluster, so
     # their Spark jobs are submitted side by side; any failure is raised.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = {r.name: pool.submit(publish_report, t, base, r.name, d) for r in REPORTS}
+        futures = {r.name: pool.submit(publish_report, shared, base, r.name, d) for r in REPORTS}
         counts = [(name, day_label(d), fut.result()[0]) for name, fut in futures.items()]
     return t.spark.createDataFrame(counts, RUN_SCHEMA)
 

@@ -47,14 +47,24 @@ class Tables:
         self._dim_lock = threading.RLock()
 
     def with_overrides(self, **frames: DataFrame) -> "Tables":
-        """A copy whose named tables are replaced by the given frames."""
-        return Tables(
+        """A copy whose named tables are replaced by the given frames.
+
+        When no dimension is replaced, the copy shares the checked dimension
+        sizes and the values derived from them.
+        """
+        out = Tables(
             self.spark,
             self.root,
             database=self.database,
             overrides={**self.overrides, **frames},
             max_broadcast_rows=self.max_broadcast_rows,
         )
+        if not set(frames) & set(schemas.DIMENSIONS):
+            with self._dim_lock:
+                out._dim_cache = dict(self._dim_cache)
+                out._dim_rows = dict(self._dim_rows)
+                out._memo = dict(self._memo)
+        return out
 
     def path(self, name: str) -> str:
         if not self.root:
