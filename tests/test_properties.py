@@ -69,3 +69,19 @@ def test_merge_is_idempotent_and_keeps_keys(spark, target, updates):
     assert sorted(map(tuple, once), key=str) == sorted(expected.values(), key=str)
     twice = merge_by_key(spark.createDataFrame(once, schema), u, ["k"], ["v"]).collect()
     assert sorted(map(tuple, twice), key=str) == sorted(map(tuple, once), key=str)
+
+
+def test_report_invariants(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    day = suite.REPORT_DAY
+    channels = t.source_info.count()
+    for report in (ads.ad_clicks_daily, ads.ad_os_daily):
+        assert report(t, day).count() == channels
+    for r in ads.ad_os_daily(t, day).collect():
+        assert r["windows_count"] + r["ios_count"] + r["android_count"] <= r["pv_count"]
+        assert r["uv_count"] <= r["pv_count"] and r["ip_count"] <= r["pv_count"]
+    for r in modes.mode_rake_counts_daily(t, day).collect():
+        for p, _ in modes.RAKE_MODES:
+            assert r[f"{p}_tax_uc"] <= r[f"{p}_tax_c"]
+    for r in payments.payments_daily(t, day).collect():
+        assert r["new_pay_count"] + r["old_pay_count"] <= r["pay_count"]
