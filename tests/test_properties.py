@@ -85,3 +85,17 @@ def test_report_invariants(spark):
             assert r[f"{p}_tax_uc"] <= r[f"{p}_tax_c"]
     for r in payments.payments_daily(t, day).collect():
         assert r["new_pay_count"] + r["old_pay_count"] <= r["pay_count"]
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    reports = [ads.ad_hourly_traffic, modes.mode_rake_daily, payments.payments_daily]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Shanghai"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([rows(r(t, suite.REPORT_DAY)) for r in reports])
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
