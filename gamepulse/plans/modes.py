@@ -44,6 +44,7 @@ from gamepulse.operators.aggregates import (
     count_when,
     per_entity_codes,
 )
+from gamepulse.operators.filters import project_report
 from gamepulse.operators.joins import channel_spine, densify, players_of_games, players_on_spine
 from gamepulse.operators.ranking import top_k_per_group
 from gamepulse.sources.tables import Tables, bounded_broadcast, filed_within, scan_day_partitions
@@ -113,13 +114,8 @@ def _mode_report(
     joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "app_id", "source").agg(*measures)
     out = densify(spine, agg, ["game_id", "app_id", "source"], names)
-    return out.select(
-        day_lit(day).alias("day_time"),
-        "game_id",
-        "source",
-        *names,
-        F.lit(DEFAULT_REALM).alias("play_wear"),
-    )
+    columns = [day_lit(day).alias("day_time"), "game_id", "source", *names]
+    return project_report(out, columns, {"play_wear": DEFAULT_REALM})
 
 
 def mode_players_daily(t: Tables, day) -> DataFrame:

@@ -18,14 +18,20 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Constraint:
+    """A declared constraint of one target column: NOT NULL, a maximum text
+    length, and an inclusive value range."""
+
     column: str
     required: bool = False
     max_length: int | None = None
+    min_value: object | None = None
+    max_value: object | None = None
 
 
 def violation(df: DataFrame, constraints: Sequence[Constraint]) -> Column:
-    """``<column>:null`` or ``<column>:too_long`` for the first broken
-    constraint in the frame's column order, NULL when the row is valid."""
+    """``<column>:null``, ``<column>:too_long`` or ``<column>:out_of_range``
+    for the first broken constraint in the frame's column order, NULL when
+    the row is valid."""
     by_col = {c.column: c for c in constraints}
     checks: list[tuple[Column, str]] = []
     for name in df.columns:
@@ -36,6 +42,10 @@ def violation(df: DataFrame, constraints: Sequence[Constraint]) -> Column:
             checks.append((F.col(name).isNull(), f"{name}:null"))
         if c.max_length is not None:
             checks.append((F.char_length(F.col(name)) > c.max_length, f"{name}:too_long"))
+        if c.min_value is not None:
+            checks.append((F.col(name) < F.lit(c.min_value), f"{name}:out_of_range"))
+        if c.max_value is not None:
+            checks.append((F.col(name) > F.lit(c.max_value), f"{name}:out_of_range"))
     expr = F.lit(None).cast("string")
     for cond, reason in reversed(checks):
         expr = F.when(F.coalesce(cond, F.lit(False)), F.lit(reason)).otherwise(expr)

@@ -81,7 +81,7 @@ def test_failed_publish_keeps_previous_partition(spark, scratch_dir):
 
 def test_tolerant_split_names_first_violation(spark):
     df = spark.createDataFrame(
-        [("d", "g", "a", 1), ("d", None, None, 2), ("d", "g", "x" * 65, 3), ("d", "g", None, 4)],
+        [("d", "g", "a", 1), ("d", None, None, 2), ("d", "g", "x" * 65, 3), ("d", "g", None, 4), ("d", "g", "a", 9)],
         "day_time string, game_id string, source string, n long",
     )
     constraints = [
@@ -89,10 +89,10 @@ def test_tolerant_split_names_first_violation(spark):
         Constraint("game_id", required=True, max_length=64),
         Constraint("source", required=True, max_length=64),
     ]
-    valid, rejects = split_by_constraints(df, constraints)
+    valid, rejects = split_by_constraints(df, constraints + [Constraint("n", min_value=0, max_value=3)])
     assert [r["n"] for r in valid.collect()] == [1]
     assert sorted((r["n"], r["reason"]) for r in rejects.collect()) == [
-        (2, "game_id:null"), (3, "source:too_long"), (4, "source:null"),
+        (2, "game_id:null"), (3, "source:too_long"), (4, "source:null"), (9, "n:out_of_range"),
     ]
 
 
