@@ -79,7 +79,7 @@ class KeyedTable:
         checkpointed, so it is not computed a second time.
         """
         checkpoint_dir(self.spark)
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if not materialized:
             rows = rows.checkpoint(eager=True)
         repeated = None

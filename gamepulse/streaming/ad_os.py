@@ -36,6 +36,16 @@ SERVING_SCHEMA = StructType(
 )
 KEYS = ["day_time", "game_id", "source"]
 OS_COUNT_COLUMNS = [f"{name}_count" for name, _ in OS_BUCKETS]
+# State tables, partitioned by (event_day, batch); declared so that partition
+# discovery never turns the day into a date or the batch into a number.
+COUNTS_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("game_id", "source")]
+    + [StructField(c, LongType()) for c in ("pv_count", *OS_COUNT_COLUMNS)]
+    + [StructField("event_day", StringType()), StructField("batch", StringType())]
+)
+VALUES_SCHEMA = StructType(
+    [StructField(c, StringType()) for c in ("game_id", "source", "kind", "value", "event_day", "batch")]
+)
 
 
 def _write_state(df: DataFrame, path: str) -> None:
@@ -88,13 +98,13 @@ class AdOsStream:
     def recompute(self, days: list[str]) -> DataFrame:
         """Measures of the given days from every batch's state."""
         counts = (
-            self.spark.read.parquet(self.counts_path)
+            self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
             .where(F.col("event_day").isin(days))
             .groupBy("event_day", "game_id", "source")
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["pv_count", *OS_COUNT_COLUMNS]])
         )
         values = (
-            self.spark.read.parquet(self.values_path)
+            self.spark.read.schema(VALUES_SCHEMA).parquet(self.values_path)
             .where(F.col("event_day").isin(days))
             .groupBy("event_day", "game_id", "source")
             .agg(
