@@ -10,9 +10,12 @@ from tests.duck import run_sql
 from tests.paths import data_root
 
 
-@pytest.fixture(scope="module")
-def folder():
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} sample")
+    return path
 
 
 def test_visitor_and_ip_estimates(spark, folder):
