@@ -1,5 +1,7 @@
 """Physical plans: partition pruning, no per-bucket Expand, no Python or cartesian steps."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -11,7 +13,11 @@ from tests.paths import data_root
 
 
 def plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_day_partitions_are_pruned(spark, scratch_dir):
