@@ -83,13 +83,23 @@ def spine_of(t: Tables) -> DataFrame:
     return t.memo("spine", build)
 
 
-def spine_players(t: Tables, spine: DataFrame) -> DataFrame:
+def spine_players(t: Tables, spine: DataFrame | None = None) -> DataFrame:
     """Players whose app and channel are a spine row: ``id, game_id, app_id, source``.
 
     The spine is a few dimension rows, so its apps and channels are also
     given to the player scan as literal lists, which Parquet can test
     against row-group statistics and dictionaries before any row is read.
+    One plan per table set; a run may replace it with a materialised copy
+    (see ``publishing.day_inputs``) so several reports share one scan.
     """
+    return t.memo(
+        "spine_players",
+        lambda: _spine_players_plan(t, spine if spine is not None else spine_of(t)),
+        depends=("player",),
+    )
+
+
+def _spine_players_plan(t: Tables, spine: DataFrame) -> DataFrame:
     keys = t.memo("spine_keys", lambda: spine.select("app_id", "source").distinct().collect())
     apps = sorted({r["app_id"] for r in keys})
     channels = sorted({r["source"] for r in keys})

@@ -114,16 +114,20 @@ def read_serving(t: Tables, base: str, name: str, schema: StructType) -> DataFra
 def day_inputs(t: Tables, day) -> Tables:
     """The tables with the day's page views and rake rows materialised once.
 
-    Four reports read the day's page views and two the day's rake rows; each
-    would otherwise scan the log again.  The day's rows (all columns, the
-    same filters the reports apply first) are checkpointed once, so the ad
-    log is scanned once per run instead of four times.
+    Four reports read the day's page views, two the day's rake rows and
+    three the players on the channel spine; each would otherwise scan its
+    table again.  These rows (the same filters the reports apply first) are
+    checkpointed once, so each table is scanned once per run.
     """
     checkpoint_dir(t.spark)
     d = as_date(day)
     views = t.ad_log_new.where(iso_on_days("create_date", [d])).checkpoint(eager=True)
     pump = windowed_log(t.log_pump, d).checkpoint(eager=True)
-    return t.with_overrides(ad_log_new=views, log_pump=pump)
+    shared = t.with_overrides(ad_log_new=views, log_pump=pump)
+    # The three mode reports join the same players on the spine: read them once.
+    players = modes.spine_players(t).checkpoint(eager=True)
+    shared.remember("spine_players", players, depends=("player",))
+    return shared
 
 
 RUN_SCHEMA = StructType(

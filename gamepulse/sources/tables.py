@@ -44,13 +44,14 @@ class Tables:
         self._dim_cache: dict[str, DataFrame] = {}
         self._dim_rows: dict[str, int] = {}
         self._memo: dict[str, object] = {}
+        self._memo_deps: dict[str, tuple[str, ...]] = {}
         self._dim_lock = threading.RLock()
 
     def with_overrides(self, **frames: DataFrame) -> "Tables":
         """A copy whose named tables are replaced by the given frames.
 
         When no dimension is replaced, the copy shares the checked dimension
-        sizes and the values derived from them.
+        sizes and the derived values that do not depend on a replaced table.
         """
         out = Tables(
             self.spark,
@@ -63,7 +64,11 @@ class Tables:
             with self._dim_lock:
                 out._dim_cache = dict(self._dim_cache)
                 out._dim_rows = dict(self._dim_rows)
-                out._memo = dict(self._memo)
+                for key, value in self._memo.items():
+                    deps = self._memo_deps.get(key, ())
+                    if not set(deps) & set(frames):
+                        out._memo[key] = value
+                        out._memo_deps[key] = deps
         return out
 
     def path(self, name: str) -> str:
@@ -101,13 +106,21 @@ class Tables:
         self.dim(name)
         return self._dim_rows[name]
 
-    def memo(self, key: str, compute):
-        """A value derived from the dimensions, computed once per table set."""
+    def memo(self, key: str, compute, depends: tuple[str, ...] = ()):
+        """A value derived from the dimensions (and the tables in ``depends``),
+        computed once per table set."""
         with self._dim_lock:
             if key not in self._memo:
                 self._memo[key] = compute()
+                self._memo_deps[key] = tuple(depends)
             return self._memo[key]
 
+    def remember(self, key: str, value, depends: tuple[str, ...] = ()) -> None:
+        """Replace a derived value, for example with a materialised copy."""
+        with self._dim_lock:
+            self._memo[key] = value
+            self._memo_deps[key] = tuple(depends)
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows``.

@@ -99,3 +99,11 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         assert results[0] == results[1] == results[2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_replacing_players_drops_values_derived_from_them(spark):
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    before = modes.spine_players(t).count()
+    fewer = t.with_overrides(player=t.player.limit(0))
+    assert modes.spine_players(fewer).count() == 0
+    assert modes.spine_players(t.with_overrides(log_pump=t.log_pump)).count() == before
