@@ -1,6 +1,8 @@
 """Landing with quarantine, event-time parsing and date transforms on made-up rows."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 from gamepulse import schemas
@@ -113,3 +115,20 @@ def test_convert_time_columns(spark):
     assert [r["event_text"] for r in out] == ["2024-01-15 00:00:00", "1970-01-20 17:41:16", None]
     secs = [None if r["event_ts"] is None else r["event_ts"].replace(tzinfo=dt.timezone.utc).timestamp() for r in out]
     assert secs == [1705276800, 1705276, None]
+
+
+def test_reports_read_landed_page_views_by_day(spark, scratch_dir):
+    from gamepulse.plans import ads
+    from gamepulse.sources.tables import Tables
+    from tests.paths import data_root
+
+    t = Tables(spark, os.path.join(data_root(), "sf0.01"))
+    typed, quarantine = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "q")
+    land_page_views(t.ad_log_new, typed, quarantine)
+    landed = t.with_overrides(ad_log_new=read_typed_page_views(spark, typed))
+    got = ads.ad_os_daily(landed, "2024-01-15")
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        got.explain()
+    assert "PartitionFilters: [isnotnull(event_day" in text.getvalue()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ads.ad_os_daily(t, "2024-01-15").collect()))
