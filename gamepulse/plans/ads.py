@@ -333,6 +333,3 @@ def ad_click_through_daily(t: Tables, day) -> DataFrame:
         rate("clicks", "loads").alias("click_through"),
         rate("clickers", "loaders").alias("visitor_click_rate"),
     )
-
-
-__all__ = [n for n in dir() if n.startswith("ad_")] + ["timed_rows", "attributed", "view_measures", "click_measures"]
