@@ -2,21 +2,26 @@
 
 Rows count for the UTC day of their own time however late they arrive, so
 no watermark can bound the state; distinct visitors and IPs need the set of
-values seen per day.  Each micro-batch therefore writes its contribution to
-a state table partitioned by ``(event_day, batch)``:
-
-- additive counts (views, views per OS) per ``(day, game, channel)``;
-- distinct ``(day, game, channel, kind, value)`` for IPs and visitors.
-
-Writing a batch replaces exactly that batch's partitions, so a batch re-run
-after a restart never counts twice.  The days the batch touched are then
-recomputed from the state (reading only those day partitions) and upserted
-into the serving table.
+values seen per day.  The job keeps its own state tables, partitioned by
+event day:
+
+- ``values``: distinct ``(game, channel, kind, value)`` for IPs and visitors;
+- ``counts``: views and views per OS per ``(game, channel)``, as one folded
+  ``base`` row for all committed micro-batches plus one row per batch id.
+
+Each micro-batch rewrites only the days it touches: values are unioned and
+de-duplicated, and counts of earlier batches are folded into ``base`` while
+the current batch's row is replaced.  A batch that Spark re-runs after a
+restart therefore replaces its own contribution instead of adding it twice,
+and the state of a day stays one compacted set however many batches touch
+it.  The touched days are then recomputed from the state and upserted into
+the serving table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -27,6 +32,7 @@ from gamepulse.functions.timeparse import date_text, iso_event_seconds, seconds_
 from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.joins import attribute_by_token, keep_registered_channels
 from gamepulse.plans.ads import VIEW_MEASURES
+from gamepulse.session import checkpoint_dir
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.streaming.common import file_stream, run
 
@@ -36,23 +42,26 @@ SERVING_SCHEMA = StructType(
 )
 KEYS = ["day_time", "game_id", "source"]
 OS_COUNT_COLUMNS = [f"{name}_count" for name, _ in OS_BUCKETS]
-# State tables, partitioned by (event_day, batch); declared so that partition
-# discovery never turns the day into a date or the batch into a number.
+# State tables, partitioned by event day; declared so that partition
+# discovery never turns the day into a date.
+COUNT_COLUMNS = ["pv_count", *OS_COUNT_COLUMNS]
 COUNTS_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ("game_id", "source")]
-    + [StructField(c, LongType()) for c in ("pv_count", *OS_COUNT_COLUMNS)]
-    + [StructField("event_day", StringType()), StructField("batch", StringType())]
+    [StructField(c, StringType()) for c in ("game_id", "source", "batch")]
+    + [StructField(c, LongType()) for c in COUNT_COLUMNS]
+    + [StructField("event_day", StringType())]
 )
 VALUES_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ("game_id", "source", "kind", "value", "event_day", "batch")]
+    [StructField(c, StringType()) for c in ("game_id", "source", "kind", "value", "event_day")]
 )
+BASE = "base"
 
 
-def _write_state(df: DataFrame, path: str) -> None:
+def _write_days(df: DataFrame, path: str) -> None:
+    """Replace the event-day partitions present in ``df``."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_day", "batch")
+        .partitionBy("event_day")
         .parquet(path)
     )
 
@@ -73,27 +82,46 @@ class AdOsStream:
         rows = rows.where(F.col("event_day").isNotNull())
         return keep_registered_channels(attribute_by_token(rows, self.ad_cnf), self.source_info)
 
+    def _stored(self, path: str, schema: StructType, days: list[str]) -> DataFrame:
+        try:
+            df = self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col("event_day").isin(days)).select(*schema.names)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self._attributed(batch).persist()
-        tag = F.lit(f"{batch_id:012d}")
+        checkpoint_dir(self.spark)
+        rows = self._attributed(batch).checkpoint(eager=True)
+        tag = f"{batch_id:012d}"
         counts = rows.groupBy("event_day", "game_id", "source").agg(
             F.count(F.lit(1)).alias("pv_count"),
             *[count_when(F.col("os").isin(vals)).alias(f"{n}_count") for n, vals in OS_BUCKETS],
-        )
+        ).withColumn("batch", F.lit(tag))
         values = (
             rows.select("event_day", "game_id", "source", F.lit("ip").alias("kind"), F.col("referer_ip").alias("value"))
             .unionByName(
                 rows.select("event_day", "game_id", "source", F.lit("pvi").alias("kind"), F.col("pvi").alias("value"))
             )
             .where(F.col("value").isNotNull())
-            .distinct()
         )
-        _write_state(counts.withColumn("batch", tag), self.counts_path)
-        _write_state(values.withColumn("batch", tag), self.values_path)
         days = [r[0] for r in counts.select("event_day").distinct().collect()]
-        rows.unpersist()
-        if days:
-            self.serving.publish(self.recompute(days))
+        if not days:
+            return
+        old_counts = self._stored(self.counts_path, COUNTS_SCHEMA, days)
+        folded = (
+            old_counts.where(F.col("batch") != tag)
+            .groupBy("event_day", "game_id", "source")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+            .withColumn("batch", F.lit(BASE))
+        )
+        new_counts = folded.unionByName(counts).select(*COUNTS_SCHEMA.names).checkpoint(eager=True)
+        old_values = self._stored(self.values_path, VALUES_SCHEMA, days)
+        new_values = old_values.unionByName(values.select(*VALUES_SCHEMA.names)).distinct().checkpoint(eager=True)
+        _write_days(new_counts, self.counts_path)
+        _write_days(new_values, self.values_path)
+        self.serving.publish(self.recompute(days))
 
     def recompute(self, days: list[str]) -> DataFrame:
         """Measures of the given days from every batch's state."""
@@ -101,7 +129,7 @@ class AdOsStream:
             self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
             .where(F.col("event_day").isin(days))
             .groupBy("event_day", "game_id", "source")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["pv_count", *OS_COUNT_COLUMNS]])
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
         )
         values = (
             self.spark.read.schema(VALUES_SCHEMA).parquet(self.values_path)

@@ -86,3 +86,19 @@ def test_payments_and_rake_streams_resume_after_more_files_land(spark, t, scratc
         land_by_filing_day(log.where(F.col("dt") > early), os.path.join(src, "b"))
         run(t, src + "/*/*", "2024-01-12", "2024-01-16", work, max_files_per_trigger=1)
         assert rows(read(work)) == rows(want)
+
+
+def test_ad_os_replayed_batch_replaces_its_contribution(spark, t, scratch_dir):
+    from gamepulse.streaming.ad_os import AdOsStream
+
+    job = AdOsStream(spark, t.ad_cnf, t.source_info, scratch_dir)
+    first, second = t.ad_log_new.randomSplit([0.5, 0.5], seed=3)
+    job.process(first, 0)
+    job.process(second, 1)
+    job.process(second, 1)  # the same micro-batch again, as after a restart
+    job.process(spark.createDataFrame([], t.ad_log_new.schema), 2)
+    got = read_ad_os_stream(spark, scratch_dir).where("day_time = '2024-01-15'")
+    want = ads.ad_os_daily(t, "2024-01-15").where("pv_count > 0")
+    assert rows(got) == rows(want)
+    counts = spark.read.parquet(os.path.join(scratch_dir, "state", "counts")).where("event_day = '2024-01-15'")
+    assert counts.select("batch").distinct().count() <= 2
