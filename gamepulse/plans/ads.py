@@ -24,7 +24,7 @@ from gamepulse.functions.timeparse import (
     iso_event_seconds,
     iso_on_days,
 )
-from gamepulse.operators.aggregates import count_when
+from gamepulse.operators.aggregates import count_when, pivot_counts
 from gamepulse.operators.filters import filter_min_support, filter_non_blank, trim_spaces
 from gamepulse.operators.joins import attribute_by_token, densify, keep_registered_channels
 from gamepulse.operators.ranking import top_k, top_k_per_group
@@ -79,7 +79,7 @@ def view_measures() -> list[Column]:
         F.count_distinct("referer_ip").alias("ip_count"),
         F.count(F.lit(1)).alias("pv_count"),
         F.count_distinct("pvi").alias("uv_count"),
-        *[count_when(F.col("os").isin(vals)).alias(f"{name}_count") for name, vals in OS_BUCKETS],
+        *pivot_counts("os", [(f"{name}_count", vals) for name, vals in OS_BUCKETS]),
     ]
 
 

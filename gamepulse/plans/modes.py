@@ -45,7 +45,7 @@ from gamepulse.operators.aggregates import (
     per_entity_codes,
 )
 from gamepulse.operators.filters import project_report
-from gamepulse.operators.joins import channel_spine, densify, players_of_games, players_on_spine
+from gamepulse.operators.joins import by_player, channel_spine, densify, players_of_games, players_on_spine
 from gamepulse.operators.ranking import top_k_per_group
 from gamepulse.sources.tables import Tables, bounded_broadcast, filed_within, scan_day_partitions
 
@@ -121,7 +121,7 @@ def _mode_report(
     rows = windowed_log(t.table(log_name), day, [c for _, c in buckets])
     per_player = per_entity_codes(rows, [], "uid", "system_type", value_col)
     spine = spine_of(t)
-    joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
+    joined = by_player(per_player, spine_players(t, spine))
     agg = joined.groupBy("game_id", "app_id", "source").agg(*measures)
     out = densify(spine, agg, ["game_id", "app_id", "source"], names)
     columns = [day_lit(day).alias("day_time"), "game_id", "source", *names]
@@ -172,7 +172,7 @@ def mode_rake_days(t: Tables, first, last) -> DataFrame:
     )
     per_player = per_entity_codes(rows, ["event_day"], "uid", "system_type", "coin")
     spine = spine_of(t)
-    joined = per_player.join(spine_players(t, spine), per_player["uid"] == F.col("id"), "inner")
+    joined = by_player(per_player, spine_players(t, spine))
     measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
     agg = joined.groupBy("event_day", "game_id", "app_id", "source").agg(*measures)
     day_spine = spine.withColumn("event_day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))

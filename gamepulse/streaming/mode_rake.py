@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from gamepulse import schemas
 from gamepulse.functions.codes import DEFAULT_REALM, KNOWN_MODE_CODES, RAKE_MODES
 from gamepulse.functions.timeparse import as_date, date_text, day_range, millis_day, millis_on_days
+from gamepulse.operators.aggregates import sum_when
 from gamepulse.operators.joins import densify
 from gamepulse.plans.modes import RAKE_COLUMNS, spine_of, spine_players
 from gamepulse.session import checkpoint_dir
@@ -70,10 +71,7 @@ def run_mode_rake_stream(
         .withWatermark("event_ts", watermark)
     )
     joined = rows.join(players, rows["uid"] == players["id"], "inner")
-    sums = [
-        F.sum(F.when(F.col("system_type") == code, F.col("coin")).otherwise(F.lit(0))).alias(f"{p}_tax")
-        for p, code in RAKE_MODES
-    ]
+    sums = [sum_when(F.col("system_type") == code, F.col("coin")).alias(f"{p}_tax") for p, code in RAKE_MODES]
     agg = joined.groupBy(F.window("event_ts", "1 day").alias("w"), "game_id", "app_id", "source").agg(*sums)
     table = _table(spark, work)
 
