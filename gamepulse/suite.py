@@ -130,6 +130,7 @@ def ad_uv_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_os_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the page-view report for every day of the range and upsert each day."""
     base = work_dir(spark, "serving")
     return publishing.backfill(_t(spark, root), base, "ad_os_daily", RANGE_FIRST, RANGE_LAST)
 
@@ -190,6 +191,7 @@ def lapsed_players_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mode_rake_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the rake report for every day of the range and upsert each day."""
     base = work_dir(spark, "serving")
     return publishing.backfill(_t(spark, root), base, "mode_rake_daily", RANGE_FIRST, RANGE_LAST)
 
@@ -234,6 +236,7 @@ def arppu_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payments_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the payments report for every day of the range and upsert each day."""
     base = work_dir(spark, "serving")
     return publishing.backfill(_t(spark, root), base, "payments_daily", RANGE_FIRST, RANGE_LAST)
 
@@ -273,14 +276,17 @@ def players_outside_spine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_relative_day(spark: SparkSession, root: str) -> DataFrame:
+    """Page views on the day it was one hour before the run time."""
     return dates.filter_relative_day(_t(spark, root).ad_log_new, "create_date", "hour_ago", RUN_TIME)
 
 
 def convert_time_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Add UTC text and a parsed timestamp for the epoch-millisecond time of rake rows."""
     return dates.convert_time_columns(_t(spark, root).log_pump)
 
 
 def shift_days(spark: SparkSession, root: str) -> DataFrame:
+    """Move the day part of page-view times one calendar day forward and back."""
     days = _t(spark, root).ad_log_new.select(F.substring("create_date", 1, 10).alias("day_text"))
     return dates.shift_days(days, "day_text", 1)
 
@@ -289,10 +295,12 @@ def shift_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_reports_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run and publish all nine daily reports; one row per report with its row count."""
     return publishing.daily_reports_run(_t(spark, root), work_dir(spark, "serving"), REPORT_DAY)
 
 
 def current_day_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly refresh: publish the page-view report of the day it was an hour before the run."""
     return publishing.current_day_refresh(_t(spark, root), work_dir(spark, "serving"), RUN_TIME)
 
 
@@ -306,6 +314,7 @@ PAYMENTS_CONSTRAINTS = [
 
 
 def upsert_tolerant_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the payments report tolerantly; return the rows breaking declared constraints."""
     t = _t(spark, root)
     rows = payments.payments_daily(t, REPORT_DAY)
     valid, rejects = split_by_constraints(rows, PAYMENTS_CONSTRAINTS)
@@ -314,6 +323,7 @@ def upsert_tolerant_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_rows_text(spark: SparkSession, root: str) -> DataFrame:
+    """Append the ad tokens to a text folder as bracketed lines and read them back."""
     folder = work_dir(spark, "export")
     text.export_rows_text(_t(spark, root).ad_cnf, folder)
     return text.read_lines(spark, folder)
@@ -323,12 +333,14 @@ def export_rows_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_log_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Land page views as typed rows by event day; rows without a valid time go to a quarantine."""
     work = work_dir(spark, "landing")
     landing.land_page_views(_t(spark, root).ad_log_new, f"{work}/page_views", f"{work}/quarantine")
     return landing.read_typed_page_views(spark, f"{work}/page_views")
 
 
 def ingest_rake_log_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Land rake rows by filing day; rows no daily report can count go to a quarantine."""
     work = work_dir(spark, "landing")
     landing.land_rake_log(_t(spark, root).log_pump, f"{work}/log_pump", f"{work}/quarantine")
     return landing.read_rake_log(spark, f"{work}/log_pump")
@@ -338,6 +350,7 @@ def ingest_rake_log_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_os_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the per-channel daily page-view measures current from a page-view stream."""
     t = _t(spark, root)
     work = work_dir(spark, "ad-os-stream")
     ad_os_stream_job.run_ad_os_stream(spark, t.path("ad_log_new") + "*", t.ad_cnf, t.source_info, work)
@@ -345,6 +358,7 @@ def ad_os_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mode_rake_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain daily rake per mode and main channel from a rake-log stream."""
     t = _t(spark, root)
     work = work_dir(spark, "mode-rake-stream")
     mode_rake_stream_job.run_mode_rake_stream(t, t.path("log_pump") + "*", RANGE_FIRST, RANGE_LAST, work)
@@ -352,6 +366,7 @@ def mode_rake_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payments_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain daily payers and revenue per game and channel from a payment stream."""
     t = _t(spark, root)
     work = work_dir(spark, "payments-stream")
     payments_stream_job.run_payments_stream(t, t.path("log_player_pay") + "*", RANGE_FIRST, RANGE_LAST, work)
