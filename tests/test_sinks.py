@@ -127,3 +127,16 @@ def test_jdbc_merge_statement_and_refusal(spark):
     with pytest.raises(DuplicateKeyError):
         upsert_batched(dup, "jdbc:none", "t", ["k"], calls.append)
     assert calls == []
+
+
+def test_publishing_a_day_leaves_other_day_files_untouched(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "t")
+    first = spark.createDataFrame([("2024-01-14", "g", "a", 1), ("2024-01-15", "g", "a", 1)], SCHEMA)
+    table = KeyedTable(spark, path, ["day_time", "game_id", "source"], first.schema)
+    table.publish(first)
+    other = os.path.join(path, "day_time=2024-01-14")
+    before = {n: os.stat(os.path.join(other, n)).st_mtime_ns for n in os.listdir(other)}
+    table.publish(spark.createDataFrame([("2024-01-15", "g", "a", 2)], SCHEMA))
+    after = {n: os.stat(os.path.join(other, n)).st_mtime_ns for n in os.listdir(other)}
+    assert before == after
+    assert rows(table.read()) == [("2024-01-14", "g", "a", 1), ("2024-01-15", "g", "a", 2)]
