@@ -49,12 +49,15 @@ def channel_spine(
     )
 
 
-def players_of_games(player: DataFrame, game_info: DataFrame) -> DataFrame:
+def players_of_games(player: DataFrame, game_info: DataFrame, app_ids: list | None = None) -> DataFrame:
     """Players with the game of their app; players without a game drop.
 
     ``game_info`` is de-duplicated first, so a repeated row never repeats a
-    player.
+    player.  ``app_ids``, the apps that have a game, also filters the player
+    scan itself, where Parquet can skip row groups.
     """
+    if app_ids is not None:
+        player = player.where(F.col("app_id").isin(app_ids))
     return player.join(game_apps(game_info), "app_id", "inner")
 
 

@@ -196,7 +196,7 @@ def mode_name(col: str = "system_type") -> Column:
 def _game_players(t: Tables) -> DataFrame:
     """``id, game_id, channel_id, reg_time`` of players whose app has a game."""
     return players_of_games(
-        t.player.select("id", "app_id", "channel_id", "reg_time"), t.dim("game_info")
+        t.player.select("id", "app_id", "channel_id", "reg_time"), t.dim("game_info"), t.game_app_ids()
     ).select("id", "game_id", "channel_id", "reg_time")
 
 

@@ -90,7 +90,10 @@ def _payers_with_players(t: Tables, pay: DataFrame, extra_keys: list[str] | None
     """Per ``(player_id, app_id)`` sums joined to the player with that id and app."""
     keys = (extra_keys or []) + ["player_id", "app_id"]
     per = _per_payer(pay, keys)
-    player = t.player.select(F.col("id"), F.col("app_id").alias("p_app"), "channel_id", "reg_time")
+    # Every caller keeps only apps that have a game, so the player scan can too.
+    player = t.player.where(F.col("app_id").isin(t.game_app_ids())).select(
+        F.col("id"), F.col("app_id").alias("p_app"), "channel_id", "reg_time"
+    )
     return per.join(
         player, (per["player_id"] == player["id"]) & (per["app_id"] == player["p_app"]), "inner"
     ).drop("id", "p_app")
@@ -256,7 +259,9 @@ def revenue_by_reg_cohort(t: Tables) -> DataFrame:
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments")
     )
     players = players_of_games(
-        t.player.where(F.col("reg_time").isNotNull()).select("id", "app_id", "reg_time"), t.dim("game_info")
+        t.player.where(F.col("reg_time").isNotNull()).select("id", "app_id", "reg_time"),
+        t.dim("game_info"),
+        t.game_app_ids(),
     )
     rows = per.join(players, per["player_id"] == players["id"], "inner").withColumn(
         "reg_day", seconds_day("reg_time")
@@ -304,7 +309,7 @@ def arppu_daily(t: Tables, day) -> DataFrame:
         F.count_distinct("player_id").alias("payers"),
     )
     active_ids = windowed_log(t.log_coin, day).select("uid").distinct()
-    players = players_of_games(t.player.select("id", "app_id"), t.dim("game_info"))
+    players = players_of_games(t.player.select("id", "app_id"), t.dim("game_info"), t.game_app_ids())
     active = (
         active_ids.join(players, F.col("uid") == F.col("id"), "inner")
         .groupBy("game_id")

@@ -23,7 +23,7 @@ def _new_players(t: Tables, day) -> DataFrame:
     accounts are read from the (large) player table.
     """
     reg = t.player.where(seconds_on_days("reg_time", day)).select("id", "app_id", "channel_id")
-    return players_of_games(reg, t.dim("game_info")).select("id", "game_id", "channel_id")
+    return players_of_games(reg, t.dim("game_info"), t.game_app_ids()).select("id", "game_id", "channel_id")
 
 
 def _main_channels(t: Tables) -> DataFrame:
@@ -83,7 +83,8 @@ def channel_funnel_daily(t: Tables, day) -> DataFrame:
 
     per_payer = successful_payments(t, day).groupBy("player_id").agg(F.sum("amount").alias("amount"))
     players = _by_channel(
-        players_of_games(t.player.select("id", "app_id", "channel_id"), t.dim("game_info")), channels
+        players_of_games(t.player.select("id", "app_id", "channel_id"), t.dim("game_info"), t.game_app_ids()),
+        channels,
     )
     money = (
         per_payer.join(players, per_payer["player_id"] == players["id"], "inner")
@@ -123,7 +124,7 @@ def game_daily_kpis(t: Tables, day) -> DataFrame:
         F.sum("plays").alias("plays"), F.sum("rakes").alias("rakes"), F.sum("coin").alias("coin"),
         F.sum("pays").alias("pays"), F.sum("amount").alias("amount"),
     )
-    players = players_of_games(t.player.select("id", "app_id"), t.dim("game_info"))
+    players = players_of_games(t.player.select("id", "app_id"), t.dim("game_info"), t.game_app_ids())
     activity = (
         per.join(players, per["uid"] == players["id"], "inner")
         .groupBy("game_id")

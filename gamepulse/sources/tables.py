@@ -106,6 +106,13 @@ class Tables:
         self.dim(name)
         return self._dim_rows[name]
 
+    def game_app_ids(self) -> list:
+        """The app ids that have a game: a short literal list for scan filters."""
+        return self.memo(
+            "game_app_ids",
+            lambda: sorted(r[0] for r in self.dim("game_info").select("app_id").distinct().collect()),
+        )
+
     def memo(self, key: str, compute, depends: tuple[str, ...] = ()):
         """A value derived from the dimensions (and the tables in ``depends``),
         computed once per table set."""
