@@ -112,8 +112,8 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: i
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked with over any number of links."""
-    links = links.select(F.col("a").alias("node"), F.col("b").alias("near"))
-    links = checkpointed(links.union(links.select("near", "node")))
+    both = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x, y in ("ab", "ba")))
+    links = checkpointed(links.select(F.inline(both)))
     roots = links.groupBy("node").agg(F.min("near").alias("root")).select("node", F.least("node", "root").alias("root"))
     roots = checkpointed(roots)
     while True:
