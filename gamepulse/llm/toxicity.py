@@ -9,6 +9,7 @@ model over restored words and word beginnings then scores the document.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -209,18 +210,25 @@ class Classifier:
 
 def fit(texts: pa.Array, labels: np.ndarray, restorer: Restorer) -> Classifier:
     """Fit the classifier; equal texts count once."""
-    _, first = np.unique(np.array([hash(t) for t in texts.to_pylist()]), return_index=True)
+    _, first = np.unique([hashlib.blake2b(t.as_py().encode(), digest_size=16).digest() for t in texts], return_index=True)
     texts, y = texts.take(pa.array(first)), labels[first].astype(float)
     if not y.any() or y.all():
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), 3.0 if len(y) and y.all() else -3.0)
     share = y.mean()
-    parts = [(start + owners[values != 0], values[values != 0]) for start, _, owners, values in _documents_features(texts, restorer)]
-    documents, features = (np.concatenate(x) for x in zip(*parts, strict=True))
+
+    def seen() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start, _, owners, values in _documents_features(texts, restorer):
+            used = values != 0
+            yield start + owners[used], values[used], (values[used] >> np.uint64(42)).astype(np.int64)
+
     # most words say nothing: leave them out by rough counts per hash bucket before counting exactly
-    bucket = (features >> np.uint64(42)).astype(np.int64)
-    often = np.bincount(bucket, y[documents]) > 2 * share * np.bincount(bucket)
-    told = often[bucket]
-    documents, features = documents[told], features[told]
+    with_label, everywhere = np.zeros(1 << 22), np.zeros(1 << 22)
+    for owners, _, bucket in seen():
+        with_label += np.bincount(bucket, y[owners], 1 << 22)
+        everywhere += np.bincount(bucket, minlength=1 << 22)
+    often = with_label > 2 * share * everywhere
+    told = [(owners[often[bucket]], values[often[bucket]]) for owners, values, bucket in seen()]
+    documents, features = (np.concatenate(x) for x in zip(*told, strict=True))
     names, at = np.unique(features, return_inverse=True)
     pairs = np.unique(documents * len(names) + at)
     documents, at = pairs // max(1, len(names)), pairs % max(1, len(names))
