@@ -9,7 +9,6 @@ model over restored words and word beginnings then scores the document.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -169,8 +168,8 @@ def word_features(words: Words) -> np.ndarray:
 
 def _documents_features(column: pa.Array, restorer: Restorer) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """First row, number of rows, and for every feature its row and value."""
-    column = pc.utf8_lower(pc.fill_null(column, ""))
-    for words in iter_words(column, SPACED):
+    parts = ((at, pc.utf8_lower(pc.fill_null(column.slice(at, 500), ""))) for at in range(0, len(column), 500))
+    for at, words in ((at, words) for at, part in parts for words in iter_words(part, SPACED)):
         size = len(words.cuts) - 1
         owner = np.repeat(np.arange(size), words.counts())
         hidden = restorer.hidden_words(words)
@@ -181,7 +180,7 @@ def _documents_features(column: pa.Array, restorer: Restorer) -> Iterator[tuple[
                 features.append(word_features(plain))
                 owners.append(np.tile(plain.first + np.repeat(np.arange(len(plain.cuts) - 1), plain.counts()), len(features[0])))
         values = np.concatenate([f.ravel() for f in features])
-        yield words.first, size, np.concatenate(owners), values
+        yield at + words.first, size, np.concatenate(owners), values
 
 
 @dataclass
@@ -208,18 +207,20 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, restorer: Restorer) -> Classifier:
-    """Fit the classifier; equal texts count once."""
-    _, first = np.unique([hashlib.blake2b(t.as_py().encode(), digest_size=16).digest() for t in texts], return_index=True)
-    texts, y = texts.take(pa.array(first)), labels[first].astype(float)
+def fit(texts: pa.ChunkedArray, labels: np.ndarray, restorer: Restorer) -> Classifier:
+    """Fit the classifier on texts and their 0/1 labels."""
+    y = labels.astype(float)
     if not y.any() or y.all():
         return Classifier(np.zeros(0, np.uint64), np.zeros(0), 3.0 if len(y) and y.all() else -3.0)
     share = y.mean()
 
     def seen() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for start, _, owners, values in _documents_features(texts, restorer):
-            used = values != 0
-            yield start + owners[used], values[used], (values[used] >> np.uint64(42)).astype(np.int64)
+        before = 0
+        for chunk in texts.chunks:
+            for start, _, owners, values in _documents_features(chunk, restorer):
+                used = values != 0
+                yield before + start + owners[used], values[used], (values[used] >> np.uint64(42)).astype(np.int64)
+            before += len(chunk)
 
     # most words say nothing: leave them out by rough counts per hash bucket before counting exactly
     with_label, everywhere = np.zeros(1 << 22), np.zeros(1 << 22)
@@ -264,10 +265,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     restorer = Restorer(letter_counts(docs, text))
     chosen = labels.select(key, F.col(label).cast("int").alias("_label")).dropna()
     chosen = chosen.orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
-    sample = docs.select(key, text).join(F.broadcast(chosen), key).select(text, "_label").toArrow()
-    texts = sample.column(0).combine_chunks()
-    texts = pa.chunked_array(texts).combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    return restorer, fit(pc.fill_null(texts, ""), sample.column(1).to_numpy(), restorer)
+    sample = docs.select(key, text).join(F.broadcast(chosen), key)
+    sample = sample.groupBy(text).agg(F.max("_label")).toArrow()  # equal texts count once
+    return restorer, fit(sample.column(0), sample.column(1).to_numpy(), restorer)
 
 
 def score_toxicity(docs: DataFrame, models: tuple[Restorer, Classifier], key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
