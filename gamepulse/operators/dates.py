@@ -21,8 +21,8 @@ def millis_text(col: str) -> Column:
     ms = F.col(col)
     days = F.floor(ms / F.lit(MS_PER_DAY))
     secs = F.floor((ms - days * F.lit(MS_PER_DAY)) / F.lit(1000))
-    wall = F.lit(_dt.datetime(1970, 1, 1)) + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), secs)
-    return F.date_format(wall, "yyyy-MM-dd HH:mm:ss")
+    clock = F.format_string("%02d:%02d:%02d", F.floor(secs / 3600), F.floor(secs / 60) % 60, secs % 60)
+    return F.when(ms.isNotNull(), F.concat(date_text(F.date_from_unix_date(days.cast("int"))), F.lit(" "), clock))
 
 
 def text_to_utc(col: Column) -> Column:

@@ -13,7 +13,6 @@ import datetime as _dt
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gamepulse.sources.tables import Tables
@@ -31,11 +30,12 @@ def across_games(
 
     ``databases`` maps a game id to the tables of that game's database; its
     per-game tables (players and logs) replace the shared ones, while the
-    dimensions stay shared and are restricted to the game.
+    dimensions stay shared and are restricted to the game.  A table that the
+    report reads and the game's database lacks is an error.
     """
     out = None
     for game_id, db in databases.items():
-        frames = {name: db.table(name) for name in PER_GAME_TABLES if _has(db, name)}
+        frames = {name: db.table(name) for name in PER_GAME_TABLES}
         frames["game_info"] = shared.table("game_info").where(F.col("game_id") == game_id)
         frames["source_info"] = shared.table("source_info").where(F.col("game_id") == game_id)
         frames["playwear_info"] = shared.table("playwear_info").where(F.col("game_id") == game_id)
@@ -45,11 +45,3 @@ def across_games(
         raise ValueError("no game databases given")
     return out
 
-
-def _has(db: Tables, name: str) -> bool:
-    """Whether the game's database holds table ``name``."""
-    try:
-        db.table(name)
-        return True
-    except AnalysisException:
-        return False

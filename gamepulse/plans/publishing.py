@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gamepulse.functions.timeparse import as_date, day_label, day_range, hour_ago_day, iso_on_days
 from gamepulse.plans import ads, modes, payments
 from gamepulse.plans.modes import windowed_log
-from gamepulse.session import checkpoint_dir
+from gamepulse.session import checkpointed
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.sources.tables import Tables
 
@@ -85,9 +85,8 @@ def publish_report(t: Tables, base: str, name: str, day=None) -> tuple[int, Data
     """Compute report ``name`` for ``day`` (default: the UTC day an hour ago)
     and publish it; returns (rows, rows set aside for repeating a key)."""
     report = BY_NAME[name]
-    checkpoint_dir(t.spark)
     d = as_date(day) if day is not None else hour_ago_day()
-    rows = report.build(t, d).checkpoint(eager=True)
+    rows = checkpointed(report.build(t, d))
     n = rows.count()
     return n, publish_rows(t, base, report, rows, materialized=True)
 
@@ -100,9 +99,8 @@ def run_report(t: Tables, base: str, name: str, day=None) -> DataFrame:
     those set aside for repeating a serving key), so it costs nothing to read.
     """
     report = BY_NAME[name]
-    checkpoint_dir(t.spark)
     d = as_date(day) if day is not None else hour_ago_day()
-    rows = report.build(t, d).checkpoint(eager=True)
+    rows = checkpointed(report.build(t, d))
     publish_rows(t, base, report, rows, materialized=True)
     return rows
 
@@ -119,13 +117,12 @@ def day_inputs(t: Tables, day) -> Tables:
     table again.  These rows (the same filters the reports apply first) are
     checkpointed once, so each table is scanned once per run.
     """
-    checkpoint_dir(t.spark)
     d = as_date(day)
-    views = t.ad_log_new.where(iso_on_days("create_date", [d])).checkpoint(eager=True)
-    pump = windowed_log(t.log_pump, d).checkpoint(eager=True)
+    views = checkpointed(t.ad_log_new.where(iso_on_days("create_date", [d])))
+    pump = checkpointed(windowed_log(t.log_pump, d))
     shared = t.with_overrides(ad_log_new=views, log_pump=pump)
     # The three mode reports join the same players on the spine: read them once.
-    players = modes.spine_players(t).checkpoint(eager=True)
+    players = checkpointed(modes.spine_players(t))
     shared.remember("spine_players", players, depends=("player",))
     return shared
 
@@ -161,7 +158,7 @@ def current_day_refresh(t: Tables, base: str, now: _dt.datetime) -> DataFrame:
     """Hourly refresh of the page-view report for the day it was an hour ago."""
     d = hour_ago_day(now)
     report = BY_NAME["ad_os_daily"]
-    rows = report.build(t, d).checkpoint(eager=True)
+    rows = checkpointed(report.build(t, d))
     publish_rows(t, base, report, rows, materialized=True)
     return read_serving(t, base, "ad_os_daily", rows.schema).where(F.col("day_time") == day_label(d))
 
@@ -179,8 +176,7 @@ def backfill(t: Tables, base: str, name: str, first, last) -> DataFrame:
     Days outside the range are left untouched.  Returns the published rows.
     """
     report = BY_NAME[name]
-    checkpoint_dir(t.spark)
-    rows = BACKFILLS[name](t, first, last).checkpoint(eager=True)
+    rows = checkpointed(BACKFILLS[name](t, first, last))
     publish_rows(t, base, report, rows, materialized=True)
     days = [day_label(d) for d in day_range(first, last)]
     return rows.where(F.col("day_time").isin(days))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gamepulse.session import checkpoint_dir
+from gamepulse.session import checkpointed
 from gamepulse.sinks.merge import DuplicateKeyError, duplicate_keys, merge_by_key, split_duplicate_keys
 
 
@@ -78,10 +78,9 @@ class KeyedTable:
         of them win.  ``materialized=True`` says ``rows`` is already
         checkpointed, so it is not computed a second time.
         """
-        checkpoint_dir(self.spark)
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         if not materialized:
-            rows = rows.checkpoint(eager=True)
+            rows = checkpointed(rows)
         repeated = None
         if on_duplicate == "raise":
             # One small job: the largest key multiplicity and the days touched.
@@ -110,9 +109,9 @@ class KeyedTable:
             merged = rows
         else:
             stored = stored.where(F.col(self.day_col).isin(days))
-            merged = merge_by_key(stored, rows, self.keys, update_cols).checkpoint(eager=True)
+            merged = checkpointed(merge_by_key(stored, rows, self.keys, update_cols))
         (
-            merged.repartition(self.day_col)
+            merged.hint("rebalance", self.day_col)  # a large day is split over several tasks
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.day_col)

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.session import checkpointed
+
 
 @dataclass(frozen=True)
 class Constraint:
@@ -60,7 +62,7 @@ def split_by_constraints(
     The labelled rows are checkpointed once so both outputs come from the
     same materialised result.
     """
-    labelled = df.withColumn(reason_col, violation(df, constraints)).checkpoint(eager=True)
+    labelled = checkpointed(df.withColumn(reason_col, violation(df, constraints)))
     valid = labelled.where(F.col(reason_col).isNull()).drop(reason_col)
     rejects = labelled.where(F.col(reason_col).isNotNull())
     return valid, rejects

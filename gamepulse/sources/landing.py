@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from gamepulse import schemas
 from gamepulse.functions.timeparse import date_text, iso_event_seconds, millis_day, seconds_day
-from gamepulse.session import checkpoint_dir
 
 
 def _write_partitioned(df: DataFrame, path: str, *cols: str) -> None:
@@ -28,7 +27,14 @@ def _write_partitioned(df: DataFrame, path: str, *cols: str) -> None:
     )
 
 
-def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch: str = "all") -> None:
+def _replace_days(df: DataFrame, path: str, days: set[str]) -> None:
+    """Write the ``dt`` partitions of ``df``; those of ``days`` without rows become empty."""
+    _write_partitioned(df, path, "dt")
+    for day in days - {r[0] for r in df.select("dt").distinct().collect()}:
+        df.limit(0).drop("dt").write.mode("overwrite").parquet(f"{path}/dt={day}")
+
+
+def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch: str) -> None:
     """Typed page views partitioned by ``event_day``; rows without a time quarantined.
 
     ``event_time`` is the leading ``yyyy-M-d'T'H:m:s`` of ``create_date`` read
@@ -38,8 +44,6 @@ def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch
     arrive in later batches and add to it, while landing the same batch again
     replaces that batch's rows instead of adding copies.
     """
-    spark = raw.sparkSession
-    checkpoint_dir(spark)
     labelled = (
         raw.withColumn("event_sec", iso_event_seconds("create_date"))
         .withColumn("event_time", F.timestamp_seconds("event_sec"))
@@ -51,7 +55,6 @@ def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch
                 F.col("event_time").isNull(), F.lit("bad_time")
             ),
         )
-        .checkpoint(eager=True)
     )
     good = labelled.where(F.col("reason").isNull()).drop("reason").withColumn("batch", F.lit(batch))
     _write_partitioned(good, typed_path, "event_day", "batch")
@@ -71,8 +74,6 @@ def land_rake_log(raw: DataFrame, table_path: str, quarantine_path: str) -> None
     and its event day (UTC date of ``trigger_time`` in ms) is the ``dt`` day
     or the day before.  Reasons: ``null_field`` or ``outside_window``.
     """
-    spark = raw.sparkSession
-    checkpoint_dir(spark)
     filed = F.try_to_date(F.col("dt"), "yyyyMMdd")
     lag = F.datediff(filed, millis_day("trigger_time"))
     missing = F.col("uid").isNull() | F.col("system_type").isNull() | F.col("trigger_time").isNull()
@@ -81,9 +82,10 @@ def land_rake_log(raw: DataFrame, table_path: str, quarantine_path: str) -> None
         F.when(missing, F.lit("null_field")).when(
             ~F.coalesce(lag.isin(0, 1), F.lit(False)), F.lit("outside_window")
         ),
-    ).checkpoint(eager=True)
-    _write_partitioned(labelled.where(F.col("reason").isNull()).drop("reason"), table_path, "dt")
-    _write_partitioned(labelled.where(F.col("reason").isNotNull()), quarantine_path, "dt")
+    )
+    days = {r[0] for r in raw.select("dt").distinct().collect()}
+    _replace_days(labelled.where(F.col("reason").isNull()).drop("reason"), table_path, days)
+    _replace_days(labelled.where(F.col("reason").isNotNull()), quarantine_path, days)
 
 
 def read_rake_log(spark: SparkSession, table_path: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gamepulse import schemas
 from gamepulse.functions.timeparse import filing_keys
+from gamepulse.sources.files import FINISHED_FILES_GLOB
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
@@ -84,7 +85,7 @@ class Tables:
             qualified = f"{self.database}.{name}" if self.database else name
             df = self.spark.table(qualified)
             return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).option("pathGlobFilter", FINISHED_FILES_GLOB).parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

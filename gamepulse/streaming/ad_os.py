@@ -32,7 +32,7 @@ from gamepulse.functions.timeparse import date_text, iso_event_seconds, seconds_
 from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.joins import attribute_by_token, keep_registered_channels
 from gamepulse.plans.ads import VIEW_MEASURES
-from gamepulse.session import checkpoint_dir
+from gamepulse.session import checkpointed
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.streaming.common import file_stream, run
 
@@ -92,8 +92,7 @@ class AdOsStream:
         return df.where(F.col("event_day").isin(days)).select(*schema.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checkpoint_dir(self.spark)
-        rows = self._attributed(batch).checkpoint(eager=True)
+        rows = checkpointed(self._attributed(batch))
         tag = f"{batch_id:012d}"
         counts = rows.groupBy("event_day", "game_id", "source").agg(
             F.count(F.lit(1)).alias("pv_count"),
@@ -116,9 +115,9 @@ class AdOsStream:
             .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
             .withColumn("batch", F.lit(BASE))
         )
-        new_counts = folded.unionByName(counts).select(*COUNTS_SCHEMA.names).checkpoint(eager=True)
+        new_counts = checkpointed(folded.unionByName(counts).select(*COUNTS_SCHEMA.names))
         old_values = self._stored(self.values_path, VALUES_SCHEMA, days)
-        new_values = old_values.unionByName(values.select(*VALUES_SCHEMA.names)).distinct().checkpoint(eager=True)
+        new_values = checkpointed(old_values.unionByName(values.select(*VALUES_SCHEMA.names)).distinct())
         _write_days(new_counts, self.counts_path)
         _write_days(new_values, self.values_path)
         self.serving.publish(self.recompute(days))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gamepulse.sources.files import FINISHED_FILES_GLOB
+
 
 def file_stream(
     spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A Parquet file stream over ``source`` (a folder or a glob of files)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", FINISHED_FILES_GLOB)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

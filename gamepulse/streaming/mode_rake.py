@@ -1,11 +1,9 @@
 """Daily rake per mode and main channel maintained from a rake-log stream.
 
 A rake row counts for its event day d only when filed under ``dt`` d or d+1,
-so once the stream has moved two days past d nothing can change day d any
-more.  The job is a native streaming aggregation keyed by a one-day event
-window, with a watermark of ``watermark`` behind the newest event time: Spark
-drops a day's state once the watermark passes it, which bounds the kept
-state by the filing window.  Each micro-batch's updated rows are upserted
+but its file may arrive after those of later days.  The job is a native
+streaming aggregation keyed by a one-day event window without a watermark, so
+no such row is dropped; its state is a row per day, app and channel.  Each micro-batch's updated rows are upserted
 into a keyed table (update output mode), so a restart from the checkpoint
 rewrites the same values instead of adding them again.
 """
@@ -23,7 +21,7 @@ from gamepulse.functions.timeparse import as_date, date_text, day_range, millis_
 from gamepulse.operators.aggregates import sum_when
 from gamepulse.operators.joins import densify
 from gamepulse.plans.modes import RAKE_COLUMNS, spine_of, spine_players
-from gamepulse.session import checkpoint_dir
+from gamepulse.session import checkpointed
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.sources.tables import Tables, filed_within
 from gamepulse.streaming.common import file_stream, run
@@ -51,7 +49,6 @@ def run_mode_rake_stream(
     last,
     work: str,
     *,
-    watermark: str = "2 days",
     max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
@@ -60,15 +57,13 @@ def run_mode_rake_stream(
     spine = spine_of(t)
     # The static side of the stream-static join is joined in every micro-batch;
     # materialise the eligible players once instead of rescanning the player table.
-    checkpoint_dir(spark)
-    players = spine_players(t, spine).checkpoint(eager=True)
+    players = checkpointed(spine_players(t, spine))
     stream = file_stream(spark, source, schemas.LOG_PUMP, max_files_per_trigger)
     rows = (
         stream.where(F.col("system_type").isin(KNOWN_MODE_CODES))
         .where(millis_on_days("trigger_time", a, b))
         .where(filed_within(millis_day("trigger_time")))
         .withColumn("event_ts", F.timestamp_millis("trigger_time"))
-        .withWatermark("event_ts", watermark)
     )
     joined = rows.join(players, rows["uid"] == players["id"], "inner")
     sums = [sum_when(F.col("system_type") == code, F.col("coin")).alias(f"{p}_tax") for p, code in RAKE_MODES]

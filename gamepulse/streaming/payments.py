@@ -2,8 +2,8 @@
 
 Distinct payers cannot be summed across micro-batches, so the stream keeps
 one aggregate per ``(day, player_id, app_id)`` in Spark's state store (a
-streaming aggregation over a one-day event window, bounded by a watermark
-that follows the one-day filing window).  Each micro-batch upserts the
+streaming aggregation over a one-day event window; files may arrive in any
+order, so no watermark drops a day of the range).  Each micro-batch upserts the
 updated per-payer rows into a keyed payer table, then recomputes the days it
 touched from that table and upserts them into the serving table.  Both
 upserts are idempotent, so a restart from the checkpoint counts nothing twice.
@@ -20,6 +20,7 @@ from gamepulse import schemas
 from gamepulse.functions.timeparse import as_date, date_text, seconds_day, seconds_on_days
 from gamepulse.operators.joins import game_apps
 from gamepulse.plans.payments import CHANNEL_COLUMNS, channel_measures
+from gamepulse.session import checkpointed
 from gamepulse.sinks.serving import KeyedTable
 from gamepulse.sources.tables import Tables, filed_within
 from gamepulse.streaming.common import file_stream, run
@@ -64,7 +65,6 @@ def run_payments_stream(
     last,
     work: str,
     *,
-    watermark: str = "2 days",
     max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
@@ -76,7 +76,6 @@ def run_payments_stream(
         .where(seconds_on_days("pay_time", a, b))
         .where(filed_within(seconds_day("pay_time")))
         .withColumn("pay_ts", F.timestamp_seconds("pay_time"))
-        .withWatermark("pay_ts", watermark)
     )
     agg = rows.groupBy(F.window("pay_ts", "1 day").alias("w"), "player_id", "app_id").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments")
@@ -85,10 +84,10 @@ def run_payments_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         start_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-        updated = batch.select(
+        updated = checkpointed(batch.select(
             date_text(start_day).alias("day_time"), "player_id", "app_id",
             F.col("amount").cast("bigint").alias("amount"), F.col("payments").cast("bigint").alias("payments"),
-        ).checkpoint(eager=True)
+        ))
         days = [r[0] for r in updated.select("day_time").distinct().collect()]
         if not days:
             return

@@ -335,7 +335,7 @@ def export_rows_text(spark: SparkSession, root: str) -> DataFrame:
 def ad_log_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Land page views as typed rows by event day; rows without a valid time go to a quarantine."""
     work = work_dir(spark, "landing")
-    landing.land_page_views(_t(spark, root).ad_log_new, f"{work}/page_views", f"{work}/quarantine")
+    landing.land_page_views(_t(spark, root).ad_log_new, f"{work}/page_views", f"{work}/quarantine", batch="all")
     return landing.read_typed_page_views(spark, f"{work}/page_views")
 
 

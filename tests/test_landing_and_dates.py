@@ -5,6 +5,8 @@ import datetime as dt
 import io
 import os
 
+import pytest
+
 from gamepulse import schemas
 from gamepulse.functions.timeparse import iso_event_seconds, relative_day
 from gamepulse.operators.dates import convert_time_columns, filter_relative_day, shift_days
@@ -124,7 +126,7 @@ def test_reports_read_landed_page_views_by_day(spark, scratch_dir):
 
     t = Tables(spark, os.path.join(data_root(), "sf0.01"))
     typed, quarantine = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "q")
-    land_page_views(t.ad_log_new, typed, quarantine)
+    land_page_views(t.ad_log_new, typed, quarantine, batch="all")
     landed = t.with_overrides(ad_log_new=read_typed_page_views(spark, typed))
     got = ads.ad_os_daily(landed, "2024-01-15")
     text = io.StringIO()
@@ -132,3 +134,25 @@ def test_reports_read_landed_page_views_by_day(spark, scratch_dir):
         got.explain()
     assert "PartitionFilters: [isnotnull(event_day" in text.getvalue()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ads.ad_os_daily(t, "2024-01-15").collect()))
+
+
+def test_relanding_corrected_rake_rows_leaves_nothing_stale(spark, scratch_dir):
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    good, bad = (7, 22, 5, 1705300000000, "20240115"), (None, 22, 5, 1705300000000, "20240115")
+    for landed in ([good, bad], [good, good], [bad, bad]):
+        land_rake_log(spark.createDataFrame(landed, schemas.LOG_PUMP), table, quarantine)
+        kept = read_rake_log(spark, table).count()
+        aside = spark.read.schema("uid long, dt string").parquet(quarantine).count()
+        assert (kept, aside) == (landed.count(good), landed.count(bad))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai", "America/New_York"])
+def test_event_text_is_utc_in_every_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(1705276800000,), (-1,), (None,)], "trigger_time long")
+        out = convert_time_columns(df).selectExpr("event_text", "unix_seconds(event_ts) s").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in out] == [("2024-01-15 00:00:00", 1705276800), ("1969-12-31 23:59:59", -1), (None, None)]

@@ -102,3 +102,16 @@ def test_ad_os_replayed_batch_replaces_its_contribution(spark, t, scratch_dir):
     assert rows(got) == rows(want)
     counts = spark.read.parquet(os.path.join(scratch_dir, "state", "counts")).where("event_day = '2024-01-15'")
     assert counts.select("batch").distinct().count() <= 2
+
+
+def test_rows_filed_early_count_when_their_file_arrives_last(spark, t, scratch_dir):
+    first, last = "2024-01-12", "2024-01-16"
+    for log, run, read, want in (
+        (t.log_player_pay, run_payments_stream, lambda w: read_payments_stream(spark, w), payments.payments_channel_days(t, first, last)),
+        (t.log_pump, run_mode_rake_stream, lambda w: read_mode_rake_stream(t, w, first, last), modes.mode_rake_days(t, first, last)),
+    ):
+        src, work = (os.path.join(scratch_dir, f"{kind}-{id(log)}") for kind in ("in", "work"))
+        for i, part in enumerate((log.where("dt > '20240114'"), log.where("dt <= '20240114'"))):
+            part.coalesce(1).write.parquet(os.path.join(src, str(i)))
+            run(t, src + "/*", first, last, work, max_files_per_trigger=1)
+        assert rows(read(work)) == rows(want)
