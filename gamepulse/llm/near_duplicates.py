@@ -3,12 +3,14 @@
 Documents become sets of word shingles.  Equal sets collapse to one node.  Nodes
 that share a band of their HyperMinHash signatures are compared: first by the
 similarity that the signatures estimate, then exactly on the full sets.  Links
-join nodes to components, and the smallest key of a component names the group.
+join nodes to components.  Nodes that stay apart from the rest of their
+neighbourhood are then compared with all of it, so that no link is lost in a
+crowded one.  The smallest key of a component names the group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -23,6 +25,9 @@ from gamepulse.session import checkpointed
 #: Standard errors by which an estimate may fall short before a pair is dismissed.
 MARGIN = 5
 
+#: Shingles that one task compares with as many others, about.
+BLOCK = 1 << 20
+
 _OTHER_ORDER = 0x5851F42D4C957F2D
 
 
@@ -77,8 +82,12 @@ def _beside(pairs: DataFrame, facts: DataFrame, columns: list[str]) -> DataFrame
     return pairs.select("a", "b", *(f"{c}_{s}" for c in columns for s in ("a", "b")))
 
 
-def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
-    """Pairs whose sizes and signatures do not rule out ``similarity``."""
+def near_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs that may be neighbours, and whether they are ``likely`` to reach ``similarity``.
+
+    Two nodes linked with the same third one differ by at most twice what a link
+    allows, so pairs up to that distance by their signatures are neighbours.
+    """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,10 +96,11 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataF
                 small, large = np.minimum(*n), np.maximum(*n)
                 estimate = signatures.similarity(_stack(batch.column(4)), _stack(batch.column(5)))
                 error = np.sqrt(similarity * (1 - similarity) / np.minimum(small, signatures.BUCKETS))
-                kept = (small >= similarity * large) & (estimate >= similarity - MARGIN * error)
-                yield batch.select(["a", "b"]).filter(pa.array(kept))
+                likely = (small >= similarity * large) & (estimate >= similarity - MARGIN * error)
+                kept = pa.array(likely | (estimate >= 2 * similarity - 1))
+                yield batch.select(["a", "b"]).append_column("likely", pa.array(likely)).filter(kept)
 
-    return _beside(pairs, nodes, ["n_shingles", "registers"]).mapInArrow(judge, "a long, b long")
+    return _beside(pairs, nodes, ["n_shingles", "registers"]).mapInArrow(judge, "a long, b long, likely boolean")
 
 
 def confirmed_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -127,6 +137,64 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _stray_links(strays: pa.Table, others: pa.Table, shingle: int, percent: int) -> pa.Table:
+    """Links of each stray with nodes of other components, one for each component."""
+    sets = list(signatures.shingle_sets(others["text"].combine_chunks(), shingle))
+    sizes = np.array([len(s) for s in sets])
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, owners = values[order], owners[order]
+    nodes, roots = others["node"].to_numpy(), others["root"].to_numpy()
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    own = signatures.shingle_sets(strays["text"].combine_chunks(), shingle)
+    for node, root, own_set in zip(strays["node"].to_numpy(), strays["root"].to_numpy(), own, strict=True):
+        first, last = np.searchsorted(values, own_set), np.searchsorted(values, own_set, "right")
+        count = last - first
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        shared = np.bincount(owners[at], minlength=len(sets))
+        linked = np.flatnonzero((100 * shared >= percent * (len(own_set) + sizes - shared)) & (roots != root))
+        linked = linked[np.unique(roots[linked], return_index=True)[1]]
+        found.append((np.full(len(linked), node), nodes[linked]))
+    a, b = (np.concatenate(side) for side in zip(*found, strict=True))
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def stray_links(near: DataFrame, roots: DataFrame, nodes: DataFrame, texts: Callable[[DataFrame], DataFrame], shingle: int, percent: int) -> DataFrame | None:
+    """Links that candidates did not show, or None if no node can have one.
+
+    ``near`` pairs make up neighbourhoods.  Nodes outside the largest component
+    of theirs are compared exactly with every node in it, in blocks of bounded
+    size; small neighbourhoods share a block.
+    """
+    areas = components(near).withColumnRenamed("root", "area").join(roots, "node", "left")
+    areas = checkpointed(areas.join(nodes.select("node", "n_shingles"), "node").withColumn("root", F.coalesce("root", "node")))
+    parts = areas.groupBy("area", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    largest = F.max(F.struct("n", "root", "size"))
+    crowds = parts.groupBy("area").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    crowds = crowds.filter("n > 2 and n > main.n")  # two nodes have been compared already
+    total = crowds.agg(F.sum("size")).first()[0]
+    if total is None:
+        return None
+    blocks, stray_blocks = (F.ceil(size / BLOCK).cast("int") for size in (F.col("size"), F.col("size") - F.col("main.size")))
+    pool = F.when(F.col("blocks") == 1, F.pmod("area", F.lit(total // BLOCK + 1))).otherwise(F.col("area"))
+    crowds = crowds.select("area", F.col("main.root").alias("main"), blocks.alias("blocks"), stray_blocks.alias("stray_blocks"))
+    members = areas.join(crowds, "area").withColumn("pool", pool)
+    members = checkpointed(members.join(texts(members.select("node")), "node"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        place = F.pmod(F.xxhash64("node"), own).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return rows.select("node", "root", "text", "pool", place, every).groupBy("pool", "blocks", "stray_blocks")
+
+    def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
+        if not strays.num_rows or not others.num_rows:
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        return _stray_links(strays, others, shingle, percent)
+
+    strays = dealt(members.filter("root != main"), "stray_blocks", "blocks")
+    return strays.cogroup(dealt(members, "blocks", "stray_blocks")).applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:
     """Per document ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -142,11 +210,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
     )
     nodes = checkpointed(nodes)
-    pairs = checkpointed(likely_pairs(candidate_pairs(nodes), nodes, percent / 100))
-    needed = reduce(DataFrame.union, (pairs.select(F.col(s).alias("node")) for s in ("a", "b"))).distinct()
-    needed = needed.join(nodes.select("node", F.col("first").alias(key)), "node")
-    texts = docs.select(key, F.col(text).alias("text")).join(needed, key).select("node", "text").dropDuplicates(["node"])
-    roots = components(confirmed_pairs(pairs, texts, shingle, percent))
+    near = checkpointed(near_pairs(candidate_pairs(nodes), nodes, percent / 100))
+
+    def texts(wanted: DataFrame) -> DataFrame:
+        keys = wanted.distinct().join(nodes.select("node", F.col("first").alias(key)), "node")
+        return docs.select(key, F.col(text).alias("text")).join(keys, key).select("node", "text").dropDuplicates(["node"])
+
+    likely = near.filter("likely").select("a", "b")
+    ends = reduce(DataFrame.union, (likely.select(F.col(s).alias("node")) for s in ("a", "b")))
+    links = checkpointed(confirmed_pairs(likely, texts(ends), shingle, percent))
+    roots = components(links)
+    more = stray_links(near.select("a", "b"), roots, nodes, texts, shingle, percent)
+    if more is not None:
+        roots = components(links.union(more))
     named = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = named.join(smallest, "root").select("node", "component_id")
