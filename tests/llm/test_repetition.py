@@ -1,5 +1,6 @@
 """Line, passage and near-duplicate removal against brute-force versions."""
 
+import random
 import re
 from collections import defaultdict
 
@@ -46,9 +47,15 @@ def shingles(text):
     return {tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_groups_match_brute_force(spark, seed):
-    rows = documents(seed, 90)
+def crowd(n=150):
+    """Made-up variants of one text, many of them just similar enough to a few others."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+    return [(i, " ".join("x%d" % rng.randrange(40) if rng.random() < 0.03 else w for w in base)) for i in range(n)]
+
+
+@pytest.mark.parametrize("rows", [documents(1, 90), documents(2, 90), crowd()])
+def test_groups_match_brute_force(spark, rows):
     sets = {i: shingles(t) for i, t in rows}
     root = {i: i for i in sets}
 
