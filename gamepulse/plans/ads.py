@@ -169,9 +169,9 @@ def ad_clicks_by_token_daily(t: Tables, day) -> DataFrame:
     Channel registration is not checked: a campaign is judged on its own.
     """
     d = as_date(day)
-    rows = timed_rows(t.ad_log, d, d + ONE_DAY)
-    agg = rows.groupBy("token").agg(*click_measures())
     cnf = t.dim("ad_cnf").select("token", "game_id", "source")
+    rows = timed_rows(t.ad_log, d, d + ONE_DAY).join(cnf.select("token"), "token", "left_semi")
+    agg = rows.groupBy("token").agg(*click_measures())
     out = densify(cnf, agg, ["token"], CLICK_MEASURES)
     return out.select(day_lit(d).alias("day_time"), "token", "game_id", "source", *CLICK_MEASURES)
 

@@ -35,16 +35,9 @@ WEEK_START = _dt.date(2024, 1, 10)
 RUN_TIME = _dt.datetime(2024, 1, 16, 0, 30, tzinfo=_dt.timezone.utc)
 
 
-_TABLES: dict[tuple[str, str], Tables] = {}
-
-
 def _t(spark: SparkSession, root: str) -> Tables:
-    """One ``Tables`` per session and folder, so each dimension's size is
-    checked once rather than once per query."""
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _TABLES:
-        _TABLES[key] = Tables(spark, root)
-    return _TABLES[key]
+    """Fresh for every query, so that a game or channel added since the last one counts."""
+    return Tables(spark, root)
 
 
 # ---- the nine daily reports: computed, upserted into a serving table, returned
