@@ -137,6 +137,19 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def widened(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``roots`` with ``wider``, the root after ``pairs`` have merged components (null where none do).
+
+    Only pairs between components count, and each two components once, so pairs
+    inside a large group add nothing to the work.
+    """
+    for side in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side)
+    between = pairs.filter("root_a != root_b").select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+    merged = components(between.distinct()).select(F.col("node").alias("root"), F.col("root").alias("wider"))
+    return roots.join(merged, "root", "left").select("node", "root", "wider")
+
+
 def _stray_links(strays: pa.Table, others: pa.Table, shingle: int, percent: int) -> pa.Table:
     """Links of each stray with nodes of other components, one for each component."""
     sets = list(signatures.shingle_sets(others["text"].combine_chunks(), shingle))
@@ -166,8 +179,8 @@ def stray_links(near: DataFrame, roots: DataFrame, nodes: DataFrame, texts: Call
     of theirs are compared exactly with every node in it, in blocks of bounded
     size; small neighbourhoods share a block.
     """
-    areas = components(near).withColumnRenamed("root", "area").join(roots, "node", "left")
-    areas = checkpointed(areas.join(nodes.select("node", "n_shingles"), "node").withColumn("root", F.coalesce("root", "node")))
+    areas = widened(roots, near).filter("wider is not null").withColumnRenamed("wider", "area")
+    areas = checkpointed(areas.join(nodes.select("node", "n_shingles"), "node"))
     parts = areas.groupBy("area", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
     largest = F.max(F.struct("n", "root", "size"))
     crowds = parts.groupBy("area").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
@@ -219,11 +232,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     likely = near.filter("likely").select("a", "b")
     ends = reduce(DataFrame.union, (likely.select(F.col(s).alias("node")) for s in ("a", "b")))
     links = checkpointed(confirmed_pairs(likely, texts(ends), shingle, percent))
-    roots = components(links)
+    roots = nodes.select("node").join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    roots = checkpointed(roots)
     more = stray_links(near.select("a", "b"), roots, nodes, texts, shingle, percent)
     if more is not None:
-        roots = components(links.union(more))
-    named = nodes.select("node", "first").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        roots = widened(roots, more).select("node", F.coalesce("wider", "root").alias("root"))
+    named = nodes.select("node", "first").join(roots, "node")
     smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = named.join(smallest, "root").select("node", "component_id")
     component = F.coalesce("component_id", key)
