@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamepulse.llm import signatures
-from gamepulse.session import checkpointed
+from gamepulse.session import checkpointed, work_dir
 
 #: Standard errors by which an estimate may fall short before a pair is dismissed.
 MARGIN = 5
@@ -120,18 +120,29 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: i
     return _beside(pairs, texts, ["text"]).mapInArrow(confirm, "a long, b long")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    A checkpoint keeps the size that Spark estimated for its plan, a product over
+    all joins; over many rounds of joins that number alone fills the driver.
+    """
+    written = work_dir(df.sparkSession, "components")
+    df.write.parquet(written)
+    return df.sparkSession.read.parquet(written)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked with over any number of links."""
     both = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x, y in ("ab", "ba")))
-    links = checkpointed(links.select(F.inline(both)))
+    links = _stored(links.select(F.inline(both)))
     roots = links.groupBy("node").agg(F.min("near").alias("root")).select("node", F.least("node", "root").alias("root"))
-    roots = checkpointed(roots)
+    roots = _stored(roots)
     while True:
         known = roots.select(F.col("node").alias("near"), F.col("root").alias("near_root"))
         reached = links.join(known, "near").groupBy("node").agg(F.min("near_root").alias("near_root"))
         nearer = roots.join(reached, "node").select("node", "root", F.least("root", "near_root").alias("next"))
         jump = roots.select(F.col("node").alias("next"), F.col("root").alias("beyond"))
-        moved = checkpointed(nearer.join(jump, "next", "left").select("node", F.least("next", "beyond").alias("root"), (F.least("next", "beyond") < F.col("root")).alias("moved")))
+        moved = _stored(nearer.join(jump, "next", "left").select("node", F.least("next", "beyond").alias("root"), (F.least("next", "beyond") < F.col("root")).alias("moved")))
         roots = moved.select("node", "root")
         if not moved.filter("moved").head(1):
             return roots
