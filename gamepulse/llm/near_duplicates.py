@@ -3,9 +3,11 @@
 Documents become sets of word shingles.  Equal sets collapse to one node.  Nodes
 that share a band of their HyperMinHash signatures are compared: first by the
 similarity that the signatures estimate, then exactly on the full sets.  Links
-join nodes to components.  Nodes that stay apart from the rest of their
-neighbourhood are then compared with all of it, so that no link is lost in a
-crowded one.  The smallest key of a component names the group.
+join nodes to components.  A crowded band first compares its nodes with a few of
+them only; the signatures of all others are then compared too, which shows the
+neighbourhoods in full.  Nodes that stay apart from the rest of their
+neighbourhood are compared exactly with all of it, so that no link is lost in a
+crowd.  The smallest key of a component names the group.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +30,12 @@ MARGIN = 5
 #: Shingles that one task compares with as many others, about.
 BLOCK = 1 << 20
 
+#: Signatures of crowded bands that one task compares with as many others, about.
+CROWD = 1 << 14
+
+#: Pairs of signatures that are compared in one go.
+SLICE = 1 << 17
+
 _OTHER_ORDER = 0x5851F42D4C957F2D
 
 
@@ -51,13 +59,10 @@ def _stack(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band, each as ``a`` < ``b``.
+def shared_bands(nodes: DataFrame) -> DataFrame:
+    """``band`` and ``node`` of every band that several nodes share, its three ``hubs``, and whether it is ``crowded``.
 
-    Nodes of a band are not all paired with one another: each meets three hubs
-    of the band, so a crowded band gives pairs in proportion to its nodes.  A
-    group of similar documents shares many bands with different hubs, which
-    connects it through several of its members.
+    In a crowded band some nodes are not hubs and have more than hubs beside them.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +74,21 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
 
     bands = nodes.select("node", "registers").mapInArrow(spread, "band long, node long")
     other = F.col("node").bitwiseXOR(F.lit(_OTHER_ORDER))  # node numbers are random: another order, other hubs
-    hubs = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min(other).alias("other"))
+    hubs = bands.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min(other).alias("other"), F.count(F.lit(1)).alias("n"))
     hubs = hubs.filter("low < high").withColumn("other", F.col("other").bitwiseXOR(F.lit(_OTHER_ORDER)))
-    met = bands.join(hubs, "band").select("node", F.explode(F.array_distinct(F.array("low", "high", "other"))).alias("hub"))
+    hubs = hubs.select("band", F.array_distinct(F.array("low", "high", "other")).alias("hubs"), "n")
+    return bands.join(hubs, "band").select("band", "node", "hubs", (F.col("n") > F.size("hubs") + 1).alias("crowded"))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a band, each as ``a`` < ``b``.
+
+    Nodes of a band are not all paired with one another: each meets three hubs
+    of the band, so a crowded band gives pairs in proportion to its nodes.  A
+    group of similar documents shares many bands with different hubs, which
+    connects it through several of its members.  ``crowd_pairs`` covers the rest.
+    """
+    met = shared.select("node", F.explode("hubs").alias("hub"))
     return met.filter("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
@@ -161,6 +178,82 @@ def widened(roots: DataFrame, pairs: DataFrame) -> DataFrame:
     return roots.join(merged, "root", "left").select("node", "root", "wider")
 
 
+def _dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+    """``rows`` in blocks of their ``pool``, each with every block of the other side."""
+    place = F.pmod(F.xxhash64("node"), own).cast("int").alias(own)
+    every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+    kept = [c for c in rows.columns if c not in (own, other)]
+    return rows.select(*kept, place, every).groupBy("pool", "blocks", "stray_blocks")
+
+
+def _no_pairs() -> pa.Table:
+    return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+
+
+def _crowd_pairs(strays: pa.Table, others: pa.Table, similarity: float) -> pa.Table:
+    """Pairs of one band that may reach ``similarity``, as many as it takes to connect their areas."""
+    others = others.sort_by("band")
+    bands = others["band"].to_numpy()
+    first, last = (np.searchsorted(bands, strays["band"].to_numpy(), side) for side in ("left", "right"))
+    sides = [(t["node"].to_numpy(), t["n_shingles"].to_numpy(), _stack(t["sketch"].combine_chunks())) for t in (strays, others)]
+    (node, size, sketch), (other_node, other_size, other_sketch) = sides
+    _, label = np.unique(np.concatenate([strays["area"].to_numpy(), others["area"].to_numpy()]), return_inverse=True)
+    total = np.concatenate([[0], np.cumsum(last - first)])
+    found, at = [], 0
+    while at < len(node):
+        stop = max(at + 1, int(np.searchsorted(total, total[at] + SLICE, "right")) - 1)
+        count = (last - first)[at:stop]
+        a = np.repeat(np.arange(at, stop), count)
+        b = np.arange(count.sum()) + np.repeat(first[at:stop] - total[at:stop] + total[at], count)
+        apart = label[a] != label[len(node) + b]
+        a, b = a[apart], b[apart]
+        small, large = np.minimum(size[a], other_size[b]), np.maximum(size[a], other_size[b])
+        close = small >= similarity * large
+        a, b, small = a[close], b[close], small[close]
+        likely = signatures.sketches_agree(sketch[a], other_sketch[b], small, similarity, MARGIN)
+        for x, y in zip(a[likely].tolist(), b[likely].tolist(), strict=True):
+            if label[x] != label[len(node) + y]:
+                label[label == label[len(node) + y]] = label[x]
+                found.append((node[x], other_node[y]))
+        at = stop
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
+def crowd_pairs(shared: DataFrame, areas: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame | None:
+    """Pairs that connect areas whose nodes meet in crowded bands only, or None if there is no such band.
+
+    All nodes of a crowded band outside its largest area are compared with every
+    node of the band by their sketches, in blocks of bounded size; small bands
+    share a block.
+    """
+    entries = checkpointed(shared.filter("crowded").select("band", "node").join(areas.select("node", "area"), "node"))
+    parts = entries.groupBy("band", "area").agg(F.count(F.lit(1)).alias("n"))
+    crowds = parts.groupBy("band").agg(F.max(F.struct("n", "area")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    crowds = checkpointed(crowds)
+    total = crowds.agg(F.sum("n")).first()[0]
+    if total is None:
+        return None
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                packed = [row.tobytes() for row in signatures.sketches(_stack(batch.column(2)))]
+                yield pa.record_batch([*batch.columns[:2], pa.array(packed, pa.binary())], names=["node", "n_shingles", "sketch"])
+
+    sketches = nodes.select("node", "n_shingles", "registers").mapInArrow(sketch, "node long, n_shingles long, sketch binary")
+    blocks, stray_blocks = (F.ceil(n / CROWD).cast("int") for n in (F.col("n"), F.col("n") - F.col("main.n")))
+    pool = F.when(F.col("n") <= CROWD, F.pmod("band", F.lit(total // CROWD + 1))).otherwise(F.col("band"))
+    crowds = crowds.select("band", F.col("main.area").alias("main"), pool.alias("pool"), blocks.alias("blocks"), stray_blocks.alias("stray_blocks"))
+    members = checkpointed(entries.join(crowds, "band").join(sketches, "node"))
+
+    def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
+        return _crowd_pairs(strays, others, similarity) if strays.num_rows and others.num_rows else _no_pairs()
+
+    strays = _dealt(members.filter("area != main"), "stray_blocks", "blocks")
+    return strays.cogroup(_dealt(members, "blocks", "stray_blocks")).applyInArrow(compare, "a long, b long")
+
+
 def _stray_links(strays: pa.Table, others: pa.Table, shingle: int, percent: int) -> pa.Table:
     """Links of each stray with nodes of other components, one for each component."""
     sets = list(signatures.shingle_sets(others["text"].combine_chunks(), shingle))
@@ -183,19 +276,19 @@ def _stray_links(strays: pa.Table, others: pa.Table, shingle: int, percent: int)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
-def stray_links(near: DataFrame, roots: DataFrame, nodes: DataFrame, texts: Callable[[DataFrame], DataFrame], shingle: int, percent: int) -> DataFrame | None:
+def stray_links(areas: DataFrame, nodes: DataFrame, texts: Callable[[DataFrame], DataFrame], shingle: int, percent: int) -> DataFrame | None:
     """Links that candidates did not show, or None if no node can have one.
 
-    ``near`` pairs make up neighbourhoods.  Nodes outside the largest component
+    ``areas`` gives the ``root`` and the neighbourhood of each node, and whether
+    crowded bands have ``grown`` it.  Nodes outside the largest component
     of theirs are compared exactly with every node in it, in blocks of bounded
     size; small neighbourhoods share a block.
     """
-    areas = widened(roots, near).filter("wider is not null").withColumnRenamed("wider", "area")
     areas = checkpointed(areas.join(nodes.select("node", "n_shingles"), "node"))
-    parts = areas.groupBy("area", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"))
+    parts = areas.groupBy("area", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"), F.max("grown").alias("grown"))
     largest = F.max(F.struct("n", "root", "size"))
-    crowds = parts.groupBy("area").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
-    crowds = crowds.filter("n > 2 and n > main.n")  # two nodes have been compared already
+    crowds = parts.groupBy("area").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.max("grown").alias("grown"))
+    crowds = crowds.filter("(n > 2 or grown) and n > main.n")  # two nodes have been compared already unless they met later
     total = crowds.agg(F.sum("size")).first()[0]
     if total is None:
         return None
@@ -205,18 +298,14 @@ def stray_links(near: DataFrame, roots: DataFrame, nodes: DataFrame, texts: Call
     members = areas.join(crowds, "area").withColumn("pool", pool)
     members = checkpointed(members.join(texts(members.select("node")), "node"))
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        place = F.pmod(F.xxhash64("node"), own).cast("int").alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return rows.select("node", "root", "text", "pool", place, every).groupBy("pool", "blocks", "stray_blocks")
-
     def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
         if not strays.num_rows or not others.num_rows:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+            return _no_pairs()
         return _stray_links(strays, others, shingle, percent)
 
-    strays = dealt(members.filter("root != main"), "stray_blocks", "blocks")
-    return strays.cogroup(dealt(members, "blocks", "stray_blocks")).applyInArrow(compare, "a long, b long")
+    members = members.select("node", "root", "main", "text", "pool", "blocks", "stray_blocks")
+    strays = _dealt(members.filter("root != main"), "stray_blocks", "blocks")
+    return strays.cogroup(_dealt(members, "blocks", "stray_blocks")).applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -234,7 +323,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         F.min(key).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")
     )
     nodes = checkpointed(nodes)
-    near = checkpointed(near_pairs(candidate_pairs(nodes), nodes, percent / 100))
+    shared = checkpointed(shared_bands(nodes))
+    near = checkpointed(near_pairs(candidate_pairs(shared), nodes, percent / 100))
 
     def texts(wanted: DataFrame) -> DataFrame:
         keys = wanted.distinct().join(nodes.select("node", F.col("first").alias(key)), "node")
@@ -245,7 +335,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     links = checkpointed(confirmed_pairs(likely, texts(ends), shingle, percent))
     roots = nodes.select("node").join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     roots = checkpointed(roots)
-    more = stray_links(near.select("a", "b"), roots, nodes, texts, shingle, percent)
+    area = F.coalesce("wider", "root").alias("area")
+    areas = _stored(widened(roots, near.select("a", "b")).select("node", "root", area, F.lit(False).alias("grown")))
+    beyond = crowd_pairs(shared, areas, nodes, percent / 100)
+    if beyond is not None:
+        joined = widened(areas.select("node", F.col("area").alias("root")), checkpointed(beyond)).select("node", area, F.col("wider").isNotNull().alias("grown"))
+        areas = areas.select("node", "root").join(joined, "node")
+    more = stray_links(areas, nodes, texts, shingle, percent)
     if more is not None:
         roots = widened(roots, more).select("node", F.coalesce("wider", "root").alias("root"))
     named = nodes.select("node", "first").join(roots, "node")

@@ -94,3 +94,21 @@ def band_keys(values: np.ndarray) -> np.ndarray:
 def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of rows of registers, corrected for chance agreement."""
     return np.clip(((a == b).mean(axis=-1) - COLLISION) / (1 - COLLISION), 0, 1)
+
+
+def sketches(values: np.ndarray) -> np.ndarray:
+    """Two bits of every register, a quarter of the size: the low bits of all, then the next ones."""
+    planes = [np.packbits((values >> bit) & 1, axis=-1) for bit in (0, 1)]
+    return np.concatenate([np.pad(p, ((0, 0), (0, -p.shape[1] % 8))) for p in planes], axis=1)
+
+
+def sketches_agree(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, similarity: float, margin: float) -> np.ndarray:
+    """Whether rows of sketches may belong to sets of ``similarity``, up to ``margin`` standard errors.
+
+    ``sizes`` is the number of shingles of the smaller set of each pair.
+    """
+    differ = a.view(np.uint64) ^ b.view(np.uint64)
+    half = differ.shape[1] // 2
+    agree = 1 - np.bitwise_count(differ[:, :half] | differ[:, half:]).sum(axis=1, dtype=np.int64) / BUCKETS
+    expected = similarity + (1 - similarity) / 4  # different hashes leave the same two bits once in four
+    return agree >= expected - margin * np.sqrt(expected * (1 - expected) / np.minimum(sizes, BUCKETS))

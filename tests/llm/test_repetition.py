@@ -4,8 +4,11 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from gamepulse.llm import signatures
 from gamepulse.llm.near_duplicates import near_duplicate_groups
 from gamepulse.llm.repeated_lines import remove_repeated_lines
 from gamepulse.llm.repeated_passages import remove_repeated_passages
@@ -72,6 +75,28 @@ def test_groups_match_brute_force(spark, rows):
     assert len({c for _, c, _ in got.values()}) < len(rows)
 
 
+def test_near_copies_meet_in_bands_full_of_other_texts(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(500)]  # made-up texts, as are all others here
+
+    def relative():
+        start, kept = rng.randrange(50), rng.sample(range(11), 7)
+        return [w if (i + start) // 50 in kept else f"x{rng.randrange(10**9)}" for i, w in enumerate(base)]
+
+    crowd = [relative() for _ in range(4000)]
+    pair = [[*base, "end14"], [*base[:440], *(f"y{i}" for i in range(60)), "end14"]]
+    texts = [" ".join(words) for words in pair + crowd]
+    signed = np.stack([signatures.registers(s) for s in signatures.shingle_sets(pa.array(texts), 5)])
+    bands = signatures.band_keys(signed)
+    shared = bands[0] == bands[1]
+    beside = (bands[:, shared] == bands[0, shared]).any(axis=1)
+    unlike = np.maximum(signatures.similarity(signed, signed[:1]), signatures.similarity(signed, signed[1:2])) < 0.49
+    rows = [(i, texts[i]) for i in (0, 1, *np.flatnonzero(beside & unlike).tolist())]
+    assert len(rows) > 100
+    groups = {r.doc_id: r.component_id for r in near_duplicate_groups(frame(spark, rows)).collect()}
+    assert groups == {i: 0 if i == 1 else i for i, _ in rows}
+
+
 def test_a_chain_of_near_copies_is_one_group(spark):
     base = [f"w{i}" for i in range(200)]
     rows = []
