@@ -1,9 +1,9 @@
 """Runs of lines that repeat earlier text.
 
-Each document is a sequence of line hashes.  Winnowing keeps the smallest hash
-of every window as its fingerprint; only windows whose fingerprint occurs more
-than once can repeat.  Those are joined with the first place that has the same
-lines, matches grow in both directions, and every run but the first goes.
+Each document is a sequence of line hashes.  The smallest hash of every window
+is its fingerprint; only windows whose fingerprint occurs more than once can
+repeat.  Those are grouped by the hash of all their lines, and every window but
+the first of its group goes.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters that a run must have to count as repeated.
-MIN_CHARS = 40
+#: Characters that a run must have to count as repeated: any line that is not blank, so short licence lines go too.
+MIN_CHARS = 1
 
 
 def _windows(lengths: Column, hashes: Column, min_chars: int) -> Column:

@@ -132,21 +132,28 @@ def lines_removed(rows, least=40):
     }
 
 
+@pytest.mark.parametrize("least", [1, 40])
 @pytest.mark.parametrize("seed", [1, 2])
-def test_lines_match_brute_force(spark, seed):
+def test_lines_match_brute_force(spark, seed, least):
     rows = documents(seed)
-    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_lines(frame(spark, rows)).collect()}
-    assert got == lines_removed(rows)
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_lines(frame(spark, rows), min_chars=least).collect()}
+    assert got == lines_removed(rows, least)
     assert sum(n for _, n, _ in got.values()) > 20
 
 
 def test_short_lines_beside_a_match_go_with_it(spark):
     long = "a line that is certainly long enough to count"
     rows = [(1, f"head\n{long}\ntail"), (2, f"own\nhead\n{long}\ntail\nrest"), (3, "head\ntail")]
-    got = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    got = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows), min_chars=40).collect()}
     assert got == {1: rows[0][1], 2: "own\nrest", 3: "head\ntail"}
 
 
+def test_a_short_line_alone_counts_as_repeated(spark):
+    rows = [(1, "one\nReleased under the MIT License."), (2, "two\n\nReleased under the MIT License.\nthree")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "two\n\nthree"}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_lines, remove_repeated_passages, near_duplicate_groups])
 def test_empty_tables_and_missing_or_repeated_keys(spark, operator):
     assert operator(frame(spark, [])).count() == 0
