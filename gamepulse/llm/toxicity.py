@@ -43,8 +43,11 @@ _LETTER_OF[128:] = 27
 
 #: Tokens that may be disguised: a sign or digit next to a letter, or a letter three times in a row.
 _SUSPECT = re.compile(r"[^\W\d_][0-9@$!|+(*]+[^\W\d_]|^[0-9@$!|+(*]{1,2}[^\W\d_]{2}|[^\W\d_]{2}[0-9@$|+(]{1,2}$|([^\W\d_])\1\1")
-#: Single characters set apart by spaces or one repeated sign.
-_SPACED_OUT = re.compile(r"(?<!\S)[^\W_](?:([ .\-_*])[^\W_@$!])(?:\1[^\W_@$!]){2,}(?!\S)")
+_SINGLE = r"(?:[^\W_]|[@$!|+(*])"
+#: Three or more single letters, or signs that stand for some, set apart by spaces or one repeated sign.
+_SPACED_OUT = re.compile(rf"(?<!\S){_SINGLE}([ .\-_*]){_SINGLE}(?:\1{_SINGLE})+(?![^\s.,;:?!])")
+#: More than three of the same letter or sign in a row say no more than three.
+_STRETCHED = re.compile(r"(.)\1{3,}", re.DOTALL)
 _EDGE_SIGNS = re.compile(r"^[^\w$@+|]+|[^\w$@!+|(]+$|([^\w])\1\1+$")
 
 
@@ -79,33 +82,44 @@ class Restorer:
         backed = (self.counts.sum(axis=0) + 0.1) / (self.counts.sum(axis=(0, 2))[:, None] + 0.1 * _LETTERS)
         self._cost = -np.log((self.counts + 5 * backed[None]) / (pairs + 5))
 
-    def restore(self, token: str) -> str:
-        """The likeliest plain word behind ``token``."""
-        if token not in self.known:
+    def restore(self, token: str, phrase: bool = False) -> str:
+        """The likeliest plain word behind ``token``, or words if it may be a whole ``phrase``."""
+        token = _STRETCHED.sub(r"\1\1\1", token)
+        known = f"{token} " if phrase else token
+        if known not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[token] = self._decode(token)
-        return self.known[token]
+            self.known[known] = self._decode(token, phrase)
+        return self.known[known]
 
-    def _decode(self, token: str) -> str:
-        # states are the last two letters; each keeps its cheapest path
-        paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-        for character in token[:64]:
+    def _decode(self, token: str, phrase: bool) -> str:
+        # states are the last two letters, 0 for a word's edge; each keeps its cheapest path, last letter first
+        paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
+        for character in token:
             options = [(character, 0.0)] if character.isalpha() else [(c, 1.0) for c in LOOKALIKES.get(character, "")]
-            step: dict[tuple[int, int], tuple[float, str]] = {}
+            step: dict[tuple[int, int], tuple[float, tuple]] = {}
+            if phrase:  # a word may end before any character
+                for (a, b), (cost, word) in list(paths.items()):
+                    if b and ((b, 0) not in paths or cost + self._cost[a, b, 0] < paths[b, 0][0]):
+                        paths[b, 0] = cost + self._cost[a, b, 0], (" ", word)
             for (a, b), (cost, word) in paths.items():
                 # a sign that stands for nothing, or a letter that only stretches the one before
                 moves = [((a, b), cost + (4.0 if options else 0.5), word)] if not character.isalpha() else []
-                if word and character == word[-1]:
+                if word and character == word[0]:
                     moves.append(((a, b), cost + 1.5, word))
                 for letter, price in options:
                     c = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    moves.append(((b, c), cost + price + self._cost[a, b, c], word + letter))
+                    moves.append(((b, c), cost + price + self._cost[a, b, c], (letter, word)))
                 for state, price, path in moves:
                     if state not in step or price < step[state][0]:
                         step[state] = price, path
             paths = step or paths
-        return min((cost + self._cost[a, b, 0], word) for (a, b), (cost, word) in paths.items())[1]
+        ends = ((cost + (self._cost[a, b, 0] if b or not word else 0.0), word) for (a, b), (cost, word) in paths.items())
+        word, letters = min(ends, key=lambda end: end[0])[1], []
+        while word:
+            letter, word = word
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
     def hidden_words(self, words: Words) -> list[list[str]]:
         """Plain words behind the disguised tokens of each document, given in lower case."""
@@ -116,7 +130,10 @@ class Restorer:
                 found[np.searchsorted(words.cuts, word, "right") - 1].append(self.restore(token))
         for row in _spaced_out(words):
             text = bytes(words.data[words.bounds[row] : words.bounds[row + 1]]).decode()
-            found[row] += [self.restore(re.sub(r"[ .\-_*]", "", m.group())) for m in _SPACED_OUT.finditer(text)]
+            for m in _SPACED_OUT.finditer(text):
+                token = m.group()[::2]
+                if sum(c.isalpha() for c in token) > 1:  # one word, and the words it may consist of
+                    found[row] += dict.fromkeys((self.restore(token), self.restore(token, phrase=True)))
         return found
 
 
@@ -138,15 +155,19 @@ def _suspects(words: Words) -> np.ndarray:
 
 
 def _spaced_out(words: Words) -> np.ndarray:
-    """Documents in which single characters alternate with one separating sign."""
-    x = words.data
-    if len(x) < 7:
+    """Documents in which three single characters are set apart by the same separating sign."""
+    starts = np.flatnonzero((words.data & 0xC0) != 0x80)  # one byte for each character
+    x = words.data[starts]
+    if len(x) < 5:
         return np.zeros(0, np.int64)
-    gap = _SPACER[x]
-    pair = ~gap[:-1] & gap[1:]  # a character, then a separator
-    run = pair[:-5] & pair[2:-3] & pair[4:-1] & (x[1:-5] == x[3:-3]) & (x[3:-3] == x[5:-1])
-    run[1:] &= gap[: len(run) - 1]  # the first character stands alone
-    return np.unique(np.searchsorted(words.bounds, np.flatnonzero(run), "right") - 1)
+    gap = x[1:-3]
+    run = _SPACER[gap] & (gap == x[3:-1]) & (x[:-4] != gap) & (x[2:-2] != gap) & (x[4:] != gap)
+    alone = np.zeros(len(words.data) + 1, bool)
+    alone[words.bounds] = True
+    alone = alone[starts[: len(run)]]
+    alone[1:] |= ~SPACED[x[: len(run) - 1]]
+    run &= alone  # nothing touches the first character
+    return np.unique(np.searchsorted(words.bounds, starts[np.flatnonzero(run)], "right") - 1)
 
 
 #: Leading bytes of a word that are features beside the whole word.

@@ -181,3 +181,11 @@ def test_restorer_reads_disguises():
 
     (words,) = iter_words(pa.array(["a stup1d $tupid s.t.u.p.i.d one", "s t u p i d stuuupid", "plain people in 2021, 3rd", ""]))
     assert restorer.hidden_words(words)[:2] == [["stupid"] * 3, ["stupid"] * 2]
+    # made-up disguises: phrases, short words, signs, and a word stretched over many characters
+    x = ["people s t u p i d", "p e o p l e s t u p i d", "so d u m b!", "a s $ here", "é s t u p i d", "s" + "t" * 90 + "upid", "p-l-@-i-n."]
+    (words,) = iter_words(pa.array(x))
+    found = [" ".join(h).split() for h in restorer.hidden_words(words)]
+    assert found[0] == ["stupid"]
+    assert found[1][-2:] == ["people", "stupid"]
+    assert found[3] and found[4]
+    assert found[5:] == [["stupid"], ["plain"]]
