@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -76,22 +76,21 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
 _TRIGGER = re.compile(r"[0-9@]+")
 
-#: Characters of one region, about; longer runs of digits are searched piece by piece.
-REGION = 1000
+#: Tokens whose spans are scored in one go.
+PART = 500
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
     """Stretches around digits and ``@``, with up to three words on either side."""
     start = end = last = 0
     for m in _TRIGGER.finditer(text):
-        if end and m.start() <= end and last - start < REGION:
-            last = m.end()
-        else:
+        if not end or m.start() > end:
             if end:
                 yield start, end
-            start, last = max(end, m.start() - 40), m.end()
+            start = max(end, m.start() - 40)
             words = text[start : m.start()].rsplit(" ", 4)
             start = m.start() - len(" ".join(words[-4:])) if len(words) > 4 else start
+        last = m.end()
         ahead = text[last : last + 40].split(" ", 4)
         end = last + len(" ".join(ahead[:4]))
     if end:
@@ -154,17 +153,23 @@ class Candidates:
     features: np.ndarray
 
 
+def candidate_parts(text: str, size: int = PART) -> Iterator[Candidates]:
+    """The candidates of ``text`` by their last token, ``size`` tokens at a time."""
+    tokens = [m.span() for m in _TOKEN.finditer(text)]
+    for at in range(0, len(tokens), size):
+        rows = []
+        for j in range(at, min(at + size, len(tokens))):
+            for i in range(j, max(-1, j - LONGEST), -1):
+                start, end = tokens[i][0], tokens[j][1]
+                if i == j or (text[end - 1].isalnum() and any(c.isdigit() or c == "@" for c in text[start:end])):
+                    rows.append((i, j, _span_features(text, start, end)))
+        first, last, features = zip(*rows, strict=True)
+        yield Candidates(tokens, np.array(first, int), np.array(last, int), np.array(features, float))
+
+
 def candidates(text: str) -> Candidates:
     """All spans of up to ``LONGEST`` tokens that could be an entity, and every single token."""
-    tokens = [m.span() for m in _TOKEN.finditer(text)]
-    rows = []
-    for j in range(len(tokens)):
-        for i in range(j, max(-1, j - LONGEST), -1):
-            start, end = tokens[i][0], tokens[j][1]
-            if i == j or (text[end - 1].isalnum() and any(c.isdigit() or c == "@" for c in text[start:end])):
-                rows.append((i, j, _span_features(text, start, end)))
-    first, last, features = zip(*rows, strict=True) if rows else ((), (), ())
-    return Candidates(tokens, np.array(first, int), np.array(last, int), np.array(features, float))
+    return next(candidate_parts(text, max(1, len(text))), Candidates([], np.zeros(0, int), np.zeros(0, int), np.zeros(0)))
 
 
 @dataclass
@@ -178,23 +183,30 @@ class SemiMarkovModel:
         scores[c.first != c.last, 0] = -np.inf  # text outside entities goes token by token
         return scores
 
-    def best(self, c: Candidates) -> list[tuple[int, int, str]]:
+    def best(self, *parts: Candidates) -> list[tuple[int, int, str]]:
         """The best labelling's entities as start, end and label."""
-        if not len(c.first):
-            return []
-        scores = self.scores(c)
-        labels, top = scores.argmax(axis=1), scores.max(axis=1)
-        reach, back = np.full(len(c.tokens) + 1, -np.inf), [0] * (len(c.tokens) + 1)
-        reach[0] = 0.0
-        for k, (i, j) in enumerate(zip(c.first, c.last, strict=True)):  # in order of their last token
-            if reach[i] + top[k] > reach[j + 1]:
-                reach[j + 1], back[j + 1] = reach[i] + top[k], k
-        at, found = len(c.tokens), []
+        return self.best_of(parts)
+
+    def best_of(self, parts: Iterable[Candidates]) -> list[tuple[int, int, str]]:
+        """The best labelling of a text whose candidates come in parts; the search goes on from one to the next."""
+        tokens, reach, back = [], [0.0], [(0, 0)]
+        for c in parts:
+            if not len(c.first):
+                continue
+            tokens, scores = c.tokens, self.scores(c)
+            labels, top = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
+            for i, j, label, score in zip(c.first.tolist(), c.last.tolist(), labels, top, strict=True):  # in order of their last token
+                if j + 1 == len(reach):
+                    reach.append(-np.inf)
+                    back.append((0, 0))
+                if reach[i] + score > reach[j + 1]:
+                    reach[j + 1], back[j + 1] = reach[i] + score, (i, label)
+        at, found = len(tokens), []
         while at:
-            k = back[at]
-            if labels[k]:
-                found.append((c.tokens[c.first[k]][0], c.tokens[c.last[k]][1], LABELS[labels[k]]))
-            at = int(c.first[k])
+            first, label = back[at]
+            if label:
+                found.append((tokens[first][0], tokens[at - 1][1], LABELS[label]))
+            at = first
         return found[::-1]
 
     def step(self, c: Candidates, truth: np.ndarray, rate: float) -> None:
@@ -279,7 +291,7 @@ def find_spans(text: str, model: SemiMarkovModel) -> tuple[list[tuple[int, int,
     added: list[tuple[int, int, str]] = []
     for at, stop in _regions(text):
         near = [s for s in base if s[0] < stop and s[1] > at]
-        for start, end, label in model.best(candidates(text[at:stop])):
+        for start, end, label in model.best_of(candidate_parts(text[at:stop])):
             if not any(a < at + end and at + start < b for a, b, _ in near):
                 added.append((at + start, at + end, label))
     return base, added

@@ -93,6 +93,15 @@ def test_the_model_adds_what_patterns_miss(spark):
     assert added == [[("3f9a0c7be1d24c5f8a77e0b1", "secret")], [], [("(555) 010-1234", "phone")]]
 
 
+def test_numbers_in_long_lists_are_found_whole():
+    text = "tel (555) 123 4567, " * 400  # a made-up contact list
+    base, added = personal_data.find_spans(text, personal_data.trained_model())
+    assert not base
+    whole = personal_data.trained_model().best(personal_data.candidates(text))
+    assert added == whole and len(added) == 400
+    assert {text[a:b] for a, b, _ in added} == {"(555) 123 4567"}
+
+
 def test_the_best_labelling_beats_every_other():
     model = personal_data.trained_model()
     c = personal_data.candidates("tel +1 555 x")
