@@ -74,14 +74,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|_")
-_TRIGGER = re.compile(r"[0-9@]+")
+_CUE = r"(?i:pass(?:word|wd|phrase)?|secret|token|key|pwd|credential)"
+_TRIGGER = re.compile(rf"[0-9@]+|[(\[]at[)\]]|\bat(?= [\w-]+ dot )|\b{_CUE}s?\b")
+#: An address without ``@``, its signs spelled out.
+_SPELLED = re.compile(r"[\w.%+-]+ ?(?:[(\[]at[)\]] ?[\w-]+(?: ?(?:\.|[(\[]dot[)\]]| dot ) ?[\w-]+)+|(?<= )at [\w-]+(?: dot [\w-]+)+)")
+#: What stands before a value that is given to a credential.
+_ASSIGNED = re.compile(rf"{_CUE}s?[\"']?\s*[=:]\s*[\"']?$")
 
 #: Tokens whose spans are scored in one go.
 PART = 500
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches around digits and ``@``, with up to three words on either side."""
+    """Stretches around digits, ``@``, its spelled-out forms and words for credentials, with up to three words on either side."""
     start = end = last = 0
     for m in _TRIGGER.finditer(text):
         if not end or m.start() > end:
@@ -140,6 +145,8 @@ def _span_features(text: str, start: int, end: int) -> list[bool]:
         " " in span,
         any(c.isalpha() for c in span),
         _WORD_INSIDE.search(span) is not None,
+        _SPELLED.fullmatch(span) is not None,
+        digits == 0 and _ASSIGNED.search(before) is not None,
     ]
 
 
@@ -153,6 +160,16 @@ class Candidates:
     features: np.ndarray
 
 
+def _possible(text: str, start: int, end: int) -> bool:
+    """Whether several tokens together could be an entity."""
+    span = text[start:end]
+    if not span[-1].isalnum():
+        return False
+    if any(c.isdigit() or c == "@" for c in span) or ("at" in span and _SPELLED.fullmatch(span)):
+        return True
+    return not any(c.isspace() for c in span) and _ASSIGNED.search(text[max(0, start - 16) : start]) is not None
+
+
 def candidate_parts(text: str, size: int = PART) -> Iterator[Candidates]:
     """The candidates of ``text`` by their last token, ``size`` tokens at a time."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
@@ -161,7 +178,7 @@ def candidate_parts(text: str, size: int = PART) -> Iterator[Candidates]:
         for j in range(at, min(at + size, len(tokens))):
             for i in range(j, max(-1, j - LONGEST), -1):
                 start, end = tokens[i][0], tokens[j][1]
-                if i == j or (text[end - 1].isalnum() and any(c.isdigit() or c == "@" for c in text[start:end])):
+                if i == j or _possible(text, start, end):
                     rows.append((i, j, _span_features(text, start, end)))
         first, last, features = zip(*rows, strict=True)
         yield Candidates(tokens, np.array(first, int), np.array(last, int), np.array(features, float))
@@ -246,8 +263,16 @@ def _example(rng: random.Random) -> list[tuple[str, str]]:
         "secret": lambda: mixed(rng.choice(["abcdef0123456789", "ABCDEFGHJKLMNPQRSTUVWXYZ0123456789"]), rng.randint(16, 40)),
     }
     cue = {"secret": ["password=", 'token = "', "key: ", ""], "phone": ["tel ", "call ", ""], "card": ["card ", ""], "email": ["contact ", ""], "ip": ["from ", ""]}
-    label = rng.choice(("none", "none", *LABELS))
-    if label == "none":  # numbers that are nobody's
+    label = rng.choice(("none", "none", *LABELS, "spelled", "chosen", "prose"))
+    if label == "spelled":
+        at, dot = rng.choice([(" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot ")])
+        middle = [(word() + rng.choice(["", f".{word()}"]) + at + word() + dot + rng.choice(["org", "com"]), "email"), (rng.choice([" ", ", "]), "none")]
+    elif label == "chosen":  # a password of letters
+        cue = rng.choice(["password=", "password: ", 'secret = "', "pwd: "])
+        middle = [(cue, "none"), (rng.choice(["", "-", "_"]).join(word() for _ in range(rng.randint(1, 3))), "secret"), (rng.choice([" ", '" ', ", "]), "none")]
+    elif label == "prose":
+        middle = [(rng.choice(["password ", "key ", "token ", "secret ", "keys, ", "at "]) + word() + " ", "none")]
+    elif label == "none":  # numbers that are nobody's
         middle = [(rng.choice([d(rng.randint(1, 6)), f"{d(1)}.{d(1)}. {word()} 20{d(2)}-1{d(1)}-0{d(1)} {word()} {d(2)}:{d(2)}", f"{d(1)}.{d(1)}", f"{d(2)}:{d(2)}", f"20{d(2)}-0{rng.randint(1, 9)}-1{d(1)}", f"{d(1)},{d(3)}", f"{word()}{d(1)}"]) + " ", "none")]
     else:
         middle = [(rng.choice(cue[label]), "none"), (entities[label](), label), (rng.choice([" ", ". ", '" ', ", "]), "none")]

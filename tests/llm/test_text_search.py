@@ -93,6 +93,20 @@ def test_the_model_adds_what_patterns_miss(spark):
     assert added == [[("3f9a0c7be1d24c5f8a77e0b1", "secret")], [], [("(555) 010-1234", "phone")]]
 
 
+def test_the_model_reads_spelled_out_addresses_and_plain_passwords():
+    # made up for the test: neither the addresses nor the passwords are real
+    found = {
+        "write to jane.doe (at) example (dot) org today": [("jane.doe (at) example (dot) org", "email")],
+        "ask jane at example dot org about it": [("jane at example dot org", "email")],
+        "the password: correct-horse-battery works": [("correct-horse-battery", "secret")],
+        "the key part of the password rules is short": [],
+        "we met at the station, then left": [],
+    }
+    for text, spans in found.items():
+        _, added = personal_data.find_spans(text, personal_data.trained_model())
+        assert [(text[a:b], kind) for a, b, kind in added] == spans
+
+
 def test_numbers_in_long_lists_are_found_whole():
     text = "tel (555) 123 4567, " * 400  # a made-up contact list
     base, added = personal_data.find_spans(text, personal_data.trained_model())
