@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import quality, toxicity
+from gamepulse.llm import archives, quality, toxicity
+from gamepulse.llm.centroids import cluster_vectors
 from gamepulse.llm.decontamination import benchmark_overlap
 from gamepulse.llm.near_duplicates import near_duplicate_groups
 from gamepulse.llm.packing import pack, token_pieces
@@ -19,7 +20,9 @@ from gamepulse.llm.personal_data import KINDS, LABELS, find_personal_data
 from gamepulse.llm.repeated_lines import remove_repeated_lines
 from gamepulse.llm.repeated_passages import remove_repeated_passages
 from gamepulse.llm.sharding import hilbert_shards, text_rank
+from gamepulse.llm.target_sampling import sample_like
 from gamepulse.llm.url_rules import Rule, judge_urls
+from gamepulse.session import checkpointed, run_folder
 
 #: Probability from which a document counts as toxic.
 TOXIC = 0.3
@@ -147,3 +150,37 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     dealt = hilbert_shards(docs, [text_rank(F.col("lang")), text_rank(F.col("source")), F.col("size")], 24, ["doc_id", "size", "text_crc32"])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding after three rounds over 16 centroids."""
+    clusters = cluster_vectors(table(spark, folder, "embeddings"))
+    digest = _sha256(F.array_join(F.col("centroid").cast("array<string>"), ","))
+    return clusters.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as archived and indexed: its payload, and the page that holds it for repeated ones.
+
+    Pages carry no crawl time; their ids stand in for it, one second apart.
+    """
+    pages = table(spark, folder, "pages")
+    with run_folder(spark, "archives") as written:
+        archives.write_archives(pages, written, captured=F.col("page_id"))
+        records = archives.read_archives(spark, written).withColumn("url_key", archives.url_key(F.col("url")))
+        index = checkpointed(archives.capture_index(records))
+    return index.select(
+        F.col("id").cast("long").alias("page_id"),
+        F.col("size").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+        "url_key",
+        "captured",
+        "offset",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document reads like the benchmark texts, and the five in a hundred drawn for it."""
+    return sample_like(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
