@@ -3,9 +3,11 @@
 Documents become sets of word shingles.  Equal sets collapse to one node.  Nodes
 that share a band of their HyperMinHash signatures are compared: first by the
 similarity that the signatures estimate, then exactly on the full sets.  Links
-join nodes to components.  A crowded band first compares its nodes with a few of
-them only; the signatures of all others are then compared too, which shows the
-neighbourhoods in full.  Nodes that stay apart from the rest of their
+join nodes to components.  Each node first meets one other node, which already
+joins large groups; only bands that still hold several components give further
+pairs.  A crowded band first compares its nodes with a few of them only; the
+signatures of all others are then compared too, which shows the neighbourhoods
+in full.  Nodes that stay apart from the rest of their
 neighbourhood are compared exactly with all of it, so that no link is lost in a
 crowd.  The smallest key of a component names the group.
 """
@@ -80,16 +82,32 @@ def shared_bands(nodes: DataFrame) -> DataFrame:
     return bands.join(hubs, "band").select("band", "node", "hubs", (F.col("n") > F.size("hubs") + 1).alias("crowded"))
 
 
-def candidate_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a band, each as ``a`` < ``b``.
+def first_pairs(shared: DataFrame) -> DataFrame:
+    """Each node with the smallest node that it shares a band with, as ``a`` < ``b``.
 
-    Nodes of a band are not all paired with one another: each meets three hubs
-    of the band, so a crowded band gives pairs in proportion to its nodes.  A
-    group of similar documents shares many bands with different hubs, which
-    connects it through several of its members.  ``crowd_pairs`` covers the rest.
+    The members of a large group mostly meet the same node, so one pair for each
+    is enough to join nearly all of them.
     """
-    met = shared.select("node", F.explode("hubs").alias("hub"))
-    return met.filter("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    lowest = shared.groupBy("node").agg(F.min(F.get("hubs", F.lit(0))).alias("a"))
+    return lowest.filter("a < node").select("a", F.col("node").alias("b"))
+
+
+def further_pairs(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a band but no component yet, as ``a`` < ``b``.
+
+    A band of few nodes gives all its pairs.  Over all crowded bands, a component
+    gives one pair, with a node outside it; ``crowd_pairs`` covers the rest.
+    """
+    member = F.struct("root", "node")
+    labelled = shared.join(roots, "node").select("band", "crowded", member.alias("own"))
+    bands = labelled.groupBy("band", "crowded").agg(F.min("own").alias("low"), F.max("own").alias("high")).filter("low.root < high.root")
+    met = labelled.join(bands, ["band", "crowded"])
+    few = met.filter("not crowded").groupBy("band").agg(F.collect_list("own").alias("others"))  # hubs and one more at most
+    few = few.select(F.explode("others").alias("own"), "others").select("own", F.explode("others").alias("other"))
+    outside = F.when(F.col("low.root") != F.col("own.root"), F.col("low")).otherwise(F.col("high"))
+    crowded = met.filter("crowded").groupBy("own.root").agg(F.min(F.struct(outside.alias("other"), "own")).alias("pair"))
+    pairs = few.filter("own.root < other.root").union(crowded.select("pair.own", "pair.other"))
+    return pairs.select(F.least("own.node", "other.node").alias("a"), F.greatest("own.node", "other.node").alias("b")).distinct()
 
 
 def _beside(pairs: DataFrame, facts: DataFrame, columns: list[str]) -> DataFrame:
@@ -324,17 +342,22 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     nodes = checkpointed(nodes)
     shared = checkpointed(shared_bands(nodes))
-    near = checkpointed(near_pairs(candidate_pairs(shared), nodes, percent / 100))
 
     def texts(wanted: DataFrame) -> DataFrame:
         keys = wanted.distinct().join(nodes.select("node", F.col("first").alias(key)), "node")
         return docs.select(key, F.col(text).alias("text")).join(keys, key).select("node", "text").dropDuplicates(["node"])
 
-    likely = near.filter("likely").select("a", "b")
-    ends = reduce(DataFrame.union, (likely.select(F.col(s).alias("node")) for s in ("a", "b")))
-    links = checkpointed(confirmed_pairs(likely, texts(ends), shingle, percent))
-    roots = nodes.select("node").join(components(links), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    roots = checkpointed(roots)
+    def linked(near: DataFrame) -> DataFrame:
+        likely = near.filter("likely").select("a", "b")
+        ends = reduce(DataFrame.union, (likely.select(F.col(s).alias("node")) for s in ("a", "b")))
+        return checkpointed(confirmed_pairs(likely, texts(ends), shingle, percent))
+
+    first = checkpointed(near_pairs(first_pairs(shared), nodes, percent / 100))
+    roots = nodes.select("node").join(components(linked(first)), "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    roots = _stored(roots)
+    further = checkpointed(near_pairs(further_pairs(shared, roots), nodes, percent / 100))
+    roots = _stored(widened(roots, linked(further)).select("node", F.coalesce("wider", "root").alias("root")))
+    near = first.union(further)
     area = F.coalesce("wider", "root").alias("area")
     areas = _stored(widened(roots, near.select("a", "b")).select("node", "root", area, F.lit(False).alias("grown")))
     beyond = crowd_pairs(shared, areas, nodes, percent / 100)
