@@ -47,8 +47,6 @@ def main(argv: list[str] | None = None) -> int:
         if repeated is not None and not repeated.isEmpty():
             print(f"{args.name}: rows repeating a serving key were set aside")
     else:
-        if args.name not in publishing.BACKFILLS:
-            parser.error(f"no backfill for {args.name}")
         publishing.backfill(t, args.serving, args.name, args.first, args.last)
     return 0
 

@@ -1,7 +1,8 @@
 """Attribution joins, channel spines and zero-filled densification.
 
-All joins are equi-joins; NULL keys never match.  Dimension sides arrive
-already broadcast-hinted (after a size check) from ``Tables.dim``.
+All joins are equi-joins; NULL keys never match.  No join carries a hint:
+Spark broadcasts a side whose size it knows to be small, before or during the
+run, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -49,15 +50,12 @@ def channel_spine(
     )
 
 
-def players_of_games(player: DataFrame, game_info: DataFrame, app_ids: list | None = None) -> DataFrame:
+def players_of_games(player: DataFrame, game_info: DataFrame) -> DataFrame:
     """Players with the game of their app; players without a game drop.
 
     ``game_info`` is de-duplicated first, so a repeated row never repeats a
-    player.  ``app_ids``, the apps that have a game, also filters the player
-    scan itself, where Parquet can skip row groups.
+    player.
     """
-    if app_ids is not None:
-        player = player.where(F.col("app_id").isin(app_ids))
     return player.join(game_apps(game_info), "app_id", "inner")
 
 
@@ -73,28 +71,29 @@ def players_on_spine(player: DataFrame, spine: DataFrame) -> DataFrame:
     ).select(player["*"], spine["game_id"], spine["source"])
 
 
-def fan_out_realms(df: DataFrame, playwear_info: DataFrame) -> DataFrame:
-    """Repeat each row once per realm (``play_wear``) of its game."""
-    return df.join(playwear_info.select("game_id", "play_wear"), "game_id", "inner")
-
-
-def densify(
-    spine: DataFrame,
-    measures: DataFrame,
-    keys: Sequence[str],
-    measure_cols: Sequence[str],
-    *,
-    measures_within_spine: bool = True,
+def join_with_copies(
+    df: DataFrame, dimension: DataFrame, on: str, columns: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
-    """Left join from the spine so idle keys appear, with 0 for their measures.
+    """Inner join with the distinct ``columns`` of a dimension, whose repeated rows count.
 
-    When the measures were already restricted to spine keys (the usual case:
-    rows were semi-joined to the dimension the spine comes from), their size
-    is bounded by the spine's, so they are broadcast instead of shuffling
-    the spine.
+    Where the dimension holds a row n times, the columns ``sums`` are multiplied
+    by n instead of repeating the row, so counts of entities stay right.
     """
-    side = F.broadcast(measures) if measures_within_spine else measures
-    return zero_fill(spine.join(side, list(keys), "left"), measure_cols)
+    once = dimension.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+    joined = df.join(once, on, "inner")
+    return joined.select(
+        *[(F.col(c) * F.col("__copies")).alias(c) if c in sums else F.col(c) for c in joined.columns if c != "__copies"]
+    )
+
+
+def fan_out_realms(df: DataFrame, playwear_info: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Repeat each row once per realm (``play_wear``) of its game."""
+    return join_with_copies(df, playwear_info, "game_id", ["game_id", "play_wear"], sums)
+
+
+def densify(spine: DataFrame, measures: DataFrame, keys: Sequence[str], measure_cols: Sequence[str]) -> DataFrame:
+    """Left join from the spine so idle keys appear, with 0 for their measures."""
+    return zero_fill(spine.join(measures, list(keys), "left"), measure_cols)
 
 
 def by_player(log: DataFrame, player: DataFrame, uid: str = "uid") -> DataFrame:

@@ -2,13 +2,14 @@
 
 An ad-log row counts for the UTC day of its parsed ``create_date``; its token
 gives it a game and channel (``ad_cnf``) and the channel must be registered
-for the game (``source_info``, any level).  Dimension joins are broadcast and
-placed after the day filter, so only the day's rows reach them.
+for the game (``source_info``, any level).  Dimension joins follow the day
+filter, so only the day's rows reach them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,6 @@ from gamepulse.operators.joins import attribute_by_token, densify, keep_register
 from gamepulse.operators.ranking import top_k, top_k_per_group
 from gamepulse.sources.tables import Tables
 
-ONE_DAY = _dt.timedelta(days=1)
-
 OS_COLUMNS = [f"{name}_count" for name, _ in OS_BUCKETS]
 VIEW_MEASURES = ["ip_count", "pv_count", "uv_count", *OS_COLUMNS]
 CLICK_MEASURES = ["ip_count", "pv_count", "uv_count", *[c for c, _ in BUTTON_CLICKS]]
@@ -45,15 +44,15 @@ DIMENSIONS = {
 }
 
 
-def timed_rows(log: DataFrame, first, last_exclusive) -> DataFrame:
-    """Ad-log rows whose parsed event time lies in ``[first, last_exclusive)``.
+def timed_rows(log: DataFrame, days: Sequence) -> DataFrame:
+    """Ad-log rows whose parsed event time lies on one of ``days``.
 
     ``log`` is a raw ad log, or a landed one partitioned by ``event_day``
     (see ``sources.landing``), whose day partitions are then pruned.
 
     Adds ``event_sec`` (UTC epoch seconds) and ``event_day`` (date).
     """
-    days = day_range(first, as_date(last_exclusive) - ONE_DAY)
+    days = [as_date(d) for d in days]
     if "event_day" in log.columns:
         # A landed page-view table is partitioned by event day: prune to the days.
         log = log.where(F.col("event_day").isin([d.isoformat() for d in days])).drop("event_day")
@@ -64,13 +63,10 @@ def timed_rows(log: DataFrame, first, last_exclusive) -> DataFrame:
     )
 
 
-def attributed(t: Tables, log_name: str, first, last=None) -> DataFrame:
-    """Rows of days first..last with their token's game and a registered channel."""
-    first = as_date(first)
-    last = as_date(first if last is None else last)
-    rows = timed_rows(t.table(log_name), first, last + ONE_DAY)
-    rows = attribute_by_token(rows, t.dim("ad_cnf"))
-    return keep_registered_channels(rows, t.dim("source_info"))
+def attributed(t: Tables, log_name: str, days: Sequence) -> DataFrame:
+    """Rows of ``days`` with their token's game and a registered channel."""
+    rows = attribute_by_token(timed_rows(t.table(log_name), days), t.ad_cnf)
+    return keep_registered_channels(rows, t.source_info)
 
 
 def view_measures() -> list[Column]:
@@ -94,70 +90,73 @@ def click_measures() -> list[Column]:
 
 def _channel_rows(t: Tables) -> DataFrame:
     """One spine row per ``source_info`` row, any level."""
-    return t.dim("source_info").select("game_id", "source")
-
+    return t.source_info.select("game_id", "source")
 
-def _per_channel(
-    t: Tables, rows: DataFrame, measures: list[Column], names: list[str], label: Column, label_col: str
-) -> DataFrame:
-    agg = rows.groupBy("game_id", "source").agg(*measures)
-    out = densify(_channel_rows(t), agg, ["game_id", "source"], names)
-    return out.select(label.alias(label_col), "game_id", "source", *names)
 
+def _channel_days(t: Tables, log_name: str, days: Sequence, measures: list[Column], names: list[str]) -> DataFrame:
+    """Measures per day and channel, zero-filled; rows count on their own event day."""
+    agg = attributed(t, log_name, days).groupBy("event_day", "game_id", "source").agg(*measures)
+    spine = _channel_rows(t).withColumn("event_day", F.explode(F.array(*[F.lit(as_date(d)) for d in days])))
+    out = densify(spine, agg, ["event_day", "game_id", "source"], names)
+    return out.select(date_text(F.col("event_day")).alias("day_time"), "game_id", "source", *names)
 
-def ad_clicks_daily(t: Tables, day) -> DataFrame:
-    """IPs, page loads, visitors and button clicks per game and channel on a day."""
-    rows = attributed(t, "ad_log", day)
-    return _per_channel(t, rows, click_measures(), CLICK_MEASURES, day_lit(day), "day_time")
-
-
-def ad_os_daily(t: Tables, day) -> DataFrame:
-    """IPs, page views, visitors and views per OS per game and channel on a day."""
-    rows = attributed(t, "ad_log_new", day)
-    return _per_channel(t, rows, view_measures(), VIEW_MEASURES, day_lit(day), "day_time")
 
+def ad_clicks_days(t: Tables, days: Sequence) -> DataFrame:
+    """``ad_clicks_daily`` for each of ``days`` in one pass over the log."""
+    return _channel_days(t, "ad_log", days, click_measures(), CLICK_MEASURES)
 
-def ad_os_days(t: Tables, first, last) -> DataFrame:
-    """``ad_os_daily`` for every day of first..last in one pass over the log.
 
-    Rows are grouped by their own event day, so distinct counts stay per day.
-    """
-    days = day_range(first, last)
-    rows = attributed(t, "ad_log_new", days[0], days[-1])
-    agg = rows.groupBy("event_day", "game_id", "source").agg(*view_measures())
-    spine = _channel_rows(t).withColumn(
-        "event_day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1])))
-    )
-    out = densify(spine, agg, ["event_day", "game_id", "source"], VIEW_MEASURES)
-    return out.select(
-        date_text(F.col("event_day")).alias("day_time"), "game_id", "source", *VIEW_MEASURES
-    )
+def ad_os_days(t: Tables, days: Sequence) -> DataFrame:
+    """``ad_os_daily`` for each of ``days`` in one pass over the log."""
+    return _channel_days(t, "ad_log_new", days, view_measures(), VIEW_MEASURES)
 
 
-def _dimension_daily(t: Tables, day, dimension: str, min_views: int) -> DataFrame:
+def dimension_days(t: Tables, days: Sequence, dimension: str, min_views: int = 11) -> DataFrame:
+    """Page-view measures per day, channel and value of ``dimension`` with at least ``min_views`` views."""
     derive = DIMENSIONS[dimension]
-    rows = attributed(t, "ad_log_new", day).withColumn(dimension, derive(F.col(dimension)))
+    rows = attributed(t, "ad_log_new", days).withColumn(dimension, derive(F.col(dimension)))
     # Blank keys never survive, so drop them before the shuffle.
     rows = filter_non_blank(rows, dimension)
-    agg = filter_min_support(
-        rows.groupBy("game_id", "source", dimension).agg(*view_measures()), "pv_count", min_views
-    )
-    return agg.select(day_lit(day).alias("day_time"), "game_id", "source", dimension, *VIEW_MEASURES)
+    agg = rows.groupBy("event_day", "game_id", "source", dimension).agg(*view_measures())
+    agg = filter_min_support(agg, "pv_count", min_views)
+    return agg.select(date_text(F.col("event_day")).alias("day_time"), "game_id", "source", dimension, *VIEW_MEASURES)
+
+
+def ad_region_days(t: Tables, days: Sequence) -> DataFrame:
+    return dimension_days(t, days, "address")
+
+
+def ad_device_days(t: Tables, days: Sequence) -> DataFrame:
+    return dimension_days(t, days, "phone_model")
+
+
+def ad_referrer_days(t: Tables, days: Sequence) -> DataFrame:
+    return dimension_days(t, days, "domain_name")
+
+
+def ad_clicks_daily(t: Tables, day) -> DataFrame:
+    """IPs, page loads, visitors and button clicks per game and channel on a day."""
+    return ad_clicks_days(t, [day])
+
+
+def ad_os_daily(t: Tables, day) -> DataFrame:
+    """IPs, page views, visitors and views per OS per game and channel on a day."""
+    return ad_os_days(t, [day])
 
 
-def ad_region_daily(t: Tables, day, min_views: int = 11) -> DataFrame:
+def ad_region_daily(t: Tables, day) -> DataFrame:
     """Page-view measures per visitor region (untrimmed), regions with >10 views."""
-    return _dimension_daily(t, day, "address", min_views)
+    return ad_region_days(t, [day])
 
 
-def ad_device_daily(t: Tables, day, min_views: int = 11) -> DataFrame:
+def ad_device_daily(t: Tables, day) -> DataFrame:
     """Page-view measures per space-trimmed phone model, models with >10 views."""
-    return _dimension_daily(t, day, "phone_model", min_views)
+    return ad_device_days(t, [day])
 
 
-def ad_referrer_daily(t: Tables, day, min_views: int = 11) -> DataFrame:
+def ad_referrer_daily(t: Tables, day) -> DataFrame:
     """Page-view measures per space-trimmed referring domain, domains with >10 views."""
-    return _dimension_daily(t, day, "domain_name", min_views)
+    return ad_referrer_days(t, [day])
 
 
 # ------------------------------------------------------------ analyses
@@ -169,8 +168,8 @@ def ad_clicks_by_token_daily(t: Tables, day) -> DataFrame:
     Channel registration is not checked: a campaign is judged on its own.
     """
     d = as_date(day)
-    cnf = t.dim("ad_cnf").select("token", "game_id", "source")
-    rows = timed_rows(t.ad_log, d, d + ONE_DAY).join(cnf.select("token"), "token", "left_semi")
+    cnf = t.ad_cnf.select("token", "game_id", "source")
+    rows = timed_rows(t.ad_log, [d]).join(cnf.select("token"), "token", "left_semi")
     agg = rows.groupBy("token").agg(*click_measures())
     out = densify(cnf, agg, ["token"], CLICK_MEASURES)
     return out.select(day_lit(d).alias("day_time"), "token", "game_id", "source", *CLICK_MEASURES)
@@ -178,7 +177,7 @@ def ad_clicks_by_token_daily(t: Tables, day) -> DataFrame:
 
 def ad_hourly_traffic(t: Tables, day) -> DataFrame:
     """Views, visitors and IPs per game, channel and hour of the day."""
-    rows = attributed(t, "ad_log_new", day).withColumn("hour", seconds_hour("event_sec"))
+    rows = attributed(t, "ad_log_new", [day]).withColumn("hour", seconds_hour("event_sec"))
     agg = rows.groupBy("game_id", "source", "hour").agg(
         F.count_distinct("referer_ip").alias("ip_count"),
         F.count(F.lit(1)).alias("pv_count"),
@@ -198,8 +197,10 @@ def ad_hourly_traffic(t: Tables, day) -> DataFrame:
 def ad_os_weekly_visitors(t: Tables, week_end) -> DataFrame:
     """Seven-day page-view measures per channel, each visitor and IP counted once."""
     e = as_date(week_end)
-    rows = attributed(t, "ad_log_new", e - _dt.timedelta(days=6), e)
-    return _per_channel(t, rows, view_measures(), VIEW_MEASURES, day_lit(e), "week_end")
+    rows = attributed(t, "ad_log_new", day_range(e - _dt.timedelta(days=6), e))
+    agg = rows.groupBy("game_id", "source").agg(*view_measures())
+    out = densify(_channel_rows(t), agg, ["game_id", "source"], VIEW_MEASURES)
+    return out.select(day_lit(e).alias("week_end"), "game_id", "source", *VIEW_MEASURES)
 
 
 def os_bucket(col: str = "os") -> Column:
@@ -211,7 +212,7 @@ def os_bucket(col: str = "os") -> Column:
 
 def ad_region_os_mix(t: Tables, day) -> DataFrame:
     """Views and visitors per game, region and OS bucket; channels pooled."""
-    rows = attributed(t, "ad_log_new", day).withColumn("os_bucket", os_bucket())
+    rows = attributed(t, "ad_log_new", [day]).withColumn("os_bucket", os_bucket())
     agg = rows.groupBy("game_id", "address", "os_bucket").agg(
         F.count(F.lit(1)).alias("pv_count"), F.count_distinct("pvi").alias("uv_count")
     )
@@ -221,7 +222,7 @@ def ad_region_os_mix(t: Tables, day) -> DataFrame:
 def ad_top_referrers(t: Tables, day, k: int = 10) -> DataFrame:
     """The k referring domains with most views per game on a day."""
     rows = (
-        attributed(t, "ad_log_new", day)
+        attributed(t, "ad_log_new", [day])
         .withColumn("domain", trim_spaces("domain_name"))
         .where(F.col("domain").isNotNull() & (F.col("domain") != ""))
     )
@@ -239,7 +240,7 @@ def ad_top_referrers(t: Tables, day, k: int = 10) -> DataFrame:
 def ad_top_ips(t: Tables, day, k: int = 20) -> DataFrame:
     """The k source IPs with most page views on a day, attributed or not."""
     d = as_date(day)
-    rows = timed_rows(t.ad_log_new, d, d + ONE_DAY).where(F.col("referer_ip").isNotNull())
+    rows = timed_rows(t.ad_log_new, [d]).where(F.col("referer_ip").isNotNull())
     agg = rows.groupBy("referer_ip").agg(
         F.count(F.lit(1)).alias("views"),
         F.count_distinct("pvi").alias("visitors"),
@@ -253,7 +254,7 @@ def ad_top_ips(t: Tables, day, k: int = 20) -> DataFrame:
 
 def ad_visitor_return_days(t: Tables, first, last) -> DataFrame:
     """Histogram of distinct days seen per visitor, per game and channel."""
-    rows = attributed(t, "ad_log_new", first, last).where(F.col("pvi").isNotNull())
+    rows = attributed(t, "ad_log_new", day_range(first, last)).where(F.col("pvi").isNotNull())
     per_visitor = rows.groupBy("game_id", "source", "pvi").agg(
         F.count_distinct("event_day").cast("int").alias("days_seen")
     )
@@ -264,11 +265,10 @@ def ad_visitor_return_days(t: Tables, first, last) -> DataFrame:
 
 def ad_tokens_without_traffic(t: Tables, first, last) -> DataFrame:
     """Configured tokens with no ad_log or ad_log_new row in days first..last."""
-    a, b = as_date(first), as_date(last)
-    cnf = t.dim("ad_cnf").select("token", "game_id", "source")
+    cnf = t.ad_cnf.select("token", "game_id", "source")
     seen = None
     for name in ("ad_log", "ad_log_new"):
-        rows = timed_rows(t.table(name).select("token", "create_date"), a, b + ONE_DAY)
+        rows = timed_rows(t.table(name).select("token", "create_date"), day_range(first, last))
         toks = rows.select("token").join(cnf.select("token"), "token", "left_semi")
         seen = toks if seen is None else seen.unionByName(toks)
     return cnf.join(seen.distinct(), "token", "left_anti")
@@ -282,7 +282,7 @@ def ad_uv_approx(t: Tables, day, lg_config_k: int = 14) -> DataFrame:
     The sketches count small sets exactly and large ones within about 1%
     (2^14 buckets); daily sketches can be merged with ``hll_union_agg``.
     """
-    rows = attributed(t, "ad_log_new", day)
+    rows = attributed(t, "ad_log_new", [day])
     agg = rows.groupBy("game_id", "source").agg(
         F.count(F.lit(1)).alias("pv_count"),
         F.hll_sketch_estimate(F.hll_sketch_agg("pvi", lg_config_k)).cast("double").alias("uv_estimate"),
@@ -308,7 +308,7 @@ def ad_click_through_daily(t: Tables, day) -> DataFrame:
     per-column expansion and a hot visitor collapses map-side.
     """
     clicks = [v for _, v in BUTTON_CLICKS]
-    rows = attributed(t, "ad_log", day)
+    rows = attributed(t, "ad_log", [day])
     per_visitor = rows.groupBy("game_id", "source", "uuid").agg(
         count_when(F.col("log_type") == LOAD).alias("loads"),
         count_when(F.col("log_type").isin(clicks)).alias("clicks"),

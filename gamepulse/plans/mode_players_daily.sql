@@ -32,5 +32,5 @@ SELECT '2024-01-15' AS day_time, sp.game_id, sp.source,
        CAST(coalesce(a.lf_count, 0) AS BIGINT) AS lf_count,
        CAST(coalesce(a.tr_count, 0) AS BIGINT) AS tr_count,
        CAST(coalesce(a.fq_count, 0) AS BIGINT) AS fq_count,
-       's1' AS play_wear
+       's1' AS play_wear, CAST(sp.app_id AS INTEGER) AS app_id
 FROM spine sp LEFT JOIN a ON a.app_id = sp.app_id AND a.channel_id = sp.source

@@ -12,9 +12,7 @@ Plan shape, chosen for scale:
 2. they are reduced to one narrow row per player and mode with its rows and
    coin sum (map-side partial aggregation collapses bots and whales before
    any shuffle);
-3. those rows join the players that sit on the spine (players joined to the
-   broadcast spine first, with the spine's apps and channels pushed into the
-   player scan);
+3. those rows join the players that sit on the spine;
 4. a final aggregation per spine row turns them into distinct players per
    mode (one row per player and mode), rows and sums, and the tiny result
    densifies the spine.
@@ -23,6 +21,7 @@ Plan shape, chosen for scale:
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ from gamepulse.operators.aggregates import (
 from gamepulse.operators.filters import project_report
 from gamepulse.operators.joins import by_player, channel_spine, densify, players_of_games, players_on_spine
 from gamepulse.operators.ranking import top_k_per_group
-from gamepulse.sources.tables import Tables, bounded_broadcast, filed_within, scan_day_partitions
+from gamepulse.sources.tables import Tables, filed_within
 
 ONE_DAY = _dt.timedelta(days=1)
 
@@ -57,133 +56,95 @@ RAKE_COUNT_COLUMNS = [c for p, _ in RAKE_MODES for c in (f"{p}_tax_uc", f"{p}_ta
 
 
 def windowed_log(log: DataFrame, day, codes: list[int] | None = None) -> DataFrame:
-    """Rows of a game log that a report for ``day`` sees.
+    """Rows of a game log that a report for ``day`` sees (see ``windowed_days``)."""
+    return windowed_days(log, [day], codes).drop("event_day")
 
-    ``dt`` in {D, D+1} prunes partitions; the ``trigger_time`` range is a
-    plain comparison that Parquet statistics can use.
+
+def windowed_days(log: DataFrame, days: Sequence, codes: list[int] | None = None) -> DataFrame:
+    """Rows that count on one of ``days``, with that day as ``event_day``.
+
+    A row counts on its event day when it was filed that day or the next.
+    The ``dt`` list prunes partitions; the ``trigger_time`` range is a plain
+    comparison that Parquet statistics can use.
     """
-    rows = scan_day_partitions(log, day).where(millis_on_days("trigger_time", day))
+    days = sorted({as_date(d) for d in days})
+    rows = log.where(F.col("dt").isin(sorted({k for d in days for k in filing_keys(d)})))
+    rows = rows.where(millis_on_days("trigger_time", days[0], days[-1]))
     if codes is not None:
         rows = rows.where(F.col("system_type").isin(codes))
-    return rows
+    if len(days) == 1:  # the two conditions above say it all
+        return rows.withColumn("event_day", F.lit(days[0]))
+    rows = rows.withColumn("event_day", millis_day("trigger_time"))
+    return rows.where(F.col("event_day").isin(days) & filed_within(F.col("event_day")))
 
 
 def spine_of(t: Tables) -> DataFrame:
-    """``(game_id, app_id, source)`` for every app and level-1 channel.
-
-    Broadcast when its size is bounded: it has at most |game_info| x
-    |source_info| rows, both checked counts, so no extra count is needed.
-    """
-
-    def build() -> DataFrame:
-        spine = channel_spine(t.dim("game_info"), t.dim("source_info"), level=1)
-        bound = t.dim_rows("game_info") * t.dim_rows("source_info")
-        return F.broadcast(spine) if bound <= t.max_broadcast_rows else bounded_broadcast(spine)
+    """``(game_id, app_id, source)`` for every app and level-1 channel."""
+    return channel_spine(t.game_info, t.source_info, level=1)
 
-    return t.memo("spine", build)
 
-
-def spine_players(t: Tables, spine: DataFrame | None = None) -> DataFrame:
-    """Players whose app and channel are a spine row: ``id, game_id, app_id, source``.
-
-    The spine is a few dimension rows, so its apps and channels are also
-    given to the player scan as literal lists, which Parquet can test
-    against row-group statistics and dictionaries before any row is read.
-    One plan per table set; a run may replace it with a materialised copy
-    (see ``publishing.day_inputs``) so several reports share one scan.
-    """
-    return t.memo(
-        "spine_players",
-        lambda: _spine_players_plan(t, spine if spine is not None else spine_of(t)),
-        depends=("player",),
-    )
-
-
-def _spine_players_plan(t: Tables, spine: DataFrame) -> DataFrame:
-    keys = t.memo("spine_keys", lambda: spine.select("app_id", "source").distinct().collect())
-    apps = sorted({r["app_id"] for r in keys})
-    channels = sorted({r["source"] for r in keys})
-    player = t.player.select("id", "app_id", "channel_id").where(
-        F.col("app_id").isin(apps) & F.col("channel_id").isin(channels)
-    )
-    return players_on_spine(player, spine).select("id", "game_id", "app_id", "source")
+def spine_players(t: Tables) -> DataFrame:
+    """Players whose app and channel are a spine row: ``id, game_id, app_id, source``."""
+    player = t.player.select("id", "app_id", "channel_id")
+    return players_on_spine(player, spine_of(t)).select("id", "game_id", "app_id", "source")
 
 
 def _mode_report(
     t: Tables,
-    day,
+    days: Sequence,
     log_name: str,
-    buckets: list[tuple[str, int]],
+    codes: list[int],
     value_col: str | None,
     measures: list[Column],
     names: list[str],
 ) -> DataFrame:
-    rows = windowed_log(t.table(log_name), day, [c for _, c in buckets])
-    per_player = per_entity_codes(rows, [], "uid", "system_type", value_col)
-    spine = spine_of(t)
-    joined = by_player(per_player, spine_players(t, spine))
-    agg = joined.groupBy("game_id", "app_id", "source").agg(*measures)
-    out = densify(spine, agg, ["game_id", "app_id", "source"], names)
-    columns = [day_lit(day).alias("day_time"), "game_id", "source", *names]
-    return project_report(out, columns, {"play_wear": DEFAULT_REALM})
+    rows = windowed_days(t.table(log_name), days, codes)
+    per_player = per_entity_codes(rows, ["event_day"], "uid", "system_type", value_col)
+    agg = by_player(per_player, spine_players(t)).groupBy("event_day", "game_id", "app_id", "source").agg(*measures)
+    spine = spine_of(t).withColumn("event_day", F.explode(F.array(*[F.lit(as_date(d)) for d in days])))
+    out = densify(spine, agg, ["event_day", "game_id", "app_id", "source"], names)
+    columns = [date_text(F.col("event_day")).alias("day_time"), "game_id", "source", *names]
+    return project_report(out, [*columns, F.lit(DEFAULT_REALM).alias("play_wear"), "app_id"])
+
+
+def mode_players_days(t: Tables, days: Sequence) -> DataFrame:
+    """``mode_players_daily`` for each of ``days`` in one pass."""
+    measures = [
+        F.lit(0).cast("bigint").alias(f"{p}_count") if c is None else code_distinct("system_type", c).alias(f"{p}_count")
+        for p, c in PLAYER_MODES
+    ]
+    codes = [c for _, c in PLAYER_MODES if c is not None]
+    return _mode_report(t, days, "log_coin", codes, None, measures, PLAYER_COUNT_COLUMNS)
+
+
+def mode_rake_days(t: Tables, days: Sequence) -> DataFrame:
+    """``mode_rake_daily`` for each of ``days`` in one pass."""
+    measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
+    return _mode_report(t, days, "log_pump", KNOWN_MODE_CODES, "coin", measures, RAKE_COLUMNS)
+
+
+def mode_rake_counts_days(t: Tables, days: Sequence) -> DataFrame:
+    """``mode_rake_counts_daily`` for each of ``days`` in one pass."""
+    measures = []
+    for p, c in RAKE_MODES:
+        measures.append(code_distinct("system_type", c).alias(f"{p}_tax_uc"))
+        measures.append(code_rows("system_type", c).alias(f"{p}_tax_c"))
+    return _mode_report(t, days, "log_pump", KNOWN_MODE_CODES, None, measures, RAKE_COUNT_COLUMNS)
 
 
 def mode_players_daily(t: Tables, day) -> DataFrame:
     """Distinct players per game mode, per app and main channel, every game."""
-    buckets = [(p, c) for p, c in PLAYER_MODES if c is not None]
-    measures = []
-    for p, c in PLAYER_MODES:
-        if c is None:
-            measures.append(F.lit(0).cast("bigint").alias(f"{p}_count"))
-        else:
-            measures.append(code_distinct("system_type", c).alias(f"{p}_count"))
-    return _mode_report(t, day, "log_coin", buckets, None, measures, PLAYER_COUNT_COLUMNS)
+    return mode_players_days(t, [day])
 
 
 def mode_rake_daily(t: Tables, day) -> DataFrame:
     """Coins raked per game mode, per app and main channel, every game."""
-    measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
-    return _mode_report(t, day, "log_pump", RAKE_MODES, "coin", measures, RAKE_COLUMNS)
+    return mode_rake_days(t, [day])
 
 
 def mode_rake_counts_daily(t: Tables, day) -> DataFrame:
     """Distinct raked players and rake events per game mode and main channel."""
-    measures = []
-    for p, c in RAKE_MODES:
-        measures.append(code_distinct("system_type", c).alias(f"{p}_tax_uc"))
-        measures.append(code_rows("system_type", c).alias(f"{p}_tax_c"))
-    return _mode_report(t, day, "log_pump", RAKE_MODES, None, measures, RAKE_COUNT_COLUMNS)
-
-
-def mode_rake_days(t: Tables, first, last) -> DataFrame:
-    """``mode_rake_daily`` for every day of first..last in one pass.
-
-    Reads only ``dt`` partitions first..last+1 and counts a row on its event
-    day when it was filed that day or the next.
-    """
-    days = day_range(first, last)
-    keys = sorted({k for d in days for k in filing_keys(d)})
-    log = t.log_pump.where(F.col("dt").isin(keys))
-    rows = (
-        log.where(millis_on_days("trigger_time", days[0], days[-1]))
-        .where(F.col("system_type").isin(KNOWN_MODE_CODES))
-        .withColumn("event_day", millis_day("trigger_time"))
-        .where(filed_within(F.col("event_day")))
-    )
-    per_player = per_entity_codes(rows, ["event_day"], "uid", "system_type", "coin")
-    spine = spine_of(t)
-    joined = by_player(per_player, spine_players(t, spine))
-    measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
-    agg = joined.groupBy("event_day", "game_id", "app_id", "source").agg(*measures)
-    day_spine = spine.withColumn("event_day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
-    out = densify(day_spine, agg, ["event_day", "game_id", "app_id", "source"], RAKE_COLUMNS)
-    return out.select(
-        date_text(F.col("event_day")).alias("day_time"),
-        "game_id",
-        "source",
-        *RAKE_COLUMNS,
-        F.lit(DEFAULT_REALM).alias("play_wear"),
-    )
+    return mode_rake_counts_days(t, [day])
 
 
 # ------------------------------------------------------------ analyses
@@ -196,7 +157,7 @@ def mode_name(col: str = "system_type") -> Column:
 def _game_players(t: Tables) -> DataFrame:
     """``id, game_id, channel_id, reg_time`` of players whose app has a game."""
     return players_of_games(
-        t.player.select("id", "app_id", "channel_id", "reg_time"), t.dim("game_info"), t.game_app_ids()
+        t.player.select("id", "app_id", "channel_id", "reg_time"), t.game_info
     ).select("id", "game_id", "channel_id", "reg_time")
 
 
@@ -205,11 +166,11 @@ def _active_by_channel(t: Tables, day) -> DataFrame:
     with any ``log_coin`` row of the day, one row per player with its events."""
     rows = windowed_log(t.log_coin, day)
     per_player = rows.groupBy("uid").agg(F.count(F.lit(1)).alias("events"))
-    return per_player.join(spine_players(t, spine_of(t)), F.col("uid") == F.col("id"), "inner")
+    return per_player.join(spine_players(t), F.col("uid") == F.col("id"), "inner")
 
 
 def _main_channels(t: Tables) -> DataFrame:
-    return t.dim("source_info").where(F.col("level") == 1).select("game_id", "source")
+    return t.source_info.where(F.col("level") == 1).select("game_id", "source")
 
 
 def daily_active_players(t: Tables, day) -> DataFrame:
@@ -319,7 +280,7 @@ def mode_rake_share(t: Tables, day) -> DataFrame:
     )
     # At most twelve rows per game: the per-game total is a tiny aggregate.
     totals = agg.groupBy("game_id").agg(F.sum("rake_coins").alias("total"))
-    out = agg.join(F.broadcast(totals), "game_id")
+    out = agg.join(totals, "game_id")
     share = F.when(F.col("total") != 0, F.col("rake_coins") / F.col("total")).cast("double")
     return out.select(
         day_lit(day).alias("day_time"), "game_id", mode_name().alias("mode"), "rake_coins", share.alias("share")

@@ -10,6 +10,7 @@ then joined to players and dimensions.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from gamepulse.functions.timeparse import (
 )
 from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.filters import filter_equals
-from gamepulse.operators.joins import fan_out_realms, game_apps, players_of_games
+from gamepulse.operators.joins import fan_out_realms, game_apps, join_with_copies, players_of_games
 from gamepulse.operators.ranking import top_k_per_group
 from gamepulse.sources.tables import Tables, filed_within, scan_day_partitions
 
@@ -48,19 +49,13 @@ def successful_payments(t: Tables, day) -> DataFrame:
     return filter_equals(pay, "pay_status", 1)
 
 
-def successful_payments_days(t: Tables, first, last) -> DataFrame:
-    """Successful payments of days first..last, each filed on its day or the next.
-
-    Adds ``pay_day``.
-    """
-    days = day_range(first, last)
-    keys = sorted({k for d in days for k in filing_keys(d)})
-    pay = t.log_player_pay.where(F.col("dt").isin(keys))
-    return (
-        pay.where(seconds_on_days("pay_time", days[0], days[-1]) & (F.col("pay_status") == 1))
-        .withColumn("pay_day", seconds_day("pay_time"))
-        .where(filed_within(F.col("pay_day")))
-    )
+def successful_payments_days(t: Tables, days: Sequence) -> DataFrame:
+    """Successful payments of ``days``, each filed on its day or the next, with that day as ``pay_day``."""
+    days = sorted({as_date(d) for d in days})
+    pay = t.log_player_pay.where(F.col("dt").isin(sorted({k for d in days for k in filing_keys(d)})))
+    pay = pay.where(seconds_on_days("pay_time", days[0], days[-1]) & (F.col("pay_status") == 1))
+    pay = pay.withColumn("pay_day", seconds_day("pay_time"))
+    return pay.where(F.col("pay_day").isin(days) & filed_within(F.col("pay_day")))
 
 
 def _per_payer(pay: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,14 +69,15 @@ def _cohort(day, reg_col: str = "reg_time") -> Column:
     return seconds_on_days(reg_col, day)
 
 
-def _cohort_measures(is_new: Column, value: str = "amount", payer: str = "player_id") -> list[Column]:
+def _cohort_measures(is_new: Column, value: str = "amount") -> list[Column]:
+    """Payers and revenue in all, of new and of old players, over rows with one payer each."""
     is_old = ~is_new
     return [
-        F.count_distinct(payer).alias("pay_count"),
+        F.count(F.lit(1)).alias("pay_count"),
         F.sum(value).cast("bigint").alias("pay_money"),
-        F.count_distinct(F.when(is_new, F.col(payer))).alias("new_pay_count"),
+        count_when(is_new).alias("new_pay_count"),
         F.sum(F.when(is_new, F.col(value)).otherwise(F.lit(0))).cast("bigint").alias("new_pay_money"),
-        F.count_distinct(F.when(is_old, F.col(payer))).alias("old_pay_count"),
+        count_when(is_old).alias("old_pay_count"),
         F.sum(F.when(is_old, F.col(value)).otherwise(F.lit(0))).cast("bigint").alias("old_pay_money"),
     ]
 
@@ -90,27 +86,26 @@ def _payers_with_players(t: Tables, pay: DataFrame, extra_keys: list[str] | None
     """Per ``(player_id, app_id)`` sums joined to the player with that id and app."""
     keys = (extra_keys or []) + ["player_id", "app_id"]
     per = _per_payer(pay, keys)
-    # Every caller keeps only apps that have a game, so the player scan can too.
-    player = t.player.where(F.col("app_id").isin(t.game_app_ids())).select(
-        F.col("id"), F.col("app_id").alias("p_app"), "channel_id", "reg_time"
-    )
+    player = t.player.select("id", F.col("app_id").alias("p_app"), "channel_id", "reg_time")
     return per.join(
         player, (per["player_id"] == player["id"]) & (per["app_id"] == player["p_app"]), "inner"
     ).drop("id", "p_app")
 
 
-def payments_daily(t: Tables, day) -> DataFrame:
-    """Payers and revenue per game, player channel and realm, new vs. old players.
+def payments_days(t: Tables, days: Sequence) -> DataFrame:
+    """Payers and revenue per day, game, player channel and realm, new vs. old players.
 
     Every ``game_info`` row of the app and every realm of the game repeat a
-    payment, so each realm carries the game's full figures.
+    payment, so each realm carries the game's full figures.  Players are added
+    up per channel first; repeated dimension rows then multiply sums, not rows.
     """
-    payers = _payers_with_players(t, successful_payments(t, day))
-    gi = t.dim("game_info").select("game_id", "app_id")
-    rows = fan_out_realms(payers.join(gi, "app_id", "inner"), t.dim("playwear_info"))
-    agg = rows.groupBy("game_id", "channel_id", "play_wear").agg(*_cohort_measures(_cohort(day)))
-    return agg.select(
-        day_lit(day).alias("day_time"),
+    payers = _payers_with_players(t, successful_payments_days(t, days), ["pay_day"])
+    rows = join_with_copies(payers, t.game_info, "app_id", ["game_id", "app_id"], ["amount"])
+    is_new = seconds_day("reg_time") == F.col("pay_day")
+    agg = rows.groupBy("pay_day", "game_id", "channel_id").agg(*_cohort_measures(is_new))
+    money = [m for m in PAYMENT_MEASURES if m.endswith("money")]
+    return fan_out_realms(agg, t.playwear_info, money).select(
+        date_text(F.col("pay_day")).alias("day_time"),
         "game_id",
         F.col("channel_id").alias("source"),
         *PAYMENT_MEASURES,
@@ -118,22 +113,9 @@ def payments_daily(t: Tables, day) -> DataFrame:
     )
 
 
-def payments_days(t: Tables, first, last) -> DataFrame:
-    """``payments_daily`` for every day of first..last in one pass."""
-    pay = successful_payments_days(t, first, last)
-    payers = _payers_with_players(t, pay, ["pay_day"])
-    gi = t.dim("game_info").select("game_id", "app_id")
-    rows = fan_out_realms(payers.join(gi, "app_id", "inner"), t.dim("playwear_info"))
-    reg_day = seconds_day("reg_time")
-    is_new = reg_day == F.col("pay_day")
-    agg = rows.groupBy("pay_day", "game_id", "channel_id", "play_wear").agg(*_cohort_measures(is_new))
-    return agg.select(
-        date_text(F.col("pay_day")).alias("day_time"),
-        "game_id",
-        F.col("channel_id").alias("source"),
-        *PAYMENT_MEASURES,
-        "play_wear",
-    )
+def payments_daily(t: Tables, day) -> DataFrame:
+    """``payments_days`` for one day."""
+    return payments_days(t, [day])
 
 
 def channel_measures(is_new: Column) -> list[Column]:
@@ -146,7 +128,7 @@ CHANNEL_COLUMNS = ["payments", *PAYMENT_MEASURES]
 def payments_channel_daily(t: Tables, day) -> DataFrame:
     """Payers and revenue per game and player channel, each payment once."""
     payers = _payers_with_players(t, successful_payments(t, day))
-    rows = payers.join(game_apps(t.dim("game_info")), "app_id", "inner")
+    rows = payers.join(game_apps(t.game_info), "app_id", "inner")
     agg = rows.groupBy("game_id", "channel_id").agg(*channel_measures(_cohort(day)))
     return agg.select(
         day_lit(day).alias("day_time"), "game_id", F.col("channel_id").alias("source"), *CHANNEL_COLUMNS
@@ -155,9 +137,9 @@ def payments_channel_daily(t: Tables, day) -> DataFrame:
 
 def payments_channel_days(t: Tables, first, last) -> DataFrame:
     """``payments_channel_daily`` for every day of first..last in one pass."""
-    pay = successful_payments_days(t, first, last)
+    pay = successful_payments_days(t, day_range(first, last))
     payers = _payers_with_players(t, pay, ["pay_day"])
-    rows = payers.join(game_apps(t.dim("game_info")), "app_id", "inner")
+    rows = payers.join(game_apps(t.game_info), "app_id", "inner")
     is_new = seconds_day("reg_time") == F.col("pay_day")
     agg = rows.groupBy("pay_day", "game_id", "channel_id").agg(*channel_measures(is_new))
     return agg.select(
@@ -170,9 +152,9 @@ def payments_channel_days(t: Tables, first, last) -> DataFrame:
 
 def payments_range_totals(t: Tables, first, last) -> DataFrame:
     """Payers (once across the range), revenue and payments per game and channel."""
-    pay = successful_payments_days(t, first, last)
+    pay = successful_payments_days(t, day_range(first, last))
     payers = _payers_with_players(t, pay)
-    rows = payers.join(game_apps(t.dim("game_info")), "app_id", "inner")
+    rows = payers.join(game_apps(t.game_info), "app_id", "inner")
     agg = rows.groupBy("game_id", "channel_id").agg(
         F.count_distinct("player_id").alias("payers"),
         F.sum("amount").cast("bigint").alias("revenue"),
@@ -191,7 +173,7 @@ def payments_range_totals(t: Tables, first, last) -> DataFrame:
 
 def _game_payments(t: Tables, pay: DataFrame) -> DataFrame:
     """Payments whose app has a game; repeated ``game_info`` rows do not repeat them."""
-    return pay.join(game_apps(t.dim("game_info")), "app_id", "inner")
+    return pay.join(game_apps(t.game_info), "app_id", "inner")
 
 
 def revenue_by_hour(t: Tables, day) -> DataFrame:
@@ -208,7 +190,7 @@ def revenue_by_hour(t: Tables, day) -> DataFrame:
 def payment_status_daily(t: Tables, day) -> DataFrame:
     """Attempts, payers and amounts per game and payment status on a day."""
     pay = scan_day_partitions(t.log_player_pay, day).where(seconds_on_days("pay_time", day))
-    rows = pay.join(game_apps(t.dim("game_info")), "app_id", "left")
+    rows = pay.join(game_apps(t.game_info), "app_id", "left")
     agg = rows.groupBy("game_id", "pay_status").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("player_id").alias("payers"),
@@ -260,8 +242,7 @@ def revenue_by_reg_cohort(t: Tables) -> DataFrame:
     )
     players = players_of_games(
         t.player.where(F.col("reg_time").isNotNull()).select("id", "app_id", "reg_time"),
-        t.dim("game_info"),
-        t.game_app_ids(),
+        t.game_info,
     )
     rows = per.join(players, per["player_id"] == players["id"], "inner").withColumn(
         "reg_day", seconds_day("reg_time")
@@ -309,14 +290,14 @@ def arppu_daily(t: Tables, day) -> DataFrame:
         F.count_distinct("player_id").alias("payers"),
     )
     active_ids = windowed_log(t.log_coin, day).select("uid").distinct()
-    players = players_of_games(t.player.select("id", "app_id"), t.dim("game_info"), t.game_app_ids())
+    players = players_of_games(t.player.select("id", "app_id"), t.game_info)
     active = (
         active_ids.join(players, F.col("uid") == F.col("id"), "inner")
         .groupBy("game_id")
         .agg(F.count(F.lit(1)).alias("active_players"))
     )
-    games = t.dim("game_info").select("game_id").distinct()
-    out = games.join(F.broadcast(money), "game_id", "left").join(F.broadcast(active), "game_id", "left")
+    games = t.game_info.select("game_id").distinct()
+    out = games.join(money, "game_id", "left").join(active, "game_id", "left")
     out = out.fillna(0, ["revenue", "payers", "active_players"])
     return out.select(
         day_lit(day).alias("day_time"),

@@ -23,11 +23,11 @@ def _new_players(t: Tables, day) -> DataFrame:
     accounts are read from the (large) player table.
     """
     reg = t.player.where(seconds_on_days("reg_time", day)).select("id", "app_id", "channel_id")
-    return players_of_games(reg, t.dim("game_info"), t.game_app_ids()).select("id", "game_id", "channel_id")
+    return players_of_games(reg, t.game_info).select("id", "game_id", "channel_id")
 
 
 def _main_channels(t: Tables) -> DataFrame:
-    return t.dim("source_info").where(F.col("level") == 1).select("game_id", "source")
+    return t.source_info.where(F.col("level") == 1).select("game_id", "source")
 
 
 def _by_channel(df: DataFrame, channels: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def new_player_pay_conversion(t: Tables, day) -> DataFrame:
 
 def channel_funnel_daily(t: Tables, day) -> DataFrame:
     """Ad views and visitors, new players, new payers and revenue per channel."""
-    channels = t.dim("source_info").select("game_id", "source")
-    ads = attributed(t, "ad_log_new", day).groupBy("game_id", "source").agg(*view_measures())
+    channels = t.source_info.select("game_id", "source")
+    ads = attributed(t, "ad_log_new", [day]).groupBy("game_id", "source").agg(*view_measures())
     ads = ads.select("game_id", "source", F.col("pv_count").alias("ad_views"), F.col("uv_count").alias("ad_visitors"))
 
     new = _by_channel(_new_players(t, day), channels)
@@ -83,7 +83,7 @@ def channel_funnel_daily(t: Tables, day) -> DataFrame:
 
     per_payer = successful_payments(t, day).groupBy("player_id").agg(F.sum("amount").alias("amount"))
     players = _by_channel(
-        players_of_games(t.player.select("id", "app_id", "channel_id"), t.dim("game_info"), t.game_app_ids()),
+        players_of_games(t.player.select("id", "app_id", "channel_id"), t.game_info),
         channels,
     )
     money = (
@@ -94,7 +94,7 @@ def channel_funnel_daily(t: Tables, day) -> DataFrame:
     measures = ["ad_views", "ad_visitors", "new_players", "new_payers", "revenue"]
     out = channels
     for part in (ads, fresh, money):
-        out = out.join(F.broadcast(part), ["game_id", "source"], "left")
+        out = out.join(part, ["game_id", "source"], "left")
     out = out.fillna(0, measures)
     return out.select(
         day_lit(day).alias("day_time"), "game_id", "source", *[F.col(m).cast("bigint").alias(m) for m in measures]
@@ -124,7 +124,7 @@ def game_daily_kpis(t: Tables, day) -> DataFrame:
         F.sum("plays").alias("plays"), F.sum("rakes").alias("rakes"), F.sum("coin").alias("coin"),
         F.sum("pays").alias("pays"), F.sum("amount").alias("amount"),
     )
-    players = players_of_games(t.player.select("id", "app_id"), t.dim("game_info"), t.game_app_ids())
+    players = players_of_games(t.player.select("id", "app_id"), t.game_info)
     activity = (
         per.join(players, per["uid"] == players["id"], "inner")
         .groupBy("game_id")
@@ -137,8 +137,8 @@ def game_daily_kpis(t: Tables, day) -> DataFrame:
         )
     )
     fresh = _new_players(t, day).groupBy("game_id").agg(F.count(F.lit(1)).alias("new_players"))
-    games = game_apps(t.dim("game_info")).select("game_id").distinct()
-    out = games.join(F.broadcast(activity), "game_id", "left").join(F.broadcast(fresh), "game_id", "left")
+    games = game_apps(t.game_info).select("game_id").distinct()
+    out = games.join(activity, "game_id", "left").join(fresh, "game_id", "left")
     measures = ["active_players", "new_players", "payers", "revenue", "rake_coins", "rake_events"]
     out = out.fillna(0, measures)
     return out.select(

@@ -2,17 +2,18 @@
 
 Each report has a serving table under a base folder, keyed by the report's
 grain.  A run computes a report once (checkpointed), upserts it, and can be
-repeated or restarted: the upsert is idempotent and rewrites only the days it
-publishes.  The mode reports can give two rows for one serving key (a game
-with two apps); those rows are set aside and returned instead of letting an
+repeated or restarted: the upsert is idempotent and rewrites only the parts it
+touches.  A run over several reports or days shows readers everything at once.
+Rows that repeat a serving key are set aside and returned instead of letting an
 arbitrary one win.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,33 +22,36 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gamepulse.functions.timeparse import as_date, day_label, day_range, hour_ago_day, iso_on_days
 from gamepulse.plans import ads, modes, payments
-from gamepulse.plans.modes import windowed_log
-from gamepulse.session import checkpointed
-from gamepulse.sinks.serving import KeyedTable
+from gamepulse.session import checkpointed, run_folder
+from gamepulse.sinks.serving import KeyedTable, StagedRows, commit
 from gamepulse.sources.tables import Tables
 
 BASE_KEY = ("day_time", "game_id", "source")
 REALM_KEY = BASE_KEY + ("play_wear",)
+APP_KEY = REALM_KEY + ("app_id",)
 
 
 @dataclass(frozen=True)
 class ServedReport:
     name: str
-    build: Callable[[Tables, _dt.date], DataFrame]
+    log: str  #: the log table whose rows it counts
+    build_days: Callable[[Tables, Sequence], DataFrame]
     keys: tuple[str, ...]
-    on_duplicate: str = "raise"
+
+    def build(self, t: Tables, day) -> DataFrame:
+        return self.build_days(t, [day])
 
 
 REPORTS: list[ServedReport] = [
-    ServedReport("ad_clicks_daily", ads.ad_clicks_daily, BASE_KEY),
-    ServedReport("ad_os_daily", ads.ad_os_daily, BASE_KEY),
-    ServedReport("ad_region_daily", ads.ad_region_daily, BASE_KEY + ("address",)),
-    ServedReport("ad_device_daily", ads.ad_device_daily, BASE_KEY + ("phone_model",)),
-    ServedReport("ad_referrer_daily", ads.ad_referrer_daily, BASE_KEY + ("domain_name",)),
-    ServedReport("mode_players_daily", modes.mode_players_daily, REALM_KEY, "set_aside"),
-    ServedReport("mode_rake_daily", modes.mode_rake_daily, REALM_KEY, "set_aside"),
-    ServedReport("mode_rake_counts_daily", modes.mode_rake_counts_daily, REALM_KEY, "set_aside"),
-    ServedReport("payments_daily", payments.payments_daily, REALM_KEY),
+    ServedReport("ad_clicks_daily", "ad_log", ads.ad_clicks_days, BASE_KEY),
+    ServedReport("ad_os_daily", "ad_log_new", ads.ad_os_days, BASE_KEY),
+    ServedReport("ad_region_daily", "ad_log_new", ads.ad_region_days, BASE_KEY + ("address",)),
+    ServedReport("ad_device_daily", "ad_log_new", ads.ad_device_days, BASE_KEY + ("phone_model",)),
+    ServedReport("ad_referrer_daily", "ad_log_new", ads.ad_referrer_days, BASE_KEY + ("domain_name",)),
+    ServedReport("mode_players_daily", "log_coin", modes.mode_players_days, APP_KEY),
+    ServedReport("mode_rake_daily", "log_pump", modes.mode_rake_days, APP_KEY),
+    ServedReport("mode_rake_counts_daily", "log_pump", modes.mode_rake_counts_days, APP_KEY),
+    ServedReport("payments_daily", "log_player_pay", payments.payments_days, REALM_KEY),
 ]
 BY_NAME = {r.name: r for r in REPORTS}
 
@@ -60,35 +64,38 @@ def repeated_keys_path(base: str, report: ServedReport) -> str:
     return f"{base.rstrip('/')}/{report.name}__repeated_keys"
 
 
-def publish_rows(
-    t: Tables, base: str, report: ServedReport, rows: DataFrame, materialized: bool = False
-) -> DataFrame | None:
-    """Upsert already computed report rows into the report's serving table.
+def _keep_aside(base: str, report: ServedReport, staged: StagedRows) -> None:
+    """Write rows that repeat a serving key beside the serving table, one partition per day."""
+    if staged.repeated is not None:
+        rows = staged.repeated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows.partitionBy("day_time").parquet(repeated_keys_path(base, report))
 
-    Rows that repeat a serving key are not published; they are written to
-    ``<report>__repeated_keys`` beside the serving table (one partition per
-    day, replaced on re-runs) and returned.
-    """
+
+def stage_rows(t: Tables, base: str, report: ServedReport, rows: DataFrame) -> StagedRows:
+    """Write checkpointed report rows for a later ``commit``."""
     table = serving_table(t, base, report, rows.schema)
-    repeated = table.publish(rows, on_duplicate=report.on_duplicate, materialized=materialized)
-    if repeated is not None:
-        (
-            repeated.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_time")
-            .parquet(repeated_keys_path(base, report))
-        )
-    return repeated
+    staged = table.stage(rows, on_duplicate="set_aside", materialized=True)
+    _keep_aside(base, report, staged)
+    return staged
+
+
+def publish_rows(t: Tables, base: str, report: ServedReport, rows: DataFrame) -> DataFrame | None:
+    """Upsert checkpointed report rows into the report's serving table.
+
+    Returns the rows that repeat a serving key, if any; they are not published
+    but written to ``<report>__repeated_keys`` beside the serving table.
+    """
+    staged = stage_rows(t, base, report, rows)
+    commit(t.spark, base, [staged])
+    return staged.repeated
 
 
 def publish_report(t: Tables, base: str, name: str, day=None) -> tuple[int, DataFrame | None]:
     """Compute report ``name`` for ``day`` (default: the UTC day an hour ago)
     and publish it; returns (rows, rows set aside for repeating a key)."""
     report = BY_NAME[name]
-    d = as_date(day) if day is not None else hour_ago_day()
-    rows = checkpointed(report.build(t, d))
-    n = rows.count()
-    return n, publish_rows(t, base, report, rows, materialized=True)
+    rows = checkpointed(report.build(t, as_date(day) if day is not None else hour_ago_day()))
+    return rows.count(), publish_rows(t, base, report, rows)
 
 
 def run_report(t: Tables, base: str, name: str, day=None) -> DataFrame:
@@ -99,9 +106,8 @@ def run_report(t: Tables, base: str, name: str, day=None) -> DataFrame:
     those set aside for repeating a serving key), so it costs nothing to read.
     """
     report = BY_NAME[name]
-    d = as_date(day) if day is not None else hour_ago_day()
-    rows = checkpointed(report.build(t, d))
-    publish_rows(t, base, report, rows, materialized=True)
+    rows = checkpointed(report.build(t, as_date(day) if day is not None else hour_ago_day()))
+    publish_rows(t, base, report, rows)
     return rows
 
 
@@ -109,22 +115,43 @@ def read_serving(t: Tables, base: str, name: str, schema: StructType) -> DataFra
     return serving_table(t, base, BY_NAME[name], schema).read()
 
 
-def day_inputs(t: Tables, day) -> Tables:
-    """The tables with the day's page views and rake rows materialised once.
+@contextmanager
+def day_inputs(t: Tables, days: Sequence) -> Iterator[Tables]:
+    """The tables with the page views of ``days`` stored on their own for a while.
+
+    Four reports read them; each would otherwise scan the whole log again.
+    """
+    with run_folder(t.spark, "page-views") as folder:
+        t.ad_log_new.where(iso_on_days("create_date", days)).write.parquet(folder)
+        yield t.with_overrides(ad_log_new=t.spark.read.schema(t.ad_log_new.schema).parquet(folder))
+
+
+def publish_days(
+    t: Tables, base: str, wanted: dict[str, Sequence], files_read: dict[str, str] | None = None, parallelism: int = 3
+) -> dict[str, DataFrame]:
+    """Compute the ``wanted`` days of each report and publish all of them in one step.
 
-    Four reports read the day's page views, two the day's rake rows and
-    three the players on the channel spine; each would otherwise scan its
-    table again.  These rows (the same filters the reports apply first) are
-    checkpointed once, so each table is scanned once per run.
+    The reports are independent and each is small next to the cluster, so their
+    Spark jobs are submitted side by side; any failure is raised and then
+    nothing is published.  Returns the computed rows of each report.
     """
-    d = as_date(day)
-    views = checkpointed(t.ad_log_new.where(iso_on_days("create_date", [d])))
-    pump = checkpointed(windowed_log(t.log_pump, d))
-    shared = t.with_overrides(ad_log_new=views, log_pump=pump)
-    # The three mode reports join the same players on the spine: read them once.
-    players = checkpointed(modes.spine_players(t))
-    shared.remember("spine_players", players, depends=("player",))
-    return shared
+
+    def stage(source: Tables, name: str) -> tuple[DataFrame, StagedRows]:
+        rows = checkpointed(BY_NAME[name].build_days(source, wanted[name]))
+        return rows, stage_rows(source, base, BY_NAME[name], rows)
+
+    names = [name for name, days in wanted.items() if days]
+    views = sorted({d for name in names if BY_NAME[name].log == "ad_log_new" for d in wanted[name]})
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        others = {n: pool.submit(stage, t, n) for n in names if BY_NAME[n].log != "ad_log_new"}
+        done = {}
+        if views:
+            with day_inputs(t, views) as shared:
+                of_views = {n: pool.submit(stage, shared, n) for n in names if n not in others}
+                done = {n: future.result() for n, future in of_views.items()}
+        done |= {n: future.result() for n, future in others.items()}
+    commit(t.spark, base, [staged for _, staged in done.values()], files_read)
+    return {name: done[name][0] for name in names}
 
 
 RUN_SCHEMA = StructType(
@@ -145,38 +172,21 @@ def daily_reports_run(
     partway is simply started again; a failing write raises.
     """
     d = as_date(day) if day is not None else hour_ago_day(now)
-    shared = day_inputs(t, d)
-    # The reports are independent and each is small next to the cluster, so
-    # their Spark jobs are submitted side by side; any failure is raised.
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = {r.name: pool.submit(publish_report, shared, base, r.name, d) for r in REPORTS}
-        counts = [(name, day_label(d), fut.result()[0]) for name, fut in futures.items()]
+    published = publish_days(t, base, {r.name: [d] for r in REPORTS}, parallelism=parallelism)
+    counts = [(name, day_label(d), rows.count()) for name, rows in published.items()]
     return t.spark.createDataFrame(counts, RUN_SCHEMA)
 
 
 def current_day_refresh(t: Tables, base: str, now: _dt.datetime) -> DataFrame:
     """Hourly refresh of the page-view report for the day it was an hour ago."""
     d = hour_ago_day(now)
-    report = BY_NAME["ad_os_daily"]
-    rows = checkpointed(report.build(t, d))
-    publish_rows(t, base, report, rows, materialized=True)
-    return read_serving(t, base, "ad_os_daily", rows.schema).where(F.col("day_time") == day_label(d))
-
-
-BACKFILLS: dict[str, Callable[[Tables, _dt.date, _dt.date], DataFrame]] = {
-    "ad_os_daily": ads.ad_os_days,
-    "mode_rake_daily": modes.mode_rake_days,
-    "payments_daily": payments.payments_days,
-}
+    rows = run_report(t, base, "ad_os_daily", d)
+    return serving_table(t, base, BY_NAME["ad_os_daily"], rows.schema).read([day_label(d)])
 
 
 def backfill(t: Tables, base: str, name: str, first, last) -> DataFrame:
-    """Recompute report ``name`` for every day of first..last and publish each day.
+    """Recompute report ``name`` for every day of first..last and publish them in one step.
 
     Days outside the range are left untouched.  Returns the published rows.
     """
-    report = BY_NAME[name]
-    rows = checkpointed(BACKFILLS[name](t, first, last))
-    publish_rows(t, base, report, rows, materialized=True)
-    days = [day_label(d) for d in day_range(first, last)]
-    return rows.where(F.col("day_time").isin(days))
+    return publish_days(t, base, {name: day_range(first, last)})[name]

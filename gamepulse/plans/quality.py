@@ -19,8 +19,8 @@ from gamepulse.sources.tables import Tables
 
 def ad_log_unattributed(t: Tables) -> DataFrame:
     """Page views the ad reports drop, per day and first reason."""
-    cnf = t.dim("ad_cnf").select("token", F.col("game_id").alias("c_game"), F.col("source").alias("c_source"))
-    registered = t.dim("source_info").select(
+    cnf = t.ad_cnf.select("token", F.col("game_id").alias("c_game"), F.col("source").alias("c_source"))
+    registered = t.source_info.select(
         F.col("game_id").alias("c_game"), F.col("source").alias("c_source"), F.lit(True).alias("registered")
     ).distinct()
     rows = (
@@ -104,18 +104,14 @@ def game_log_lateness(t: Tables) -> DataFrame:
 
 def players_outside_spine(t: Tables) -> DataFrame:
     """Players no mode report can show: no game, unregistered or not level 1."""
-    apps = game_apps(t.dim("game_info"))
-    levels = t.dim("source_info").groupBy("game_id", "source").agg(
+    apps = game_apps(t.game_info)
+    levels = t.source_info.groupBy("game_id", "source").agg(
         F.max(F.col("level") == 1).alias("main")
     )
     rows = (
         t.player.select("id", "app_id", "channel_id")
-        .join(F.broadcast(apps), "app_id", "left")
-        .join(
-            F.broadcast(levels.withColumnRenamed("source", "channel_id")),
-            ["game_id", "channel_id"],
-            "left",
-        )
+        .join(apps, "app_id", "left")
+        .join(levels.withColumnRenamed("source", "channel_id"), ["game_id", "channel_id"], "left")
     )
     reason = (
         F.when(F.col("game_id").isNull(), F.lit("no_game"))

@@ -3,18 +3,13 @@
 ``Tables`` resolves a table name to a DataFrame.  Tables live either as
 ``<root>/<name>.parquet`` (a file or a directory of files, optionally
 partitioned by ``dt``) or, when ``root`` is ``None``, in the session catalog
-(optionally under a database, one per game).
-
-Dimension tables (games, realms, channels, ad tokens) are small by design.
-They are broadcast only after their row count has been checked against
-``max_broadcast_rows``; beyond it the plain DataFrame is returned and Spark
-plans an ordinary shuffle join.
+(optionally under a database, one per game).  Every use reads the table
+afresh, and Spark chooses each join's strategy by the sizes it finds, so no
+job runs before a report's own plan.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +17,6 @@ from gamepulse import schemas
 from gamepulse.functions.timeparse import filing_keys
 from gamepulse.sources.files import FINISHED_FILES_GLOB
 
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
 
 class Tables:
     """Named input tables of one data set."""
@@ -35,42 +28,15 @@ class Tables:
         *,
         database: str | None = None,
         overrides: dict[str, DataFrame] | None = None,
-        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     ):
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self.database = database
         self.overrides = dict(overrides or {})
-        self.max_broadcast_rows = max_broadcast_rows
-        self._dim_cache: dict[str, DataFrame] = {}
-        self._dim_rows: dict[str, int] = {}
-        self._memo: dict[str, object] = {}
-        self._memo_deps: dict[str, tuple[str, ...]] = {}
-        self._dim_lock = threading.RLock()
 
     def with_overrides(self, **frames: DataFrame) -> "Tables":
-        """A copy whose named tables are replaced by the given frames.
-
-        When no dimension is replaced, the copy shares the checked dimension
-        sizes and the derived values that do not depend on a replaced table.
-        """
-        out = Tables(
-            self.spark,
-            self.root,
-            database=self.database,
-            overrides={**self.overrides, **frames},
-            max_broadcast_rows=self.max_broadcast_rows,
-        )
-        if not set(frames) & set(schemas.DIMENSIONS):
-            with self._dim_lock:
-                out._dim_cache = dict(self._dim_cache)
-                out._dim_rows = dict(self._dim_rows)
-                for key, value in self._memo.items():
-                    deps = self._memo_deps.get(key, ())
-                    if not set(deps) & set(frames):
-                        out._memo[key] = value
-                        out._memo_deps[key] = deps
-        return out
+        """A copy whose named tables are replaced by the given frames."""
+        return Tables(self.spark, self.root, database=self.database, overrides={**self.overrides, **frames})
 
     def path(self, name: str) -> str:
         if not self.root:
@@ -92,52 +58,6 @@ class Tables:
             return self.table(name)
         raise AttributeError(name)
 
-    def dim(self, name: str) -> DataFrame:
-        """A dimension table, broadcast when its size is within bounds."""
-        with self._dim_lock:
-            if name not in self._dim_cache:
-                df = self.table(name)
-                rows = df.count()
-                self._dim_rows[name] = rows
-                self._dim_cache[name] = F.broadcast(df) if rows <= self.max_broadcast_rows else df
-            return self._dim_cache[name]
-
-    def dim_rows(self, name: str) -> int:
-        """Checked row count of a dimension table."""
-        self.dim(name)
-        return self._dim_rows[name]
-
-    def game_app_ids(self) -> list:
-        """The app ids that have a game: a short literal list for scan filters."""
-        return self.memo(
-            "game_app_ids",
-            lambda: sorted(r[0] for r in self.dim("game_info").select("app_id").distinct().collect()),
-        )
-
-    def memo(self, key: str, compute, depends: tuple[str, ...] = ()):
-        """A value derived from the dimensions (and the tables in ``depends``),
-        computed once per table set."""
-        with self._dim_lock:
-            if key not in self._memo:
-                self._memo[key] = compute()
-                self._memo_deps[key] = tuple(depends)
-            return self._memo[key]
-
-    def remember(self, key: str, value, depends: tuple[str, ...] = ()) -> None:
-        """Replace a derived value, for example with a materialised copy."""
-        with self._dim_lock:
-            self._memo[key] = value
-            self._memo_deps[key] = tuple(depends)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows``.
-
-    Used for frames derived from dimension tables (channel spines, game
-    app lists) whose size is bounded by the dimensions, not by traffic.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def scan_day_partitions(df: DataFrame, day, late_days: int = 1, col: str = "dt") -> DataFrame:
     """Rows filed under day D up to D+late_days (``dt`` in ``yyyyMMdd``).

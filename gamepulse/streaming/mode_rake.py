@@ -54,10 +54,9 @@ def run_mode_rake_stream(
 ) -> StreamingQuery:
     spark = t.spark
     a, b = as_date(first), as_date(last)
-    spine = spine_of(t)
     # The static side of the stream-static join is joined in every micro-batch;
     # materialise the eligible players once instead of rescanning the player table.
-    players = checkpointed(spine_players(t, spine))
+    players = checkpointed(spine_players(t))
     stream = file_stream(spark, source, schemas.LOG_PUMP, max_files_per_trigger)
     rows = (
         stream.where(F.col("system_type").isin(KNOWN_MODE_CODES))

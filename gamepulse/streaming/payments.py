@@ -52,7 +52,7 @@ def channel_figures(t: Tables, per_payer: DataFrame) -> DataFrame:
     player = t.player.select(F.col("id"), F.col("app_id").alias("p_app"), "channel_id", "reg_time")
     rows = per_payer.join(
         player, (per_payer["player_id"] == player["id"]) & (per_payer["app_id"] == player["p_app"]), "inner"
-    ).join(game_apps(t.dim("game_info")), "app_id", "inner")
+    ).join(game_apps(t.game_info), "app_id", "inner")
     is_new = date_text(seconds_day("reg_time")) == F.col("day_time")
     agg = rows.groupBy("day_time", "game_id", "channel_id").agg(*channel_measures(is_new))
     return agg.select("day_time", "game_id", F.col("channel_id").alias("source"), *CHANNEL_COLUMNS)

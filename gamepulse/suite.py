@@ -186,7 +186,7 @@ def lapsed_players_weekly(spark: SparkSession, root: str) -> DataFrame:
 def mode_rake_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Recompute the rake report for every day of the range and upsert each day."""
     base = work_dir(spark, "serving")
-    return publishing.backfill(_t(spark, root), base, "mode_rake_daily", RANGE_FIRST, RANGE_LAST)
+    return publishing.backfill(_t(spark, root), base, "mode_rake_daily", RANGE_FIRST, RANGE_LAST).drop("app_id")
 
 
 # ---- payments

@@ -3,6 +3,7 @@ thresholds, blank keys, NULLs and orphan keys."""
 
 import pytest
 
+from gamepulse.functions.timeparse import day_range
 from gamepulse.plans import ads, modes, payments
 from tests.fixtures import DAY, edge_tables
 
@@ -74,11 +75,11 @@ def test_payments_cohorts_and_realms(t):
 
 def test_backfills_equal_daily_reports(t):
     one = sorted(map(tuple, ads.ad_os_daily(t, DAY).collect()))
-    many = ads.ad_os_days(t, "2024-01-14", "2024-01-16")
+    many = ads.ad_os_days(t, day_range("2024-01-14", "2024-01-16"))
     assert sorted(map(tuple, many.where("day_time = '2024-01-15'").collect())) == one
     rake = sorted(map(tuple, modes.mode_rake_daily(t, DAY).collect()))
-    rake_many = modes.mode_rake_days(t, "2024-01-14", "2024-01-16").where("day_time = '2024-01-15'")
+    rake_many = modes.mode_rake_days(t, day_range("2024-01-14", "2024-01-16")).where("day_time = '2024-01-15'")
     assert sorted(map(tuple, rake_many.collect())) == rake
     pay = sorted(map(tuple, payments.payments_daily(t, DAY).collect()), key=str)
-    pay_many = payments.payments_days(t, "2024-01-14", "2024-01-16").where("day_time = '2024-01-15'")
+    pay_many = payments.payments_days(t, day_range("2024-01-14", "2024-01-16")).where("day_time = '2024-01-15'")
     assert sorted(map(tuple, pay_many.collect()), key=str) == pay

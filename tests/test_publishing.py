@@ -15,13 +15,13 @@ def t(spark):
     return Tables(spark, os.path.join(data_root(), "sf0.01"))
 
 
+def served(t, base, name):
+    schema = publishing.BY_NAME[name].build(t, "2024-01-15").schema
+    return publishing.read_serving(t, base, name, schema)
+
+
 def snapshot(t, base):
-    out = {}
-    for r in publishing.REPORTS:
-        path = os.path.join(base, r.name)
-        if os.path.isdir(path):
-            out[r.name] = sorted(map(tuple, t.spark.read.parquet(path).collect()), key=str)
-    return out
+    return {r.name: sorted(map(tuple, served(t, base, r.name).collect()), key=str) for r in publishing.REPORTS}
 
 
 def test_daily_run_counts_and_is_repeatable(t, scratch_dir):
@@ -44,20 +44,28 @@ def test_default_day_is_an_hour_ago():
 
 def test_backfill_leaves_other_days(t, scratch_dir):
     publishing.publish_report(t, scratch_dir, "ad_os_daily", "2024-01-20")
-    before = t.spark.read.parquet(os.path.join(scratch_dir, "ad_os_daily")).where("day_time = '2024-01-20'")
+    before = served(t, scratch_dir, "ad_os_daily").where("day_time = '2024-01-20'")
     before = sorted(map(tuple, before.collect()))
     out = publishing.backfill(t, scratch_dir, "ad_os_daily", "2024-01-12", "2024-01-14")
     assert out.count() == 3 * t.source_info.count()
-    after = t.spark.read.parquet(os.path.join(scratch_dir, "ad_os_daily"))
+    after = served(t, scratch_dir, "ad_os_daily")
     assert sorted(map(tuple, after.where("day_time = '2024-01-20'").collect())) == before
     assert after.select("day_time").distinct().count() == 4
 
 
-def test_repeated_serving_keys_are_reported_not_published(t, scratch_dir):
+def test_both_apps_of_a_game_are_published(t, scratch_dir):
     n, repeated = publishing.publish_report(t, scratch_dir, "mode_rake_daily", "2024-01-15")
-    served = t.spark.read.parquet(os.path.join(scratch_dir, "mode_rake_daily"))
-    aside = t.spark.read.parquet(publishing.repeated_keys_path(scratch_dir, publishing.BY_NAME["mode_rake_daily"]))
-    assert served.count() + aside.count() == n
-    keys = ["day_time", "game_id", "source", "play_wear"]
-    assert served.groupBy(keys).count().where("count > 1").count() == 0
-    assert aside.join(served, keys, "left_semi").count() == 0
+    assert repeated is None
+    rows = served(t, scratch_dir, "mode_rake_daily")
+    assert rows.count() == n
+    assert rows.select("game_id", "app_id").distinct().groupBy("game_id").count().where("count > 1").count() > 0
+
+
+def test_repeated_serving_keys_are_reported_not_published(t, scratch_dir):
+    channels = t.source_info
+    twice = t.with_overrides(source_info=channels.union(channels.where("source = '10001'")))
+    n, repeated = publishing.publish_report(twice, scratch_dir, "ad_os_daily", "2024-01-15")
+    aside = t.spark.read.parquet(publishing.repeated_keys_path(scratch_dir, publishing.BY_NAME["ad_os_daily"]))
+    assert {r.source for r in aside.collect()} == {"10001"}
+    assert repeated.count() == aside.count() > 1
+    assert served(t, scratch_dir, "ad_os_daily").count() == n - aside.count()

@@ -1,13 +1,15 @@
 """Keyed merge, serving tables, tolerant publishing, text export and file filters."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gamepulse.sinks.jdbc import merge_statement, upsert_batched
 from gamepulse.sinks.merge import DuplicateKeyError, merge_by_key
-from gamepulse.sinks.serving import KeyedTable
+from gamepulse.sinks.serving import KeyedTable, PublishConflictError, commit, superseded_parts
 from gamepulse.sinks.text import export_rows_text, read_lines
 from gamepulse.sinks.tolerant import Constraint, split_by_constraints
 from gamepulse.sources.files import read_finished_files
@@ -129,14 +131,52 @@ def test_jdbc_merge_statement_and_refusal(spark):
     assert calls == []
 
 
-def test_publishing_a_day_leaves_other_day_files_untouched(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "t")
-    first = spark.createDataFrame([("2024-01-14", "g", "a", 1), ("2024-01-15", "g", "a", 1)], SCHEMA)
-    table = KeyedTable(spark, path, ["day_time", "game_id", "source"], first.schema)
-    table.publish(first)
-    other = os.path.join(path, "day_time=2024-01-14")
-    before = {n: os.stat(os.path.join(other, n)).st_mtime_ns for n in os.listdir(other)}
-    table.publish(spark.createDataFrame([("2024-01-15", "g", "a", 2)], SCHEMA))
-    after = {n: os.stat(os.path.join(other, n)).st_mtime_ns for n in os.listdir(other)}
-    assert before == after
-    assert rows(table.read()) == [("2024-01-14", "g", "a", 1), ("2024-01-15", "g", "a", 2)]
+def keyed(spark, scratch_dir, name="t", **options):
+    return KeyedTable(spark, os.path.join(scratch_dir, name), ["day_time", "game_id", "source"], StructType.fromDDL(SCHEMA), **options)
+
+
+def test_a_merge_rewrites_only_the_parts_it_touches(spark, scratch_dir):
+    table = keyed(spark, scratch_dir, buckets=8)
+    days = ["2024-01-14", "2024-01-15"]
+    table.publish(spark.createDataFrame([(d, "g", f"s{i}", i) for d in days for i in range(60)], SCHEMA))
+    before = table.parts()
+    assert len(before) == 16
+    table.publish(spark.createDataFrame([("2024-01-15", "g", "s7", -1)], SCHEMA))
+    after = table.parts()
+    changed = [p for p in before if before[p] != after[p]]
+    assert len(changed) == 1 and changed[0].startswith("2024-01-15/")
+    assert table.read(["2024-01-15"]).agg({"n": "sum"}).first()[0] == sum(range(60)) - 8
+    assert table.read(["2024-01-14"]).agg({"n": "sum"}).first()[0] == sum(range(60))
+    assert superseded_parts(spark, scratch_dir) == [before[changed[0]]]
+
+
+def test_readers_see_a_publish_of_several_tables_whole_or_not_at_all(spark, scratch_dir):
+    a, b = (keyed(spark, scratch_dir, name) for name in "ab")
+    old = spark.createDataFrame([("2024-01-14", "g", "x", 1), ("2024-01-15", "g", "x", 1)], SCHEMA)
+    a.publish(old)
+    reading = a.read()
+    new = old.withColumn("n", F.lit(2).cast("long"))
+    staged = [a.stage(new), b.stage(new)]
+    assert {r.n for r in a.read().collect()} == {1}
+    assert b.read().count() == 0
+    commit(spark, scratch_dir, staged)
+    assert {r.n for r in a.read().collect()} == {r.n for r in b.read().collect()} == {2}
+    assert {r.n for r in reading.collect()} == {1}  # a read that has begun keeps its files
+
+
+def test_a_publish_that_would_undo_another_is_refused(spark, scratch_dir):
+    table = keyed(spark, scratch_dir, buckets=1)
+    first = table.stage(spark.createDataFrame([("2024-01-15", "g", "a", 1)], SCHEMA))
+    table.publish(spark.createDataFrame([("2024-01-15", "g", "b", 2)], SCHEMA))
+    with pytest.raises(PublishConflictError):
+        commit(spark, scratch_dir, [first])
+    assert rows(table.read()) == [("2024-01-15", "g", "b", 2)]
+
+
+def test_writers_of_different_tables_do_not_disturb_each_other(spark, scratch_dir):
+    def publish(i):
+        keyed(spark, scratch_dir, f"t{i}").publish(spark.createDataFrame([("2024-01-15", "g", "a", i)], SCHEMA))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(publish, range(6)))
+    assert [r.n for i in range(6) for r in keyed(spark, scratch_dir, f"t{i}").read().collect()] == list(range(6))

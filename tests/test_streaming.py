@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gamepulse.functions.timeparse import day_range
 from gamepulse.plans import ads, modes, payments
 from gamepulse.sources.tables import Tables
 from gamepulse.streaming.ad_os import read_ad_os_stream, run_ad_os_stream
@@ -58,7 +59,7 @@ def test_mode_rake_stream_equals_backfill(spark, t, scratch_dir):
     land_by_filing_day(t.log_pump, src)
     run_mode_rake_stream(t, src + "/*", "2024-01-12", "2024-01-16", work, max_files_per_trigger=1)
     got = read_mode_rake_stream(t, work, "2024-01-12", "2024-01-16")
-    want = modes.mode_rake_days(t, "2024-01-12", "2024-01-16")
+    want = modes.mode_rake_days(t, day_range("2024-01-12", "2024-01-16")).drop("app_id")
     assert rows(got) == rows(want)
 
 
@@ -77,7 +78,7 @@ def test_payments_and_rake_streams_resume_after_more_files_land(spark, t, scratc
         (t.log_player_pay, run_payments_stream, lambda w: read_payments_stream(spark, w),
          payments.payments_channel_days(t, "2024-01-12", "2024-01-16")),
         (t.log_pump, run_mode_rake_stream, lambda w: read_mode_rake_stream(t, w, "2024-01-12", "2024-01-16"),
-         modes.mode_rake_days(t, "2024-01-12", "2024-01-16")),
+         modes.mode_rake_days(t, day_range("2024-01-12", "2024-01-16")).drop("app_id")),
     ):
         src = os.path.join(scratch_dir, f"in-{id(log)}")
         work = os.path.join(scratch_dir, f"work-{id(log)}")
@@ -108,7 +109,7 @@ def test_rows_filed_early_count_when_their_file_arrives_last(spark, t, scratch_d
     first, last = "2024-01-12", "2024-01-16"
     for log, run, read, want in (
         (t.log_player_pay, run_payments_stream, lambda w: read_payments_stream(spark, w), payments.payments_channel_days(t, first, last)),
-        (t.log_pump, run_mode_rake_stream, lambda w: read_mode_rake_stream(t, w, first, last), modes.mode_rake_days(t, first, last)),
+        (t.log_pump, run_mode_rake_stream, lambda w: read_mode_rake_stream(t, w, first, last), modes.mode_rake_days(t, day_range(first, last)).drop("app_id")),
     ):
         src, work = (os.path.join(scratch_dir, f"{kind}-{id(log)}") for kind in ("in", "work"))
         for i, part in enumerate((log.where("dt > '20240114'"), log.where("dt <= '20240114'"))):
