@@ -31,7 +31,6 @@ from gamepulse.functions.timeparse import (
     as_date,
     date_text,
     day_lit,
-    day_range,
     filing_keys,
     millis_day,
     millis_on_days,
@@ -154,7 +153,7 @@ def mode_name(col: str = "system_type") -> Column:
     return F.element_at(F.create_map(*[x for c, n in MODE_NAMES.items() for x in (F.lit(c), F.lit(n))]), F.col(col))
 
 
-def _game_players(t: Tables) -> DataFrame:
+def game_players(t: Tables) -> DataFrame:
     """``id, game_id, channel_id, reg_time`` of players whose app has a game."""
     return players_of_games(
         t.player.select("id", "app_id", "channel_id", "reg_time"), t.game_info
@@ -211,7 +210,7 @@ def mode_activity_long(t: Tables, day) -> DataFrame:
     per_player = coin.unionByName(pump).groupBy("uid", "system_type").agg(
         F.sum("play").alias("plays"), F.sum("rake").alias("rakes"), F.sum("coin").alias("coins")
     )
-    joined = per_player.join(_game_players(t), F.col("uid") == F.col("id"), "inner")
+    joined = per_player.join(game_players(t), F.col("uid") == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "channel_id", "system_type").agg(
         count_when(F.col("plays") > 0).alias("players"),
         count_when(F.col("rakes") > 0).alias("rake_players"),
@@ -231,23 +230,22 @@ def mode_activity_long(t: Tables, day) -> DataFrame:
     )
 
 
-def mode_players_weekly(t: Tables, week_end) -> DataFrame:
-    """Distinct players per game and mode over the seven days ending ``week_end``."""
-    e = as_date(week_end)
-    days = day_range(e - _dt.timedelta(days=6), e)
-    keys = sorted({k for d in days for k in filing_keys(d)})
-    rows = (
-        t.log_coin.where(F.col("dt").isin(keys))
-        .where(millis_on_days("trigger_time", days[0], days[-1]))
-        .where(F.col("system_type").isin(KNOWN_MODE_CODES))
-        .where(filed_within(millis_day("trigger_time")))
-    )
-    pairs = rows.select("uid", "system_type").distinct()
-    joined = pairs.join(_game_players(t), F.col("uid") == F.col("id"), "inner")
-    agg = joined.groupBy("game_id", "system_type").agg(F.count(F.lit(1)).alias("players"))
-    return agg.select(
-        day_lit(e).alias("week_end"), "game_id", mode_name().alias("mode"), "system_type", "players"
+def rake_per_active_player(t: Tables, day) -> DataFrame:
+    """Rake coins per active player of each game and mode on a day.
+
+    Both logs are reduced to one row per player and mode before the join.
+    """
+    coin = _known_mode_rows(t, "log_coin", day).select("uid", "system_type", F.lit(1).alias("play"), F.lit(None).cast("bigint").alias("coin"))
+    pump = _known_mode_rows(t, "log_pump", day).select("uid", "system_type", F.lit(0).alias("play"), "coin")
+    per_player = coin.unionByName(pump).groupBy("uid", "system_type").agg(F.max("play").alias("played"), F.sum("coin").alias("coins"))
+    joined = per_player.join(game_players(t), F.col("uid") == F.col("id"), "inner")
+    agg = joined.groupBy("game_id", "system_type").agg(
+        F.sum("played").cast("bigint").alias("active_players"),
+        F.coalesce(F.sum("coins"), F.lit(0)).cast("bigint").alias("rake_coins"),
     )
+    each = F.when(F.col("active_players") > 0, F.col("rake_coins") / F.col("active_players")).cast("double")
+    columns = [day_lit(day).alias("day_time"), "game_id", mode_name().alias("mode"), "system_type"]
+    return agg.select(*columns, "active_players", "rake_coins", each.alias("rake_per_player"))
 
 
 def top_rake_players(t: Tables, day, k: int = 10) -> DataFrame:
@@ -257,7 +255,7 @@ def top_rake_players(t: Tables, day, k: int = 10) -> DataFrame:
         F.coalesce(F.sum("coin"), F.lit(0)).cast("bigint").alias("rake_coins"),
         F.count(F.lit(1)).alias("rake_events"),
     )
-    joined = per_player.join(_game_players(t), F.col("uid") == F.col("id"), "inner")
+    joined = per_player.join(game_players(t), F.col("uid") == F.col("id"), "inner")
     ranked = top_k_per_group(
         joined.select("game_id", "uid", "rake_coins", "rake_events"),
         ["game_id"],
@@ -274,7 +272,7 @@ def mode_rake_share(t: Tables, day) -> DataFrame:
     """Each mode's share of a game's rake on a day."""
     rows = _known_mode_rows(t, "log_pump", day)
     per_player = rows.groupBy("uid", "system_type").agg(F.sum("coin").alias("coins"))
-    joined = per_player.join(_game_players(t), F.col("uid") == F.col("id"), "inner")
+    joined = per_player.join(game_players(t), F.col("uid") == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "system_type").agg(
         F.coalesce(F.sum("coins"), F.lit(0)).cast("bigint").alias("rake_coins")
     )
@@ -290,7 +288,7 @@ def mode_rake_share(t: Tables, day) -> DataFrame:
 def rake_quantiles_approx(t: Tables, day, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 of coins per rake event, per game and mode."""
     rows = _known_mode_rows(t, "log_pump", day).where(F.col("coin").isNotNull())
-    joined = rows.join(_game_players(t).select("id", "game_id"), F.col("uid") == F.col("id"), "inner")
+    joined = rows.join(game_players(t).select("id", "game_id"), F.col("uid") == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "system_type").agg(
         F.count(F.lit(1)).alias("events"),
         F.percentile_approx("coin", [0.5, 0.9, 0.99], accuracy).alias("q"),
@@ -334,7 +332,7 @@ def lapsed_players_weekly(t: Tables, first) -> DataFrame:
     per_player = rows.groupBy("uid").agg(
         count_when(~week2).alias("w1"), count_when(week2).alias("w2")
     )
-    joined = per_player.where(F.col("w1") > 0).join(_game_players(t), F.col("uid") == F.col("id"), "inner")
+    joined = per_player.where(F.col("w1") > 0).join(game_players(t), F.col("uid") == F.col("id"), "inner")
     agg = joined.groupBy("game_id", "channel_id").agg(
         F.count(F.lit(1)).alias("active_week1"), count_when(F.col("w2") == 0).alias("lapsed")
     )

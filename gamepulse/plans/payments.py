@@ -171,6 +171,13 @@ def payments_range_totals(t: Tables, first, last) -> DataFrame:
     )
 
 
+def payments_weekly_channel(t: Tables, week_end) -> DataFrame:
+    """``payments_range_totals`` over the seven days ending ``week_end``."""
+    e = as_date(week_end)
+    week = payments_range_totals(t, e - _dt.timedelta(days=6), e)
+    return week.select(F.col("range_end").alias("week_end"), "game_id", "source", "payers", "revenue", "payments")
+
+
 def _game_payments(t: Tables, pay: DataFrame) -> DataFrame:
     """Payments whose app has a game; repeated ``game_info`` rows do not repeat them."""
     return pay.join(game_apps(t.game_info), "app_id", "inner")

@@ -11,19 +11,24 @@ arbitrary one win.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gamepulse.functions.timeparse import as_date, day_label, day_range, hour_ago_day, iso_on_days
+from gamepulse.operators.joins import densify
 from gamepulse.plans import ads, modes, payments
 from gamepulse.session import checkpointed, run_folder
+from gamepulse.sinks.manifest import Manifest
 from gamepulse.sinks.serving import KeyedTable, StagedRows, commit
+from gamepulse.sources.ledger import changed_days, finished_files
 from gamepulse.sources.tables import Tables
 
 BASE_KEY = ("day_time", "game_id", "source")
@@ -141,15 +146,16 @@ def publish_days(
         return rows, stage_rows(source, base, BY_NAME[name], rows)
 
     names = [name for name, days in wanted.items() if days]
-    views = sorted({d for name in names if BY_NAME[name].log == "ad_log_new" for d in wanted[name]})
+    of_views = [n for n in names if BY_NAME[n].log == "ad_log_new"]
+    alone = [n for n in names if n not in of_views or len(of_views) == 1]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        others = {n: pool.submit(stage, t, n) for n in names if BY_NAME[n].log != "ad_log_new"}
+        running = {n: pool.submit(stage, t, n) for n in alone}
         done = {}
-        if views:
-            with day_inputs(t, views) as shared:
-                of_views = {n: pool.submit(stage, shared, n) for n in names if n not in others}
-                done = {n: future.result() for n, future in of_views.items()}
-        done |= {n: future.result() for n, future in others.items()}
+        if len(of_views) > 1:
+            with day_inputs(t, sorted({d for n in of_views for d in wanted[n]})) as shared:
+                sharing = {n: pool.submit(stage, shared, n) for n in of_views}
+                done = {n: future.result() for n, future in sharing.items()}
+        done |= {n: future.result() for n, future in running.items()}
     commit(t.spark, base, [staged for _, staged in done.values()], files_read)
     return {name: done[name][0] for name in names}
 
@@ -177,6 +183,54 @@ def daily_reports_run(
     return t.spark.createDataFrame(counts, RUN_SCHEMA)
 
 
+def catch_up(t: Tables, base: str, first, last, parallelism: int = 3) -> dict[str, list[_dt.date]]:
+    """Recompute and publish what log files that arrived since the last catch-up can change.
+
+    The serving folder remembers the files that its tables cover.  New files
+    name the days (of first..last) whose rows they hold; only those days of the
+    reports on that log are computed again.  All of them, and the new list of
+    files, appear in one step, so a stopped run changes nothing.  The first run
+    computes every day.  Returns the refreshed days of each report.
+    """
+    spark, days = t.spark, day_range(first, last)
+    logs = sorted({r.log for r in REPORTS})
+    current = checkpointed(finished_files(t, logs))
+    before = Manifest(spark, base).read()["files_read"].get("logs")
+    changed = {log: days for log in logs}
+    if before:
+        known = spark.read.schema(current.schema).parquet(f"{base}/{before}")
+        paths: dict[str, list[str]] = {log: [] for log in logs}
+        for log, path in current.join(known, current.columns, "left_anti").select("log", "path").collect():
+            paths[log].append(path)  # as many as have landed since the last run
+        if not any(paths.values()):
+            return {r.name: [] for r in REPORTS}
+        changed = {log: changed_days(t, log, new, days) if new else [] for log, new in paths.items()}
+    listed = f"_files_read/{uuid.uuid4().hex}"
+    current.write.parquet(f"{base}/{listed}")
+    wanted = {r.name: changed[r.log] for r in REPORTS}
+    publish_days(t, base, wanted, {"logs": listed}, parallelism)
+    return wanted
+
+
+def served_figures(t: Tables, base: str, first, last) -> DataFrame:
+    """Per serving table and day of first..last its ``rows`` and ``total``, the sum of all its measures.
+
+    A quick way to see which days a run has changed; a day without rows has 0.
+    """
+    days = [day_label(d) for d in day_range(first, last)]
+
+    def figures(report: ServedReport) -> DataFrame:
+        rows = read_serving(t, base, report.name, report.build(t, hour_ago_day()).schema)
+        measures = [F.coalesce(F.col(f.name), F.lit(0)) for f in rows.schema if isinstance(f.dataType, LongType)]
+        total = F.sum(reduce(Column.__add__, measures)).alias("total")
+        rows = rows.groupBy("day_time").agg(F.count(F.lit(1)).alias("rows"), total)
+        return rows.select(F.lit(report.name).alias("report"), "day_time", "rows", "total")
+
+    every = t.spark.createDataFrame([(r.name, d) for r in REPORTS for d in days], "report string, day_time string")
+    found = reduce(DataFrame.union, map(figures, REPORTS))
+    return densify(every, found, ["report", "day_time"], ["rows", "total"])
+
+
 def current_day_refresh(t: Tables, base: str, now: _dt.datetime) -> DataFrame:
     """Hourly refresh of the page-view report for the day it was an hour ago."""
     d = hour_ago_day(now)

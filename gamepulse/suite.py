@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import dates
-from gamepulse.plans import ads, modes, payments, players, publishing, quality
+from gamepulse.plans import ads, modes, payments, player_sets, players, publishing, quality
 from gamepulse.session import work_dir
 from gamepulse.sinks import text
 from gamepulse.sinks.tolerant import Constraint, split_by_constraints
@@ -160,7 +160,18 @@ def mode_activity_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mode_players_weekly(spark: SparkSession, root: str) -> DataFrame:
-    return modes.mode_players_weekly(_t(spark, root), WEEK_END)
+    """Seven days of stored player sets, united."""
+    return player_sets.mode_players_weekly(_t(spark, root), work_dir(spark, "player-sets"), WEEK_END)
+
+
+def active_players_rolling(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active players from stored player sets."""
+    base = work_dir(spark, "player-sets")
+    return player_sets.active_players_rolling(_t(spark, root), base, RANGE_FIRST, RANGE_LAST)
+
+
+def rake_per_active_player(spark: SparkSession, root: str) -> DataFrame:
+    return modes.rake_per_active_player(_t(spark, root), REPORT_DAY)
 
 
 def top_rake_players(spark: SparkSession, root: str) -> DataFrame:
@@ -200,6 +211,10 @@ def payments_range_totals(spark: SparkSession, root: str) -> DataFrame:
     return payments.payments_range_totals(_t(spark, root), RANGE_FIRST, RANGE_LAST)
 
 
+def payments_weekly_channel(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payments_weekly_channel(_t(spark, root), WEEK_END)
+
+
 def revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return payments.revenue_by_hour(_t(spark, root), REPORT_DAY)
 
