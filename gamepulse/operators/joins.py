@@ -62,13 +62,10 @@ def players_of_games(player: DataFrame, game_info: DataFrame) -> DataFrame:
 def players_on_spine(player: DataFrame, spine: DataFrame) -> DataFrame:
     """Players whose ``(app_id, channel_id)`` is a spine row.
 
-    Output: ``id, game_id, app_id, source`` plus the player's other columns.
+    Output: the player's columns, with ``channel_id`` as ``source``, and ``game_id``.
     """
-    return player.join(
-        spine,
-        (player["app_id"] == spine["app_id"]) & (player["channel_id"] == spine["source"]),
-        "inner",
-    ).select(player["*"], spine["game_id"], spine["source"])
+    channels = spine.withColumnRenamed("source", "channel_id")
+    return player.join(channels, ["app_id", "channel_id"], "inner").withColumnRenamed("channel_id", "source")
 
 
 def join_with_copies(
