@@ -2,18 +2,22 @@
 
 Each landing job splits its input in one pass into rows the reports can use
 and rows they cannot, writes both, and loses nothing: valid plus quarantined
-rows are exactly the input rows.  Tables are written with dynamic partition
-overwrite, so re-landing a partition replaces it instead of adding copies.
+rows are exactly the input rows.  Landing the same batch or filing day again
+replaces what it left before instead of adding copies.
 """
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gamepulse import schemas
 from gamepulse.functions.timeparse import date_text, iso_event_seconds, millis_day, seconds_day
+from gamepulse.sinks.manifest import Manifest
 
 
 def _write_partitioned(df: DataFrame, path: str, *cols: str) -> None:
@@ -40,9 +44,9 @@ def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch
     ``event_time`` is the leading ``yyyy-M-d'T'H:m:s`` of ``create_date`` read
     as UTC (suffix and offset ignored).  Quarantine reasons: ``null_time``
     (no ``create_date``) and ``bad_time`` (text without a valid time).
-    Rows are written under ``event_day=<day>/batch=<batch>``: a day's late rows
-    arrive in later batches and add to it, while landing the same batch again
-    replaces that batch's rows instead of adding copies.
+    A day's late rows arrive in later batches and add to it.  Landing a batch
+    again replaces all of its rows, typed and quarantined, in one step: readers
+    follow the manifest under ``typed_path`` to each batch's latest load.
     """
     labelled = (
         raw.withColumn("event_sec", iso_event_seconds("create_date"))
@@ -56,15 +60,32 @@ def land_page_views(raw: DataFrame, typed_path: str, quarantine_path: str, batch
             ),
         )
     )
-    good = labelled.where(F.col("reason").isNull()).drop("reason").withColumn("batch", F.lit(batch))
-    _write_partitioned(good, typed_path, "event_day", "batch")
+    load = f"batch={quote(batch, safe='')}/load={uuid.uuid4().hex}"
+    good = labelled.where(F.col("reason").isNull()).drop("reason")
+    good.write.partitionBy("event_day").parquet(f"{typed_path}/{load}")
     bad = labelled.where(F.col("reason").isNotNull()).drop("event_time", "event_day")
-    _write_partitioned(bad.withColumn("batch", F.lit(batch)), quarantine_path, "batch")
+    bad.write.parquet(f"{quarantine_path}/{load}")
+    Manifest(raw.sparkSession, typed_path).change(lambda c: c["tables"].setdefault("loads", {}).update({batch: load}))
+
+
+def _latest_loads(spark: SparkSession, typed_path: str, path: str, schema: StructType) -> DataFrame:
+    loads = Manifest(spark, typed_path).read()["tables"].get("loads", {})
+    if not loads:
+        return spark.createDataFrame([], schema)
+    files = spark.read.schema(schema).option("basePath", path)  # keeps the folders' names as partition columns
+    return files.parquet(*[f"{path}/{load}" for load in loads.values()]).select(*schema.names)
 
 
 def read_typed_page_views(spark: SparkSession, typed_path: str) -> DataFrame:
+    """Landed page views with ``event_time``, partitioned by ``event_day``."""
     schema = StructType(list(schemas.AD_LOG_NEW.fields)).add("event_time", "timestamp").add("event_day", "string")
-    return spark.read.schema(schema).parquet(typed_path).select(*schema.names)
+    return _latest_loads(spark, typed_path, typed_path, schema)
+
+
+def read_quarantined_page_views(spark: SparkSession, typed_path: str, quarantine_path: str) -> DataFrame:
+    """Page views set aside when landing, with the ``reason``."""
+    schema = StructType(list(schemas.AD_LOG_NEW.fields)).add("reason", "string")
+    return _latest_loads(spark, typed_path, quarantine_path, schema)
 
 
 def land_rake_log(raw: DataFrame, table_path: str, quarantine_path: str) -> None:

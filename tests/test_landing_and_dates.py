@@ -10,7 +10,13 @@ import pytest
 from gamepulse import schemas
 from gamepulse.functions.timeparse import iso_event_seconds, relative_day
 from gamepulse.operators.dates import convert_time_columns, filter_relative_day, shift_days
-from gamepulse.sources.landing import land_page_views, land_rake_log, read_rake_log, read_typed_page_views
+from gamepulse.sources.landing import (
+    land_page_views,
+    land_rake_log,
+    read_quarantined_page_views,
+    read_rake_log,
+    read_typed_page_views,
+)
 
 # Made-up create_date values: valid forms, suffixes, and junk.
 TIMES = [
@@ -57,7 +63,7 @@ def test_landing_splits_every_row(spark, scratch_dir):
     land_page_views(raw, typed, quarantine, batch="b1")
     land_page_views(raw, typed, quarantine, batch="b1")  # landing the same batch again replaces it
     good = read_typed_page_views(spark, typed)
-    bad = spark.read.parquet(quarantine)
+    bad = read_quarantined_page_views(spark, typed, quarantine)
     assert good.count() == 4 and bad.count() == len(TIMES) - 4
     assert sorted(r["reason"] for r in bad.collect()).count("null_time") == 1
     days = sorted(r["event_day"] for r in good.collect())
@@ -146,6 +152,19 @@ def test_relanding_corrected_rake_rows_leaves_nothing_stale(spark, scratch_dir):
         assert (kept, aside) == (landed.count(good), landed.count(bad))
 
 
+def test_relanding_corrected_page_views_leaves_nothing_stale(spark, scratch_dir):
+    typed, quarantine = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "q")
+    first, second, junk = "2024-01-15T10:00:00", "2024-01-16T10:00:00", "undefined"
+    for other in (False, True):  # rows of another batch stay as they are
+        for times in ([first, first, junk], [second, second], [junk, junk], [first]):
+            rows = [("t", time, None, None, None, None, None, None) for time in times]
+            land_page_views(spark.createDataFrame(rows, schemas.AD_LOG_NEW), typed, quarantine, batch="a/b=1")
+            days = sorted(r.event_day for r in read_typed_page_views(spark, typed).collect())
+            assert days == sorted([t[:10] for t in times if t != junk] + ["2024-01-15"] * other)
+            assert read_quarantined_page_views(spark, typed, quarantine).count() == times.count(junk) + other
+        land_page_views(spark.createDataFrame([("t", t, *[None] * 6) for t in (first, junk)], schemas.AD_LOG_NEW), typed, quarantine, batch="2")
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Shanghai", "America/New_York"])
 def test_event_text_is_utc_in_every_session_zone(spark, zone):
     before = spark.conf.get("spark.sql.session.timeZone")
