@@ -1,11 +1,11 @@
 """Daily rake per mode and main channel maintained from a rake-log stream.
 
 A rake row counts for its event day d only when filed under ``dt`` d or d+1,
-but its file may arrive after those of later days.  The job is a native
-streaming aggregation keyed by a one-day event window without a watermark, so
-no such row is dropped; its state is a row per day, app and channel.  Each micro-batch's updated rows are upserted
-into a keyed table (update output mode), so a restart from the checkpoint
-rewrites the same values instead of adding them again.
+but its file may arrive after those of later days.  Each micro-batch is reduced
+to sums per day, app and channel, which are added to a keyed table of the same
+grain; nothing else is kept.  A row of that table holds the latest batch's share
+apart from all earlier ones, so a batch that runs again after a stop replaces
+its share instead of adding it twice.
 """
 
 from __future__ import annotations
@@ -17,24 +17,26 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from gamepulse import schemas
 from gamepulse.functions.codes import DEFAULT_REALM, KNOWN_MODE_CODES, RAKE_MODES
-from gamepulse.functions.timeparse import as_date, date_text, day_range, millis_day, millis_on_days
-from gamepulse.operators.aggregates import sum_when
-from gamepulse.operators.joins import densify
-from gamepulse.plans.modes import RAKE_COLUMNS, spine_of, spine_players
+from gamepulse.functions.timeparse import date_text, day_range
+from gamepulse.operators.aggregates import code_sum, per_entity_codes
+from gamepulse.operators.joins import by_player, densify
+from gamepulse.plans.modes import RAKE_COLUMNS, spine_of, spine_players, windowed_days
 from gamepulse.session import checkpointed
 from gamepulse.sinks.serving import KeyedTable
-from gamepulse.sources.tables import Tables, filed_within
+from gamepulse.sources.tables import Tables
 from gamepulse.streaming.common import file_stream, run
 
 KEYS = ["day_time", "game_id", "app_id", "source"]
+EARLIER = [f"{c}_earlier" for c in RAKE_COLUMNS]
 STATE_SCHEMA = StructType(
     [
         StructField("day_time", StringType()),
         StructField("game_id", StringType()),
         StructField("app_id", IntegerType()),
         StructField("source", StringType()),
+        StructField("batch", LongType()),
     ]
-    + [StructField(c, LongType()) for c in RAKE_COLUMNS]
+    + [StructField(c, LongType()) for c in RAKE_COLUMNS + EARLIER]
 )
 
 
@@ -42,6 +44,21 @@ def _table(spark: SparkSession, work: str) -> KeyedTable:
     return KeyedTable(spark, f"{work}/serving/mode_rake_by_app", KEYS, STATE_SCHEMA)
 
 
+def add_batch(table: KeyedTable, sums: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's sums to the stored ones, in place of what the same batch added before."""
+    sums = checkpointed(sums)
+    days = [r[0] for r in sums.select("day_time").distinct().collect()]
+    stored = table.read(days).select(*KEYS, "batch", *[F.col(c).alias(f"{c}_last") for c in RAKE_COLUMNS], *EARLIER)
+    again = F.col("batch") == batch_id
+
+    def earlier(name: str):
+        kept = F.when(again, F.col(f"{name}_earlier")).otherwise(F.col(f"{name}_earlier") + F.col(f"{name}_last"))
+        return F.coalesce(kept, F.lit(0)).alias(f"{name}_earlier")
+
+    merged = sums.join(stored, KEYS, "left")
+    table.publish(merged.select(*KEYS, F.lit(batch_id).alias("batch"), *RAKE_COLUMNS, *map(earlier, RAKE_COLUMNS)))
+
+
 def run_mode_rake_stream(
     t: Tables,
     source: str,
@@ -52,45 +69,29 @@ def run_mode_rake_stream(
     max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> StreamingQuery:
-    spark = t.spark
-    a, b = as_date(first), as_date(last)
-    # The static side of the stream-static join is joined in every micro-batch;
-    # materialise the eligible players once instead of rescanning the player table.
+    """Follow the rake log at ``source``; ``once`` reads what is there and stops."""
+    days = day_range(first, last)
+    # Every micro-batch joins the players; read them once.
     players = checkpointed(spine_players(t))
-    stream = file_stream(spark, source, schemas.LOG_PUMP, max_files_per_trigger)
-    rows = (
-        stream.where(F.col("system_type").isin(KNOWN_MODE_CODES))
-        .where(millis_on_days("trigger_time", a, b))
-        .where(filed_within(millis_day("trigger_time")))
-        .withColumn("event_ts", F.timestamp_millis("trigger_time"))
-    )
-    joined = rows.join(players, rows["uid"] == players["id"], "inner")
-    sums = [sum_when(F.col("system_type") == code, F.col("coin")).alias(f"{p}_tax") for p, code in RAKE_MODES]
-    agg = joined.groupBy(F.window("event_ts", "1 day").alias("w"), "game_id", "app_id", "source").agg(*sums)
-    table = _table(spark, work)
+    table = _table(t.spark, work)
+    sums = [code_sum("system_type", code).alias(f"{p}_tax") for p, code in RAKE_MODES]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Window starts are UTC midnights; render them without the session zone.
-        start_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-        out = batch.select(
-            date_text(start_day).alias("day_time"),
-            "game_id",
-            "app_id",
-            "source",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in RAKE_COLUMNS],
-        )
-        table.publish(out)
+        per_player = per_entity_codes(windowed_days(batch, days, KNOWN_MODE_CODES), ["event_day"], "uid", "system_type", "coin")
+        day = date_text(F.col("event_day")).alias("day_time")
+        add_batch(table, by_player(per_player, players).groupBy(day, *KEYS[1:]).agg(*sums), batch_id)
 
-    query = agg.writeStream.outputMode("update").foreachBatch(publish)
-    return run(query, f"{work}/checkpoint", once)
+    stream = file_stream(t.spark, source, schemas.LOG_PUMP, max_files_per_trigger)
+    return run(stream.writeStream.foreachBatch(publish), f"{work}/checkpoint", once)
 
 
 def read_mode_rake_stream(t: Tables, work: str, first, last) -> DataFrame:
     """The stream's result in ``mode_rake_daily`` form for every day of the range."""
     days = day_range(first, last)
-    stored = _table(t.spark, work).read().withColumn("event_day", F.to_date("day_time"))
+    sums = [(F.col(c) + F.col(f"{c}_earlier")).alias(c) for c in RAKE_COLUMNS]
+    stored = _table(t.spark, work).read().select(F.to_date("day_time").alias("event_day"), *KEYS[1:], *sums)
     spine = spine_of(t).withColumn("event_day", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))))
-    out = densify(spine, stored.drop("day_time"), ["event_day", "game_id", "app_id", "source"], RAKE_COLUMNS)
+    out = densify(spine, stored, ["event_day", "game_id", "app_id", "source"], RAKE_COLUMNS)
     return out.select(
         date_text(F.col("event_day")).alias("day_time"),
         "game_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions.timeparse import day_range
 from gamepulse.plans import ads, modes, payments
 from gamepulse.sources.tables import Tables
+from gamepulse.streaming import mode_rake
 from gamepulse.streaming.ad_os import read_ad_os_stream, run_ad_os_stream
 from gamepulse.streaming.mode_rake import read_mode_rake_stream, run_mode_rake_stream
 from gamepulse.streaming.payments import read_payments_stream, run_payments_stream
@@ -116,3 +117,16 @@ def test_rows_filed_early_count_when_their_file_arrives_last(spark, t, scratch_d
             part.coalesce(1).write.parquet(os.path.join(src, str(i)))
             run(t, src + "/*", first, last, work, max_files_per_trigger=1)
         assert rows(read(work)) == rows(want)
+
+
+def test_a_rake_batch_that_runs_again_counts_once(spark, scratch_dir):
+    table = mode_rake._table(spark, scratch_dir)
+
+    def sums(coins):
+        zeros = [0] * (len(mode_rake.RAKE_COLUMNS) - 1)
+        return spark.createDataFrame([("2024-01-15", "g", 1, "a", coins, *zeros)], mode_rake.KEYS + mode_rake.RAKE_COLUMNS)
+
+    for batch_id, coins, total in [(0, 5, 5), (1, 7, 12), (1, 7, 12), (2, 1, 13), (2, 1, 13), (3, 4, 17)]:
+        mode_rake.add_batch(table, sums(coins), batch_id)
+        row = table.read().first()
+        assert row.cj_tax + row.cj_tax_earlier == total
