@@ -86,22 +86,29 @@ def _agreeing(a: Column, b: Column) -> Column:
     return F.when(differ == 0, F.size(a)).otherwise(differ - 1).cast("int")
 
 
-def _later_copies(runs: DataFrame, total: int, *context: str) -> DataFrame:
-    """``runs`` (``content, key, at``) that have an earlier copy, with the ``first`` one and its ``context``.
+def _with_facts(runs: DataFrame, facts: DataFrame, total: int) -> DataFrame:
+    """``runs`` whose ``content`` has ``facts``, with its ``fact``; ``n`` says how many runs have it.
 
-    The few very common contents are broadcast; their rows are dealt at random
-    instead of meeting in one task.
+    The few very common contents are broadcast, and their rows are dealt at
+    random instead of meeting in one task.
     """
-    several = runs.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    place = F.min(F.struct("key", "at", *context)).alias("first")
-    first = checkpointed(runs.join(several, "content").groupBy("content").agg(place, F.first("n").alias("n")))
     common = F.col("n") * COMMON > total
-    few = F.broadcast(first.filter(common).select("content", F.col("first").alias("everywhere")))  # fewer than COMMON rows
-    rest = first.filter(~common).select(F.col("content").alias("meets"), "first")
-    meets = F.when(F.col("everywhere").isNull(), F.col("content")).otherwise(F.struct(F.xxhash64("key", "at").alias("a"), F.lit(0).cast("long").alias("b")))
+    few = F.broadcast(facts.filter(common).select("content", F.col("fact").alias("everywhere")))  # fewer than COMMON rows
+    rest = facts.filter(~common).select(F.col("content").alias("meets"), "fact")
+    anywhere = F.struct(F.xxhash64("key", "at").alias("a"), F.lit(0).cast("long").alias("b"))
+    meets = F.when(F.col("everywhere").isNull(), F.col("content")).otherwise(anywhere)
     met = runs.join(few, "content", "left").withColumn("meets", meets).join(rest, "meets", "left")
-    met = met.withColumn("first", F.coalesce("everywhere", "first")).drop("everywhere", "meets")
-    return met.filter(F.col("first").isNotNull() & (F.struct("key", "at") > F.struct("first.key", "first.at")))
+    return met.withColumn("fact", F.coalesce("everywhere", "fact")).drop("everywhere", "meets").filter("fact is not null")
+
+
+def _later_copies(runs: DataFrame, total: int, *context: str) -> DataFrame:
+    """``runs`` (``content, key, at``) that have an earlier copy, with the ``first`` one and its ``context``."""
+    several = runs.groupBy("content").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    several = checkpointed(several.withColumn("fact", F.col("n")))
+    repeated = _with_facts(runs, several, total).withColumnRenamed("fact", "n")
+    first = repeated.groupBy("content").agg(F.min(F.struct("key", "at", *context)).alias("fact"), F.first("n").alias("n"))
+    met = _with_facts(repeated.drop("n"), checkpointed(first), total).withColumnRenamed("fact", "first")
+    return met.filter(F.struct("key", "at") > F.struct("first.key", "first.at"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
