@@ -96,6 +96,11 @@ def _channel_rows(t: Tables) -> DataFrame:
 def _channel_days(t: Tables, log_name: str, days: Sequence, measures: list[Column], names: list[str]) -> DataFrame:
     """Measures per day and channel, zero-filled; rows count on their own event day."""
     agg = attributed(t, log_name, days).groupBy("event_day", "game_id", "source").agg(*measures)
+    return all_channel_days(t, agg, days, names)
+
+
+def all_channel_days(t: Tables, agg: DataFrame, days: Sequence, names: list[str]) -> DataFrame:
+    """Measures per ``event_day, game_id, source`` as report rows, idle channels included."""
     spine = _channel_rows(t).withColumn("event_day", F.explode(F.array(*[F.lit(as_date(d)) for d in days])))
     out = densify(spine, agg, ["event_day", "game_id", "source"], names)
     return out.select(date_text(F.col("event_day")).alias("day_time"), "game_id", "source", *names)

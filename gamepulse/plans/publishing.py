@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gamepulse.functions.timeparse import as_date, day_label, day_range, hour_ago_day, iso_on_days
 from gamepulse.operators.joins import densify
 from gamepulse.plans import ads, modes, payments
+from gamepulse.plans.view_runs import ViewRuns, channel_views, count_values
 from gamepulse.session import checkpointed, run_folder
 from gamepulse.sinks.manifest import Manifest
 from gamepulse.sinks.serving import KeyedTable, StagedRows, commit
@@ -231,11 +232,43 @@ def served_figures(t: Tables, base: str, first, last) -> DataFrame:
     return densify(every, found, ["report", "day_time"], ["rows", "total"])
 
 
+def _new_page_views(t: Tables, day: _dt.date, current: DataFrame, before: DataFrame | None) -> tuple[DataFrame, bool]:
+    """The day's page views in files that are not in ``before``, and whether they are all there are.
+
+    If a file of ``before`` is gone or was written anew, everything counts again.
+    """
+    rows = t.ad_log_new.where(iso_on_days("create_date", [day]))
+    if before is None or not before.join(current, current.columns, "left_anti").isEmpty():
+        # a file that lands after the listing waits for the next refresh
+        listed = rows.withColumn("path", F.col("_metadata.file_path")).join(current.select("path"), "path", "left_semi")
+        return listed, True
+    new = current.join(before, current.columns, "left_anti").select("path").collect()  # what an hour brings
+    return rows.where(F.col("_metadata.file_path").isin([r.path for r in new])), False
+
+
 def current_day_refresh(t: Tables, base: str, now: _dt.datetime) -> DataFrame:
-    """Hourly refresh of the page-view report for the day it was an hour ago."""
-    d = hour_ago_day(now)
-    rows = run_report(t, base, "ad_os_daily", d)
-    return serving_table(t, base, BY_NAME["ad_os_daily"], rows.schema).read([day_label(d)])
+    """Hourly refresh of the page-view report for the day it was an hour ago.
+
+    The day's first refresh reads all log files, later ones only those that have
+    landed since; their counts are added to the stored ones (``view_runs``).
+    Counts, report and the list of files read appear in one step, so a refresh
+    that stopped is run again.  ``t`` must read the log from a folder.
+    """
+    spark, d = t.spark, hour_ago_day(now)
+    current = checkpointed(finished_files(t, ["ad_log_new"]))
+    mark = f"page_views/{day_label(d)}"
+    before = Manifest(spark, base).read()["files_read"].get(mark)
+    known = spark.read.schema(current.schema).parquet(f"{base}/{before}") if before else None
+    views, whole = _new_page_views(t, d, current, known)
+    runs = ViewRuns(spark, base)
+    staged, counts = runs.stage(count_values(views), anew=[d] if whole else ())
+    counts = counts if staged.parts or whole else runs.read(d)  # no new views: the channels may still have changed
+    rows = ads.all_channel_days(t, channel_views(counts, t.ad_cnf, t.source_info), [d], ads.VIEW_MEASURES)
+    report, rows = BY_NAME["ad_os_daily"], checkpointed(rows)
+    listed = f"_files_read/{uuid.uuid4().hex}"
+    current.write.parquet(f"{base}/{listed}")
+    commit(spark, base, [staged, stage_rows(t, base, report, rows)], {mark: listed})
+    return serving_table(t, base, report, rows.schema).read([day_label(d)])
 
 
 def backfill(t: Tables, base: str, name: str, first, last) -> DataFrame:

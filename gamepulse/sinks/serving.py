@@ -41,7 +41,7 @@ class StagedRows:
 
     table: str
     replaced: Mapping[str, str | None]  #: the files that each part was merged from
-    parts: Mapping[str, str]  #: its new files
+    parts: Mapping[str, str | None]  #: its new files; a part without any is removed
     repeated: DataFrame | None = None  #: rows set aside for repeating a key
 
 
@@ -54,6 +54,8 @@ def commit(spark: SparkSession, base: str, staged: Sequence[StagedRows], files_r
             if any(parts.get(part) != files for part, files in s.replaced.items()):
                 raise PublishConflictError(f"{s.table} was published by another run at the same time")
             parts.update(s.parts)
+            for removed in [part for part, files in s.parts.items() if files is None]:
+                del parts[removed]
         contents["files_read"].update(files_read or {})
 
     Manifest(spark, base).change(switch)

@@ -1,39 +1,26 @@
 """Per-channel daily page-view measures kept current from a page-view stream.
 
-Rows count for the UTC day of their own time however late they arrive, so
-no watermark can bound the state; distinct visitors and IPs need the set of
-values seen per day.  The job keeps its own state tables, partitioned by
-event day:
-
-- ``values``: distinct ``(game, channel, kind, value)`` for IPs and visitors;
-- ``counts``: views and views per OS per ``(game, channel)``, as one folded
-  ``base`` row for all committed micro-batches plus one row per batch id.
-
-Each micro-batch rewrites only the days it touches: values are unioned and
-de-duplicated, and counts of earlier batches are folded into ``base`` while
-the current batch's row is replaced.  A batch that Spark re-runs after a
-restart therefore replaces its own contribution instead of adding it twice,
-and the state of a day stays one compacted set however many batches touch
-it.  The touched days are then recomputed from the state and upserted into
-the serving table.
+Rows count for the UTC day of their own time however late they arrive, so no
+watermark can bound the state; distinct visitors and IPs need the values seen
+per day.  Every micro-batch adds its counts as a run of each day it touches
+(``plans.view_runs``) and updates those days in the serving table.  Counts, table
+and the number of the batch appear in one step, so a batch that Spark runs again
+after a restart is known to be in already.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gamepulse import schemas
-from gamepulse.functions.codes import OS_BUCKETS
-from gamepulse.functions.timeparse import date_text, iso_event_seconds, seconds_day
-from gamepulse.operators.aggregates import count_when
-from gamepulse.operators.joins import attribute_by_token, keep_registered_channels
+from gamepulse.functions.timeparse import date_text
 from gamepulse.plans.ads import VIEW_MEASURES
-from gamepulse.session import checkpointed
-from gamepulse.sinks.serving import KeyedTable
+from gamepulse.plans.view_runs import ViewRuns, channel_views, count_values
+from gamepulse.sinks.manifest import Manifest
+from gamepulse.sinks.serving import KeyedTable, commit
 from gamepulse.streaming.common import file_stream, run
 
 SERVING_SCHEMA = StructType(
@@ -41,106 +28,27 @@ SERVING_SCHEMA = StructType(
     + [StructField(c, LongType()) for c in VIEW_MEASURES]
 )
 KEYS = ["day_time", "game_id", "source"]
-OS_COUNT_COLUMNS = [f"{name}_count" for name, _ in OS_BUCKETS]
-# State tables, partitioned by event day; declared so that partition
-# discovery never turns the day into a date.
-COUNT_COLUMNS = ["pv_count", *OS_COUNT_COLUMNS]
-COUNTS_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ("game_id", "source", "batch")]
-    + [StructField(c, LongType()) for c in COUNT_COLUMNS]
-    + [StructField("event_day", StringType())]
-)
-VALUES_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ("game_id", "source", "kind", "value", "event_day")]
-)
-BASE = "base"
-
-
-def _write_days(df: DataFrame, path: str) -> None:
-    """Replace the event-day partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_day")
-        .parquet(path)
-    )
+_LAST_BATCH = "last_batch"
 
 
 class AdOsStream:
-    """Streaming job state: where counts, values and the serving table live."""
+    """What the stream keeps under ``work``: runs of counts and the serving table."""
 
     def __init__(self, spark: SparkSession, ad_cnf: DataFrame, source_info: DataFrame, work: str):
         self.spark = spark
-        self.ad_cnf = F.broadcast(ad_cnf.select("token", "game_id", "source"))
-        self.source_info = F.broadcast(source_info.select("game_id", "source"))
-        self.counts_path = f"{work}/state/counts"
-        self.values_path = f"{work}/state/values"
-        self.serving = KeyedTable(spark, f"{work}/serving/ad_os_daily", KEYS, SERVING_SCHEMA)
-
-    def _attributed(self, batch: DataFrame) -> DataFrame:
-        rows = batch.withColumn("event_day", date_text(seconds_day(iso_event_seconds("create_date"))))
-        rows = rows.where(F.col("event_day").isNotNull())
-        return keep_registered_channels(attribute_by_token(rows, self.ad_cnf), self.source_info)
-
-    def _stored(self, path: str, schema: StructType, days: list[str]) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("event_day").isin(days)).select(*schema.names)
+        self.ad_cnf = ad_cnf
+        self.source_info = source_info
+        self.base = f"{work}/serving"
+        self.runs = ViewRuns(spark, self.base)
+        self.serving = KeyedTable(spark, f"{self.base}/ad_os_daily", KEYS, SERVING_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = checkpointed(self._attributed(batch))
-        tag = f"{batch_id:012d}"
-        counts = rows.groupBy("event_day", "game_id", "source").agg(
-            F.count(F.lit(1)).alias("pv_count"),
-            *[count_when(F.col("os").isin(vals)).alias(f"{n}_count") for n, vals in OS_BUCKETS],
-        ).withColumn("batch", F.lit(tag))
-        values = (
-            rows.select("event_day", "game_id", "source", F.lit("ip").alias("kind"), F.col("referer_ip").alias("value"))
-            .unionByName(
-                rows.select("event_day", "game_id", "source", F.lit("pvi").alias("kind"), F.col("pvi").alias("value"))
-            )
-            .where(F.col("value").isNotNull())
-        )
-        days = [r[0] for r in counts.select("event_day").distinct().collect()]
-        if not days:
+        if int(Manifest(self.spark, self.base).read()["files_read"].get(_LAST_BATCH, -1)) >= batch_id:
             return
-        old_counts = self._stored(self.counts_path, COUNTS_SCHEMA, days)
-        folded = (
-            old_counts.where(F.col("batch") != tag)
-            .groupBy("event_day", "game_id", "source")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-            .withColumn("batch", F.lit(BASE))
-        )
-        new_counts = checkpointed(folded.unionByName(counts).select(*COUNTS_SCHEMA.names))
-        old_values = self._stored(self.values_path, VALUES_SCHEMA, days)
-        new_values = checkpointed(old_values.unionByName(values.select(*VALUES_SCHEMA.names)).distinct())
-        _write_days(new_counts, self.counts_path)
-        _write_days(new_values, self.values_path)
-        self.serving.publish(self.recompute(days))
-
-    def recompute(self, days: list[str]) -> DataFrame:
-        """Measures of the given days from every batch's state."""
-        counts = (
-            self.spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path)
-            .where(F.col("event_day").isin(days))
-            .groupBy("event_day", "game_id", "source")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-        )
-        values = (
-            self.spark.read.schema(VALUES_SCHEMA).parquet(self.values_path)
-            .where(F.col("event_day").isin(days))
-            .groupBy("event_day", "game_id", "source")
-            .agg(
-                F.count_distinct(F.when(F.col("kind") == "ip", F.col("value"))).alias("ip_count"),
-                F.count_distinct(F.when(F.col("kind") == "pvi", F.col("value"))).alias("uv_count"),
-            )
-        )
-        out = counts.join(values, ["event_day", "game_id", "source"], "left").fillna(0, ["ip_count", "uv_count"])
-        return out.select(F.col("event_day").alias("day_time"), "game_id", "source", *VIEW_MEASURES)
+        staged, counts = self.runs.stage(count_values(batch))
+        if staged.parts:
+            rows = channel_views(counts, self.ad_cnf, self.source_info).withColumn("day_time", date_text(F.col("event_day")))
+            commit(self.spark, self.base, [staged, self.serving.stage(rows)], {_LAST_BATCH: str(batch_id)})
 
 
 def run_ad_os_stream(

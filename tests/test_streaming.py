@@ -102,8 +102,7 @@ def test_ad_os_replayed_batch_replaces_its_contribution(spark, t, scratch_dir):
     got = read_ad_os_stream(spark, scratch_dir).where("day_time = '2024-01-15'")
     want = ads.ad_os_daily(t, "2024-01-15").where("pv_count > 0")
     assert rows(got) == rows(want)
-    counts = spark.read.parquet(os.path.join(scratch_dir, "state", "counts")).where("event_day = '2024-01-15'")
-    assert counts.select("batch").distinct().count() <= 2
+    assert len([p for p in job.runs.parts() if p.startswith("2024-01-15/")]) <= 2
 
 
 def test_rows_filed_early_count_when_their_file_arrives_last(spark, t, scratch_dir):
