@@ -12,8 +12,9 @@ Plan shape, chosen for scale:
 2. they are reduced to one narrow row per player and mode with its rows and
    coin sum (map-side partial aggregation collapses bots and whales before
    any shuffle);
-3. those rows join the players that sit on the spine;
-4. a final aggregation per spine row turns them into distinct players per
+3. those rows join the players by id, the only join of large tables; where
+   the players are stored in buckets of ids (``sources.players``), they stay put;
+4. a final aggregation per app and channel turns them into distinct players per
    mode (one row per player and mode), rows and sums, and the tiny result
    densifies the spine.
 """
@@ -99,9 +100,10 @@ def _mode_report(
 ) -> DataFrame:
     rows = windowed_days(t.table(log_name), days, codes)
     per_player = per_entity_codes(rows, ["event_day"], "uid", "system_type", value_col)
-    agg = by_player(per_player, spine_players(t)).groupBy("event_day", "game_id", "app_id", "source").agg(*measures)
+    players = t.player.select("id", "app_id", F.col("channel_id").alias("source"))
+    agg = by_player(per_player, players).groupBy("event_day", "app_id", "source").agg(*measures)
     spine = spine_of(t).withColumn("event_day", F.explode(F.array(*[F.lit(as_date(d)) for d in days])))
-    out = densify(spine, agg, ["event_day", "game_id", "app_id", "source"], names)
+    out = densify(spine, agg, ["event_day", "app_id", "source"], names)
     columns = [date_text(F.col("event_day")).alias("day_time"), "game_id", "source", *names]
     return project_report(out, [*columns, F.lit(DEFAULT_REALM).alias("play_wear"), "app_id"])
 

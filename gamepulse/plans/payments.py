@@ -29,6 +29,8 @@ from gamepulse.operators.aggregates import count_when
 from gamepulse.operators.filters import filter_equals
 from gamepulse.operators.joins import fan_out_realms, game_apps, join_with_copies, players_of_games
 from gamepulse.operators.ranking import top_k_per_group
+from gamepulse.operators.running import total_before
+from gamepulse.session import checkpointed
 from gamepulse.sources.tables import Tables, filed_within, scan_day_partitions
 
 ONE_DAY = _dt.timedelta(days=1)
@@ -315,3 +317,73 @@ def arppu_daily(t: Tables, day) -> DataFrame:
         F.when(F.col("payers") > 0, F.col("revenue") / F.col("payers")).cast("double").alias("arppu"),
         F.when(F.col("active_players") > 0, F.col("revenue") / F.col("active_players")).cast("double").alias("arpu"),
     )
+
+
+# ------------------------------------------------------------ what the reports leave out
+
+
+def payments_reconciliation(t: Tables) -> DataFrame:
+    """All successful payments by day, game and the first reason why the daily reports leave them out.
+
+    Those that count have the reason ``counted``.  ``surplus_*`` is what repeated
+    rows, such as retried callbacks, add.  Equal rows are counted before the joins.
+    """
+    rows = t.log_player_pay.where(F.col("pay_status") == 1)
+    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = rows.join(game_apps(t.game_info), "app_id", "left")
+    rows = rows.join(t.player.select(F.col("id").alias("player_id"), F.col("app_id").alias("own_app"), F.lit(True).alias("known")), "player_id", "left")
+    day = seconds_day("pay_time")
+    reason = (
+        F.when(F.col("pay_time").isNull(), "no_time")
+        .when(~F.coalesce(filed_within(day), F.lit(False)), "outside_window")
+        .when(F.col("game_id").isNull(), "no_game")
+        .when(F.col("known").isNull(), "unknown_player")
+        .when(~F.coalesce(F.col("own_app") == F.col("app_id"), F.lit(False)), "other_app")
+        .otherwise("counted")
+    )
+    amount = F.coalesce("amount", F.lit(0))
+    return rows.groupBy(date_text(day).alias("day_time"), "game_id", reason.alias("reason")).agg(
+        F.sum("copies").alias("payments"),
+        F.sum(F.col("copies") * amount).alias("revenue"),
+        F.sum(F.col("copies") - 1).alias("surplus_payments"),
+        F.sum((F.col("copies") - 1) * amount).alias("surplus_revenue"),
+    )
+
+
+#: What payers are scored by, with the score's name and the width of the value blocks that are ranked together.
+VALUE_SCORES = [
+    ("last_pay_time", "recency_score", 3600),
+    ("payments", "frequency_score", 100),
+    ("revenue", "revenue_score", 10_000),
+]
+
+
+def _score_starts(payers: DataFrame, value: str, score: str, block: int) -> DataFrame:
+    """Per game the smallest value of each score from 1 to 5: at most five, however many payers."""
+    counts = payers.groupBy("game_id", value).agg(F.count(F.lit(1)).alias("payers"))
+    below = total_before(counts, ["game_id"], value, "payers", block)
+    total = payers.groupBy("game_id").agg(F.count(F.lit(1)).alias("total"))
+    scored = below.join(total, "game_id").withColumn("score", F.expr("5 * before div total"))
+    starts = scored.groupBy("game_id", "score").agg(F.min(value).alias("start"))
+    # a score that nobody has starts where the next one does
+    each = F.transform(F.sequence(F.lit(1), F.lit(4)), lambda s: F.array_min(F.transform(F.filter("all", lambda x: x["score"] >= s), lambda x: x["start"])))
+    return starts.groupBy("game_id").agg(F.collect_list(F.struct("score", "start")).alias("all")).select("game_id", each.alias(score))
+
+
+def player_value_scores(t: Tables) -> DataFrame:
+    """Every payer with scores from 1 to 5 for how recently, how often and how much they paid.
+
+    A score says in which fifth of the game's payers a player is; equal values score equally.
+    """
+    pay = t.log_player_pay.where((F.col("pay_status") == 1) & F.col("pay_time").isNotNull())
+    payers = pay.groupBy("player_id").agg(
+        F.max("pay_time").alias("last_pay_time"),
+        F.count(F.lit(1)).alias("payments"),
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("revenue"),
+    )
+    players = t.player.select(F.col("id").alias("player_id"), "app_id").join(game_apps(t.game_info), "app_id")
+    payers = checkpointed(payers.join(players, "player_id").select("game_id", "player_id", *[v for v, _, _ in VALUE_SCORES]))
+    out = payers
+    for value, score, block in VALUE_SCORES:
+        out = out.join(_score_starts(payers, value, score, block), "game_id").withColumn(score, F.expr(f"size(filter({score}, start -> start <= {value})) + 1"))
+    return out.select("game_id", "player_id", *[v for v, _, _ in VALUE_SCORES], *[s for _, s, _ in VALUE_SCORES])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import dates
-from gamepulse.plans import ads, modes, payments, player_sets, players, publishing, quality
+from gamepulse.plans import ads, modes, payments, player_sets, players, publishing, quality, sessions
 from gamepulse.session import work_dir
 from gamepulse.sinks import text
 from gamepulse.sinks.tolerant import Constraint, split_by_constraints
@@ -387,3 +387,19 @@ def ad_click_through_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def retention_daily(spark: SparkSession, root: str) -> DataFrame:
     return players.retention_daily(_t(spark, root), REPORT_DAY)
+
+
+def player_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.player_sessions(_t(spark, root))
+
+
+def peak_concurrent_players(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.peak_concurrent_players(_t(spark, root))
+
+
+def payments_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payments_reconciliation(_t(spark, root))
+
+
+def player_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    return payments.player_value_scores(_t(spark, root))
