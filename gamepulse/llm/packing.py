@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 #: Words whose ids a task remembers, twice over.
@@ -22,6 +23,9 @@ KNOWN_WORDS = 300_000
 #: Documents packed together; more of them leave less padding but take more memory.
 GROUP_ROWS = 16_000
 
+#: Text of the documents packed together, where they are long: one task holds its token ids.
+GROUP_BYTES = 64_000_000
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A token reaches over a word's leading space only where more white space follows that space.
@@ -159,12 +163,18 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
     return bins, offsets
 
 
-def pack(pieces: DataFrame, n_docs: int, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece"), length: str = "length") -> DataFrame:
+def packing_groups(docs: DataFrame, text: str = "text") -> int:
+    """How many groups to pack ``docs`` in, by their number and by the length of their texts."""
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    return max(1, round(rows / GROUP_ROWS), -(-size // GROUP_BYTES))
+
+
+def pack(pieces: DataFrame, groups: int, capacity: int = 2048, order: tuple[str, ...] = ("doc_id", "piece"), length: str = "length") -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: their places in sequences of ``capacity`` tokens.
 
-    Pieces are dealt by hash into groups of about ``GROUP_ROWS`` documents
-    (``n_docs`` in all) and each group is packed on its own, so memory is bounded
-    and a group leaves at most a few sequences with padding.  Columns of
+    Pieces are dealt by hash into ``groups`` (see ``packing_groups``) and each group
+    is packed on its own, so memory is bounded and a group leaves at most a few
+    sequences with padding.  Columns of
     ``pieces`` travel along.  Ties are broken by ``order``.  A piece longer than
     ``capacity`` is an error; an empty table gives an empty result.
     """
@@ -185,5 +195,4 @@ def pack(pieces: DataFrame, n_docs: int, capacity: int = 2048, order: tuple[str,
         table = table.append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets))
         yield from table.to_batches(max_chunksize=5_000)
 
-    groups = max(1, round(n_docs / GROUP_ROWS))
     return carried.repartition(groups, *order).mapInArrow(place, schema)

@@ -24,9 +24,12 @@ KINDS = ("email", "ip", "card", "phone")
 #: Kinds that the model adds beside those of the patterns.
 LABELS = ("none", *KINDS, "secret")
 
-#: Tokens in one entity, at most.
+#: Tokens in one entity, at most; a spelled-out address may have twice as many.
 LONGEST = 16
 
+#: Characters in one entity, at most, beyond which a stretch of text may end inside a word.
+WIDEST = 254
+
 _AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
@@ -81,23 +84,32 @@ _SPELLED = re.compile(r"[\w.%+-]+ ?(?:[(\[]at[)\]] ?[\w-]+(?: ?(?:\.|[(\[]dot[)\
 #: What stands before a value that is given to a credential.
 _ASSIGNED = re.compile(rf"{_CUE}s?[\"']?\s*[=:]\s*[\"']?$")
 
+_SPACE = re.compile(r"\s")
+
 #: Tokens whose spans are scored in one go.
 PART = 500
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches around digits, ``@``, its spelled-out forms and words for credentials, with up to three words on either side."""
-    start = end = last = 0
+    """Stretches of whole words around digits, ``@``, its spelled-out forms and words for credentials.
+
+    Each takes in up to three words on either side; stretches that touch are one.
+    """
+    start = end = 0
     for m in _TRIGGER.finditer(text):
         if not end or m.start() > end:
-            if end:
+            words = text[max(0, m.start() - 40) : m.start()].rsplit(" ", 4)
+            first = m.start() - len(" ".join(words[-4:]))
+            space = max(text.rfind(" ", max(0, first - WIDEST), first), text.rfind("\n", max(0, first - WIDEST), first))
+            first = space + 1 if space >= 0 else max(0, first - WIDEST)
+            if end and first > end:
                 yield start, end
-            start = max(end, m.start() - 40)
-            words = text[start : m.start()].rsplit(" ", 4)
-            start = m.start() - len(" ".join(words[-4:])) if len(words) > 4 else start
-        last = m.end()
-        ahead = text[last : last + 40].split(" ", 4)
-        end = last + len(" ".join(ahead[:4]))
+            if not end or first > end:
+                start = first
+        ahead = text[m.end() : m.end() + 40].split(" ", 4)
+        end = max(end, m.end() + len(" ".join(ahead[:4])))
+        space = _SPACE.search(text, end, end + WIDEST)
+        end = space.start() if space else min(len(text), end + WIDEST)
     if end:
         yield start, end
 
@@ -170,15 +182,20 @@ def _possible(text: str, start: int, end: int) -> bool:
     return not any(c.isspace() for c in span) and _ASSIGNED.search(text[max(0, start - 16) : start]) is not None
 
 
+def _spelled_out(text: str, start: int, end: int) -> bool:
+    return text[end - 1].isalnum() and text.find("at", start, end) >= 0 and _SPELLED.fullmatch(text, start, end) is not None
+
+
 def candidate_parts(text: str, size: int = PART) -> Iterator[Candidates]:
     """The candidates of ``text`` by their last token, ``size`` tokens at a time."""
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     for at in range(0, len(tokens), size):
         rows = []
         for j in range(at, min(at + size, len(tokens))):
-            for i in range(j, max(-1, j - LONGEST), -1):
+            for i in range(j, max(-1, j - 2 * LONGEST), -1):
                 start, end = tokens[i][0], tokens[j][1]
-                if i == j or _possible(text, start, end):
+                possible = _possible if j - i < LONGEST else _spelled_out
+                if i == j or possible(text, start, end):
                     rows.append((i, j, _span_features(text, start, end)))
         first, last, features = zip(*rows, strict=True)
         yield Candidates(tokens, np.array(first, int), np.array(last, int), np.array(features, float))

@@ -15,11 +15,11 @@ from gamepulse.llm import archives, quality, toxicity
 from gamepulse.llm.centroids import cluster_vectors
 from gamepulse.llm.decontamination import benchmark_overlap
 from gamepulse.llm.near_duplicates import near_duplicate_groups
-from gamepulse.llm.packing import pack, token_pieces
+from gamepulse.llm.packing import pack, packing_groups, token_pieces
 from gamepulse.llm.personal_data import KINDS, LABELS, find_personal_data
 from gamepulse.llm.repeated_lines import remove_repeated_lines
 from gamepulse.llm.repeated_passages import remove_repeated_passages
-from gamepulse.llm.sharding import hilbert_shards, text_rank
+from gamepulse.llm.sharding import hilbert_shards
 from gamepulse.llm.target_sampling import sample_like
 from gamepulse.llm.url_rules import Rule, judge_urls
 from gamepulse.session import checkpointed, run_folder
@@ -130,7 +130,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     pieces = token_pieces(docs, tokenizer_path())
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces, docs.count())
+    return pack(pieces, packing_groups(docs))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select(
         "doc_id", "lang", "source", (F.octet_length(body) + 8).cast("long").alias("size"), F.crc32(body).alias("text_crc32")
     )
-    dealt = hilbert_shards(docs, [text_rank(F.col("lang")), text_rank(F.col("source")), F.col("size")], 24, ["doc_id", "size", "text_crc32"])
+    dealt = hilbert_shards(docs, [F.col("lang"), F.col("source"), F.col("size")], 24, ["doc_id", "size", "text_crc32"])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -14,18 +14,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType
 
+from gamepulse.llm.ordering import ranked
 from gamepulse.session import checkpointed
 
-#: Rows that one task orders.
-ROWS_PER_TASK = 1_000_000
+#: Distinct strings of a dimension travel to every task up to this size; more are joined by a shuffle.
+BROADCAST_BYTES = 10_000_000
 
 
-def text_rank(column: Column) -> Column:
-    """A number that orders strings by their first six bytes; null stays null."""
-    lead = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
-    return F.conv(lead, 16, 10).cast("double")
+def _text_as_rank(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the strings of ``column`` replaced by their places among its distinct values; null stays null."""
+    values = checkpointed(rows.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct())
+    count, size = values.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("_text")), F.lit(0))).first()
+    places = ranked(values, [F.col("_text")], count, "_place")
+    if size + 16 * count <= BROADCAST_BYTES:
+        places = F.broadcast(places)
+    return rows.join(places, F.col(column) == F.col("_text"), "left").withColumn(column, F.col("_place")).drop("_text", "_place")
 
 
 def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
@@ -58,8 +63,9 @@ def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
 def hilbert_shards(rows: DataFrame, dimensions: Sequence[Column], shards: int, keep: Sequence[str], bits: int = 8) -> DataFrame:
     """Deal ``rows`` into ``shards`` runs along the curve, sizes at most one row apart.
 
-    ``dimensions`` are numeric columns (see ``text_rank`` for strings); each is
-    cut at its quantiles, so a skewed dimension still uses its whole range.
+    ``dimensions`` are numeric or string columns; strings count by their place
+    among the distinct ones.  Each dimension is cut at its quantiles, so a skewed
+    one still uses its whole range.
     Nulls form the lowest cell.  Returns the ``keep`` columns, ``shard`` (from 0)
     and ``slot`` (from 0 in each shard); a kept column of one of these names is
     replaced.  Repeated rows each get a slot.  With fewer rows than shards some
@@ -67,7 +73,10 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[Column], shards: int, k
     """
     names = [f"_dimension_{i}" for i in range(len(dimensions))]
     kept = [c for c in keep if c not in ("shard", "slot")]
-    placed = checkpointed(rows.select(*kept, *(d.cast("double").alias(n) for d, n in zip(dimensions, names, strict=True))))
+    placed = checkpointed(rows.select(*kept, *(d.alias(n) for d, n in zip(dimensions, names, strict=True))))
+    for name in [n for n in names if isinstance(placed.schema[n].dataType, StringType)]:
+        placed = _text_as_rank(placed, name)
+    placed = placed.withColumns({n: F.col(n).cast("double") for n in names})
     share = [i / (1 << bits) for i in range(1, 1 << bits)]
     summary = placed.agg(F.count(F.lit(1)), *(F.percentile_approx(n, share, 10_000) for n in names)).first()
     total, edges = summary[0], [np.unique(e or []) for e in summary[1:]]
@@ -81,23 +90,8 @@ def hilbert_shards(rows: DataFrame, dimensions: Sequence[Column], shards: int, k
         return pd.Series(hilbert_index(grid, bits))
 
     spread = F.xxhash64(*kept)  # the rows of a crowded cell still go to several tasks
-    ordered = (
-        placed.select(*kept, curve(F.struct(*names)).alias("_curve"), spread.alias("_spread"))
-        .repartitionByRange(max(1, -(-total // ROWS_PER_TASK), min(total // 1000, _parallelism(rows))), "_curve", "_spread")
-        .sortWithinPartitions("_curve", "_spread")
-        .withColumn("_at", F.monotonically_increasing_id())
-    )
-    ordered = checkpointed(ordered.select(*kept, "_at"))  # range borders are sampled: fix them before counting
-    part = F.shiftright("_at", 33)
-    sizes = dict(ordered.groupBy(part.alias("part")).count().collect())  # one row per task
-    before = np.concatenate([[0], np.cumsum([sizes[p] for p in sorted(sizes)])]).tolist()
-    starts = F.create_map(*(F.lit(int(x)) for p, b in zip(sorted(sizes), before, strict=False) for x in (p, b))) if sizes else None
-    at = (F.col("_at") - F.shiftleft(part, 33) + starts[part.cast("int")]) if sizes else F.col("_at")
-    ranked = ordered.withColumn("_rank", at.cast("long"))
+    dealt = ranked(placed.select(*kept, curve(F.struct(*names)).alias("_curve"), spread.alias("_spread")), [F.col("_curve"), F.col("_spread")], total, "_rank")
+    dealt = dealt.withColumn("_rank", F.col("_rank") - 1)
     shard = F.expr(f"_rank * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return ranked.withColumn("shard", shard.cast("int")).select(*kept, "shard", (F.col("_rank") - first).alias("slot"))
-
-
-def _parallelism(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.withColumn("shard", shard.cast("int")).select(*kept, "shard", (F.col("_rank") - first).alias("slot"))

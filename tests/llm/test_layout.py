@@ -33,7 +33,7 @@ def test_packed_documents_round_trip(spark, tokenizer_file):
 
     rows = documents(8)
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, offset int")
-    packed = packing.pack(packing.token_pieces(docs, tokenizer_file, capacity=256), len(rows), capacity=256).collect()
+    packed = packing.pack(packing.token_pieces(docs, tokenizer_file, capacity=256), packing.packing_groups(docs), capacity=256).collect()
     plain = Tokenizer.from_file(tokenizer_file)
     ids, used = {}, {}
     for r in sorted(packed, key=lambda r: (r.doc_id, r.piece)):
@@ -49,7 +49,7 @@ def test_packed_documents_round_trip(spark, tokenizer_file):
         assert sum(n for _, n in places) <= 256
     total = sum(map(len, ids.values()))
     assert len(used) <= 1.02 * total / 256 + 1
-    assert packing.pack(packing.token_pieces(docs.limit(0), tokenizer_file), 0).count() == 0
+    assert packing.pack(packing.token_pieces(docs.limit(0), tokenizer_file), packing.packing_groups(docs.limit(0))).count() == 0
 
 
 def test_packing_prefers_the_smallest_sum_of_squares():
@@ -58,6 +58,11 @@ def test_packing_prefers_the_smallest_sum_of_squares():
     assert offsets.tolist() == [0, 0, 0, 6, 6]
 
 
+def test_long_texts_are_packed_in_more_groups(spark):
+    docs = spark.range(10).select(F.when(F.col("id") > 0, F.repeat(F.lit("ab"), F.lit(10_000_000))).alias("text"))
+    assert packing.packing_groups(docs) == 3
+
+
 def test_hilbert_curve_visits_neighbours():
     side = 8
     cells = np.array(np.meshgrid(*[np.arange(side)] * 3, indexing="ij")).reshape(3, -1)
@@ -70,7 +75,7 @@ def test_hilbert_curve_visits_neighbours():
 def test_shards_are_even_and_narrow(spark):
     rows = [(i, ["de", "en", "fr", None][i % 4], float(i % 97) if i % 50 else None, "x") for i in range(3000)]
     docs = spark.createDataFrame(rows * 2, "doc_id long, lang string, size double, shard string")
-    dealt = sharding.hilbert_shards(docs, [sharding.text_rank(F.col("lang")), F.col("size")], 16, ["doc_id", "lang", "size", "shard"]).collect()
+    dealt = sharding.hilbert_shards(docs, [F.col("lang"), F.col("size")], 16, ["doc_id", "lang", "size", "shard"]).collect()
     assert sorted(r.doc_id for r in dealt) == sorted([r[0] for r in rows] * 2)
     by_shard = {}
     for r in dealt:
@@ -84,6 +89,13 @@ def test_shards_are_even_and_narrow(spark):
     assert {r.shard for r in sharding.hilbert_shards(docs.limit(3), [F.col("size")], 7, ["doc_id"]).collect()} == {0, 2, 4}
 
 
+def test_shards_tell_long_names_apart(spark):
+    names = ["collection_of_pages_" + c for c in "abcd"]
+    docs = spark.createDataFrame([(i, names[i % 4]) for i in range(400)], "doc_id long, source string")
+    dealt = sharding.hilbert_shards(docs, [F.col("source")], 4, ["doc_id", "source"])
+    assert dealt.select("shard", "source").distinct().count() == 4
+
+
 RULES = [
     url_rules.Rule("allow", "org", "/"),
     url_rules.Rule("block", "example.org", "/a/"),

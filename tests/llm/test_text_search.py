@@ -98,6 +98,7 @@ def test_the_model_reads_spelled_out_addresses_and_plain_passwords():
     found = {
         "write to jane.doe (at) example (dot) org today": [("jane.doe (at) example (dot) org", "email")],
         "ask jane at example dot org about it": [("jane at example dot org", "email")],
+        "ask jane1.the-long-local-part-of-some-address-here.more (at) example (dot) org now": [("jane1.the-long-local-part-of-some-address-here.more (at) example (dot) org", "email")],
         "the password: correct-horse-battery works": [("correct-horse-battery", "secret")],
         "the key part of the password rules is short": [],
         "we met at the station, then left": [],
