@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gamepulse.llm import toxicity
 from gamepulse.llm.decontamination import benchmark_overlap
 from gamepulse.llm.near_duplicates import near_duplicate_groups
-from gamepulse.llm.packing import pack, token_pieces
+from gamepulse.llm.packing import pack, packing_groups, token_pieces
 from gamepulse.llm.queries import TOXIC, table, tokenizer_path
 from gamepulse.llm.repeated_lines import remove_repeated_lines
 from gamepulse.session import work_dir
@@ -49,7 +49,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document with their places in sequences of 2048 tokens."""
-    return pack(token_pieces(docs, tokenizer_path()), docs.count())
+    return pack(token_pieces(docs, tokenizer_path()), packing_groups(docs))
 
 
 STAGES = [
