@@ -17,11 +17,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from gamepulse.llm.words import SPACED, Words, iter_words, mix
+from gamepulse.session import checkpointed
 
 #: Labelled documents that the classifier is fitted on, at most.
 TRAINING_DOCUMENTS = 20_000
@@ -228,52 +230,73 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def fit(texts: pa.ChunkedArray, labels: np.ndarray, restorer: Restorer) -> Classifier:
-    """Fit the classifier on texts and their 0/1 labels."""
-    y = labels.astype(float)
-    if not y.any() or y.all():
-        return Classifier(np.zeros(0, np.uint64), np.zeros(0), 3.0 if len(y) and y.all() else -3.0)
-    share = y.mean()
-
-    def seen() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        before = 0
-        for chunk in texts.chunks:
-            for start, _, owners, values in _documents_features(chunk, restorer):
-                used = values != 0
-                yield before + start + owners[used], values[used], (values[used] >> np.uint64(42)).astype(np.int64)
-            before += len(chunk)
-
-    # most words say nothing: leave them out by rough counts per hash bucket before counting exactly
-    with_label, everywhere = np.zeros(1 << 22), np.zeros(1 << 22)
-    for owners, _, bucket in seen():
-        with_label += np.bincount(bucket, y[owners], 1 << 22)
-        everywhere += np.bincount(bucket, minlength=1 << 22)
-    often = with_label > 2 * share * everywhere
-    told = [(owners[often[bucket]], values[often[bucket]]) for owners, values, bucket in seen()]
-    documents, features = (np.concatenate(x) for x in zip(*told, strict=True))
-    names, at = np.unique(features, return_inverse=True)
-    pairs = np.unique(documents * len(names) + at)
-    documents, at = pairs // max(1, len(names)), pairs % max(1, len(names))
-    n, positive = np.bincount(at, minlength=len(names)), np.bincount(at, y[documents], len(names))
+def label_words(sample: DataFrame, restorer: Broadcast, share: float) -> np.ndarray:
+    """Features that tell the labelled texts from the others, ``FEATURES`` at most, sorted.
+
+    ``sample`` has a text and its 0/1 label; ``share`` of the texts are labelled.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            y = batch.column(1).to_numpy()
+            for first, _, owners, values in _documents_features(batch.column(0), restorer.value):
+                owners, values = owners[values != 0], values[values != 0]
+                names, at = np.unique(values, return_inverse=True)
+                pairs = np.unique(owners * len(names) + at)
+                texts, told = pairs // max(1, len(names)), pairs % max(1, len(names))
+                columns = [np.bincount(x, w, len(names)).astype(np.int64) for x, w in ((told, None), (told, y[first + texts]), (at, None), (at, y[first + owners]))]
+                yield pa.record_batch([pa.array(x) for x in (names.view(np.int64), *columns)], names=counts)
+
+    counts = ["feature", "n", "positive", "seen", "seen_positive"]
+    counted = sample.mapInArrow(count, ", ".join(f"{c} long" for c in counts)).groupBy("feature").agg(*(F.sum(c).alias(c) for c in counts[1:]))
+    # words of one hash bucket are judged together first: most say nothing
+    bucket = Window.partitionBy(F.shiftrightunsigned("feature", 42))
+    often = F.sum("seen_positive").over(bucket) > F.lit(2 * share) * F.sum("seen").over(bucket)
     # gain of a feature: how far its documents' labels are from what chance would give
-    expected = n * share
-    gain = (positive - expected) / np.sqrt(expected * (1 - share) + 0.5)
-    kept = np.sort(np.argsort(-gain, kind="stable")[:FEATURES])
-    kept = kept[(gain[kept] > 2) & (positive[kept] >= 2)]
-    place = np.full(len(names), -1)
-    place[kept] = np.arange(len(kept))
-    use = place[at] >= 0
-    rows, columns = documents[use], place[at][use]
-    weights, bias = np.zeros(len(kept)), math.log(share / (1 - share))
-    m, s = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
+    expected = F.col("n") * F.lit(share)
+    gain = (F.col("positive") - expected) / F.sqrt(expected * F.lit(1 - share) + 0.5)
+    told = counted.select("feature", "positive", gain.alias("gain"), often.alias("often")).filter("often and gain > 2 and positive >= 2")
+    best = told.orderBy(F.desc("gain"), F.col("feature") < 0, "feature").limit(FEATURES).select("feature").collect()
+    return np.sort(np.array([r.feature for r in best], np.int64).view(np.uint64))
+
+
+def fit(sample: DataFrame, restorer: Broadcast) -> Classifier:
+    """Fit the classifier on texts and their 0/1 labels.
+
+    Tasks read the texts; only the places of the chosen features come back.
+    """
+    size, labelled = sample.agg(F.count(F.lit(1)), F.sum("_label")).first()
+    if not labelled or labelled == size:
+        return Classifier(np.zeros(0, np.uint64), np.zeros(0), 3.0 if labelled else -3.0)
+    share = labelled / size
+    names = label_words(sample, restorer, share)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.int32)] * batch.num_rows
+            for first, texts, owners, values in _documents_features(batch.column(0), restorer.value):
+                at = np.searchsorted(names, values)
+                known = np.append(names, np.uint64(0))[at] == values
+                known &= at < len(names)
+                pairs = np.unique(owners[known] * max(1, len(names)) + at[known])
+                cuts = np.searchsorted(pairs, np.arange(1, texts) * max(1, len(names)))
+                found[first : first + texts] = np.split((pairs % max(1, len(names))).astype(np.int32), cuts)
+            yield pa.record_batch([batch.column(1), pa.array(found, pa.list_(pa.int32()))], names=["label", "places"])
+
+    places = sample.mapInArrow(find, "label int, places array<int>").toArrow()  # one row for each of TRAINING_DOCUMENTS
+    y = places["label"].to_numpy().astype(float)
+    rows = np.repeat(np.arange(len(y)), pc.list_value_length(places["places"]).to_numpy())
+    columns = pc.list_flatten(places["places"]).to_numpy()
+    weights, bias = np.zeros(len(names)), math.log(share / (1 - share))
+    m, s = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, 201):  # Adam on the whole batch
         logits = bias + np.bincount(rows, weights[columns], len(y))
         error = 1 / (1 + np.exp(-logits)) - y
-        slope = np.append(np.bincount(columns, error[rows], len(kept)) + 0.2 * weights, error.sum()) / len(y)
+        slope = np.append(np.bincount(columns, error[rows], len(names)) + 0.2 * weights, error.sum()) / len(y)
         m, s = 0.9 * m + 0.1 * slope, 0.99 * s + 0.01 * slope**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return Classifier(names[kept], weights, bias)
+    return Classifier(names, weights, bias)
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> tuple[Restorer, Classifier]:
@@ -287,8 +310,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "
     chosen = labels.select(key, F.col(label).cast("int").alias("_label")).dropna()
     chosen = chosen.orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS)
     sample = docs.select(key, text).join(F.broadcast(chosen), key)
-    sample = sample.groupBy(text).agg(F.max("_label")).toArrow()  # equal texts count once
-    return restorer, fit(sample.column(0), sample.column(1).to_numpy(), restorer)
+    sample = checkpointed(sample.groupBy(text).agg(F.max("_label").alias("_label")))  # equal texts count once
+    return restorer, fit(sample, docs.sparkSession.sparkContext.broadcast(restorer))
 
 
 def score_toxicity(docs: DataFrame, models: tuple[Restorer, Classifier], key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:

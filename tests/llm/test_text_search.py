@@ -192,6 +192,24 @@ def test_toxicity_finds_disguised_words_in_held_out_documents(spark):
     assert len({r.score for r in toxicity.score_toxicity(docs, none).collect()}) == 1
 
 
+def test_toxicity_training_reads_texts_in_tasks_only(spark, monkeypatch):
+    import random
+
+    read = toxicity._documents_features
+
+    def in_tasks(*args):
+        from pyspark import TaskContext
+
+        assert TaskContext.get() is not None
+        return read(*args)
+
+    monkeypatch.setattr(toxicity, "_documents_features", in_tasks)
+    rows = labelled(random.Random(8), 200)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    _, model = toxicity.train(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    assert len(model.features)
+
+
 def test_restorer_reads_disguises():
     import random
 
