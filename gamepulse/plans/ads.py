Reports on one log share its reading (late_logs_catch_up)

Symptom: a catch-up scanned the rake log once for each of its two reports, and each of the four page-view reports parsed the event times and joined tokens and channels again.
Evidence: on 0.01 GB of logs late_logs_catch_up read 3,231,565 rows in all and shuffled 87 MB; it scanned the rake log and the players twice in each of its two passes for the rake reports.
Fix: publish_days stores what the reports on a log have in common once: attributed page views with only the columns that count, and the measures of both rake reports from one aggregation.
Effect: at 1 GB of input CPU 2986 -> 1743 s, shuffle 7.29 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 7.85 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 671 -> 638 MB; at 6 GB of input CPU 14367 -> 7954 s, shuffle 40.18 -> 39.33 GB, spill 11.73 -> 10.02 GB, read 51.09 -> 47.14 GB, longest task 68 -> 34 s, peak JVM execution memory of a task 883 -> 1040 MB; with hot keys, at 1 GB of input CPU 2041 -> 1739 s, shuffle 7.18 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 7.70 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 638 MB.

@@ -69,6 +69,18 @@ def attributed(t: Tables, log_name: str, days: Sequence) -> DataFrame:
     return keep_registered_channels(rows, t.source_info)
 
 
+def page_views(t: Tables, days: Sequence) -> DataFrame:
+    """What the page-view reports count: attributed rows of ``days``, without token and time."""
+    return attributed(t, "ad_log_new", days).select("event_day", "game_id", "source", *DIMENSIONS, "referer_ip", "pvi", "os")
+
+
+def _views_on(t: Tables, days: Sequence, views: DataFrame | None) -> DataFrame:
+    """The ``page_views`` of ``days``, taken from ``views`` if they are at hand."""
+    if views is None:
+        return page_views(t, days)
+    return views.where(F.col("event_day").isin([as_date(d) for d in days]))
+
+
 def view_measures() -> list[Column]:
     """ip, page views, visitors and views per OS bucket (exact matches)."""
     return [
@@ -93,9 +105,9 @@ def _channel_rows(t: Tables) -> DataFrame:
     return t.source_info.select("game_id", "source")
 
 
-def _channel_days(t: Tables, log_name: str, days: Sequence, measures: list[Column], names: list[str]) -> DataFrame:
-    """Measures per day and channel, zero-filled; rows count on their own event day."""
-    agg = attributed(t, log_name, days).groupBy("event_day", "game_id", "source").agg(*measures)
+def _channel_days(t: Tables, rows: DataFrame, days: Sequence, measures: list[Column], names: list[str]) -> DataFrame:
+    """Measures of attributed rows per day and channel, zero-filled; rows count on their own event day."""
+    agg = rows.groupBy("event_day", "game_id", "source").agg(*measures)
     return all_channel_days(t, agg, days, names)
 
 
@@ -108,18 +120,20 @@ def all_channel_days(t: Tables, agg: DataFrame, days: Sequence, names: list[str]
 
 def ad_clicks_days(t: Tables, days: Sequence) -> DataFrame:
     """``ad_clicks_daily`` for each of ``days`` in one pass over the log."""
-    return _channel_days(t, "ad_log", days, click_measures(), CLICK_MEASURES)
+    return _channel_days(t, attributed(t, "ad_log", days), days, click_measures(), CLICK_MEASURES)
 
 
-def ad_os_days(t: Tables, days: Sequence) -> DataFrame:
-    """``ad_os_daily`` for each of ``days`` in one pass over the log."""
-    return _channel_days(t, "ad_log_new", days, view_measures(), VIEW_MEASURES)
+def ad_os_days(t: Tables, days: Sequence, views: DataFrame | None = None) -> DataFrame:
+    """``ad_os_daily`` for each of ``days`` in one pass over the log, or over its ``page_views``."""
+    return _channel_days(t, _views_on(t, days, views), days, view_measures(), VIEW_MEASURES)
 
 
-def dimension_days(t: Tables, days: Sequence, dimension: str, min_views: int = 11) -> DataFrame:
+def dimension_days(
+    t: Tables, days: Sequence, dimension: str, min_views: int = 11, views: DataFrame | None = None
+) -> DataFrame:
     """Page-view measures per day, channel and value of ``dimension`` with at least ``min_views`` views."""
     derive = DIMENSIONS[dimension]
-    rows = attributed(t, "ad_log_new", days).withColumn(dimension, derive(F.col(dimension)))
+    rows = _views_on(t, days, views).withColumn(dimension, derive(F.col(dimension)))
     # Blank keys never survive, so drop them before the shuffle.
     rows = filter_non_blank(rows, dimension)
     agg = rows.groupBy("event_day", "game_id", "source", dimension).agg(*view_measures())
@@ -127,16 +141,16 @@ def dimension_days(t: Tables, days: Sequence, dimension: str, min_views: int = 1
     return agg.select(date_text(F.col("event_day")).alias("day_time"), "game_id", "source", dimension, *VIEW_MEASURES)
 
 
-def ad_region_days(t: Tables, days: Sequence) -> DataFrame:
-    return dimension_days(t, days, "address")
+def ad_region_days(t: Tables, days: Sequence, views: DataFrame | None = None) -> DataFrame:
+    return dimension_days(t, days, "address", views=views)
 
 
-def ad_device_days(t: Tables, days: Sequence) -> DataFrame:
-    return dimension_days(t, days, "phone_model")
+def ad_device_days(t: Tables, days: Sequence, views: DataFrame | None = None) -> DataFrame:
+    return dimension_days(t, days, "phone_model", views=views)
 
 
-def ad_referrer_days(t: Tables, days: Sequence) -> DataFrame:
-    return dimension_days(t, days, "domain_name")
+def ad_referrer_days(t: Tables, days: Sequence, views: DataFrame | None = None) -> DataFrame:
+    return dimension_days(t, days, "domain_name", views=views)
 
 
 def ad_clicks_daily(t: Tables, day) -> DataFrame:

@@ -31,6 +31,7 @@ from gamepulse.functions.codes import DEFAULT_REALM, KNOWN_MODE_CODES, MODE_NAME
 from gamepulse.functions.timeparse import (
     as_date,
     date_text,
+    day_label,
     day_lit,
     filing_keys,
     millis_day,
@@ -118,19 +119,29 @@ def mode_players_days(t: Tables, days: Sequence) -> DataFrame:
     return _mode_report(t, days, "log_coin", codes, None, measures, PLAYER_COUNT_COLUMNS)
 
 
-def mode_rake_days(t: Tables, days: Sequence) -> DataFrame:
-    """``mode_rake_daily`` for each of ``days`` in one pass."""
+def rake_days(t: Tables, days: Sequence) -> DataFrame:
+    """The measures of both rake reports for each of ``days`` in one pass."""
     measures = [code_sum("system_type", c).alias(f"{p}_tax") for p, c in RAKE_MODES]
-    return _mode_report(t, days, "log_pump", KNOWN_MODE_CODES, "coin", measures, RAKE_COLUMNS)
-
-
-def mode_rake_counts_days(t: Tables, days: Sequence) -> DataFrame:
-    """``mode_rake_counts_daily`` for each of ``days`` in one pass."""
-    measures = []
     for p, c in RAKE_MODES:
         measures.append(code_distinct("system_type", c).alias(f"{p}_tax_uc"))
         measures.append(code_rows("system_type", c).alias(f"{p}_tax_c"))
-    return _mode_report(t, days, "log_pump", KNOWN_MODE_CODES, None, measures, RAKE_COUNT_COLUMNS)
+    return _mode_report(t, days, "log_pump", KNOWN_MODE_CODES, "coin", measures, RAKE_COLUMNS + RAKE_COUNT_COLUMNS)
+
+
+def _rake_on(t: Tables, days: Sequence, rake: DataFrame | None, names: list[str]) -> DataFrame:
+    """The measures ``names`` of ``rake_days``, taken from ``rake`` if that is at hand."""
+    rows = rake_days(t, days) if rake is None else rake.where(F.col("day_time").isin([day_label(d) for d in days]))
+    return rows.select("day_time", "game_id", "source", *names, "play_wear", "app_id")
+
+
+def mode_rake_days(t: Tables, days: Sequence, rake: DataFrame | None = None) -> DataFrame:
+    """``mode_rake_daily`` for each of ``days`` in one pass over the log, or from its ``rake_days``."""
+    return _rake_on(t, days, rake, RAKE_COLUMNS)
+
+
+def mode_rake_counts_days(t: Tables, days: Sequence, rake: DataFrame | None = None) -> DataFrame:
+    """``mode_rake_counts_daily`` for each of ``days`` in one pass over the log, or from its ``rake_days``."""
+    return _rake_on(t, days, rake, RAKE_COUNT_COLUMNS)
 
 
 def mode_players_daily(t: Tables, day) -> DataFrame:

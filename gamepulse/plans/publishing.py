@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -41,7 +41,7 @@ APP_KEY = REALM_KEY + ("app_id",)
 class ServedReport:
     name: str
     log: str  #: the log table whose rows it counts
-    build_days: Callable[[Tables, Sequence], DataFrame]
+    build_days: Callable[..., DataFrame]  #: of tables and days, and what reports on the log have in common if that is stored
     keys: tuple[str, ...]
 
     def build(self, t: Tables, day) -> DataFrame:
@@ -121,15 +121,17 @@ def read_serving(t: Tables, base: str, name: str, schema: StructType) -> DataFra
     return serving_table(t, base, BY_NAME[name], schema).read()
 
 
-@contextmanager
-def day_inputs(t: Tables, days: Sequence) -> Iterator[Tables]:
-    """The tables with the page views of ``days`` stored on their own for a while.
+#: What the reports on one log have in common, computed once if a run publishes several of them.
+IN_COMMON: dict[str, Callable[[Tables, Sequence], DataFrame]] = {
+    "ad_log_new": ads.page_views,
+    "log_pump": modes.rake_days,
+}
 
-    Four reports read them; each would otherwise scan the whole log again.
-    """
-    with run_folder(t.spark, "page-views") as folder:
-        t.ad_log_new.where(iso_on_days("create_date", days)).write.parquet(folder)
-        yield t.with_overrides(ad_log_new=t.spark.read.schema(t.ad_log_new.schema).parquet(folder))
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` written to ``folder``, so that each report reads only the columns that it needs."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def publish_days(
@@ -142,21 +144,23 @@ def publish_days(
     nothing is published.  Returns the computed rows of each report.
     """
 
-    def stage(source: Tables, name: str) -> tuple[DataFrame, StagedRows]:
-        rows = checkpointed(BY_NAME[name].build_days(source, wanted[name]))
-        return rows, stage_rows(source, base, BY_NAME[name], rows)
+    def stage(name: str, *common: DataFrame) -> tuple[DataFrame, StagedRows]:
+        rows = checkpointed(BY_NAME[name].build_days(t, wanted[name], *common))
+        return rows, stage_rows(t, base, BY_NAME[name], rows)
 
     names = [name for name, days in wanted.items() if days]
-    of_views = [n for n in names if BY_NAME[n].log == "ad_log_new"]
-    alone = [n for n in names if n not in of_views or len(of_views) == 1]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        running = {n: pool.submit(stage, t, n) for n in alone}
-        done = {}
-        if len(of_views) > 1:
-            with day_inputs(t, sorted({d for n in of_views for d in wanted[n]})) as shared:
-                sharing = {n: pool.submit(stage, shared, n) for n in of_views}
-                done = {n: future.result() for n, future in sharing.items()}
-        done |= {n: future.result() for n, future in running.items()}
+    on_log = {log: [n for n in names if BY_NAME[n].log == log] for log in IN_COMMON}
+    on_log = {log: sharing for log, sharing in on_log.items() if len(sharing) > 1}
+    alone = [n for n in names if BY_NAME[n].log not in on_log]
+    with ExitStack() as folders, ThreadPoolExecutor(max_workers=parallelism) as pool:
+        common = {}
+        for log, sharing in on_log.items():
+            rows = IN_COMMON[log](t, sorted({d for n in sharing for d in wanted[n]}))
+            common[log] = pool.submit(_stored, rows, folders.enter_context(run_folder(t.spark, log)))
+        running = {n: pool.submit(stage, n) for n in alone}
+        for log, sharing in on_log.items():
+            running |= {n: pool.submit(stage, n, common[log].result()) for n in sharing}
+        done = {n: running[n].result() for n in names}
     commit(t.spark, base, [staged for _, staged in done.values()], files_read)
     return {name: done[name][0] for name in names}
 

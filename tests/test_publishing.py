@@ -7,6 +7,7 @@ import pytest
 
 from gamepulse.plans import publishing
 from gamepulse.sources.tables import Tables
+from tests.fixtures import edge_tables
 from tests.paths import data_root
 
 
@@ -69,3 +70,24 @@ def test_repeated_serving_keys_are_reported_not_published(t, scratch_dir):
     assert {r.source for r in aside.collect()} == {"10001"}
     assert repeated.count() == aside.count() > 1
     assert served(t, scratch_dir, "ad_os_daily").count() == n - aside.count()
+
+
+class CountedTables(Tables):
+    """Tables that note how often each of them is read."""
+
+    def table(self, name):
+        self.reads = getattr(self, "reads", []) + [name]
+        return super().table(name)
+
+
+def test_reports_on_one_log_share_its_reading(spark, scratch_dir):
+    edges = edge_tables(spark)  # with blank and missing values, rows on the bounds of a day and unknown players
+    counted = CountedTables(spark, edges.root, overrides=edges.overrides)
+    days = ["2024-01-14", "2024-01-15", "2024-01-16"]
+    wanted = {r.name: days for r in publishing.REPORTS} | {"mode_rake_daily": days[1:], "ad_region_daily": days[1:2]}
+    published = publishing.publish_days(counted, scratch_dir, wanted)
+    assert {log: counted.reads.count(log) for log in publishing.IN_COMMON} == {"ad_log_new": 1, "log_pump": 1}
+    for report in publishing.REPORTS:
+        own = report.build_days(edges, wanted[report.name])
+        assert published[report.name].columns == own.columns
+        assert sorted(map(str, published[report.name].collect())) == sorted(map(str, own.collect()))
