@@ -100,9 +100,11 @@ class ViewRuns:
             added[f"{day}/{number:06d}/{size}"] = day
         written = f"{self.name}/{uuid.uuid4().hex}"
         if added:
-            merged = counts.unionByName(self._rows([stored[p] for p in absorbed]))
-            merged = merged.groupBy(*KEY).agg(F.sum("views").alias("views")).withColumn("_day", F.col("event_day").cast("string"))
-            merged.hint("rebalance", "_day").write.partitionBy("_day").parquet(f"{self._base}/{written}")
+            merged = counts
+            if absorbed:  # the new counts alone have each value once
+                merged = counts.unionByName(self._rows([stored[p] for p in absorbed])).groupBy(*KEY).agg(F.sum("views").alias("views"))
+            merged = merged.hint("rebalance", "event_day").withColumn("_day", F.col("event_day").cast("string"))
+            merged.write.partitionBy("_day").parquet(f"{self._base}/{written}")
         gone = absorbed | dropped
         parts = {p: None for p in gone} | {p: f"{written}/_day={day}" for p, day in added.items()}
         kept = [f for p, f in stored.items() if p not in gone and p.split("/")[0] in sizes]

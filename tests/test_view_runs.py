@@ -38,6 +38,23 @@ def test_runs_grow_by_merging(spark, scratch_dir):
     assert got == {("a", str(i)): 1 for i in range(7)} | {("b", "same"): 7}
 
 
+def test_counts_are_grouped_again_only_to_merge_runs(spark, scratch_dir, monkeypatch):
+    kind, grouped = type(spark.range(1)), []
+    hint = kind.hint
+
+    def watched(self, name, *parameters):
+        grouped.append("Aggregate" in self._jdf.queryExecution().optimizedPlan().toString())
+        return hint(self, name, *parameters)
+
+    monkeypatch.setattr(kind, "hint", watched)
+    runs = ViewRuns(spark, scratch_dir)
+    for _ in range(2):
+        add(spark, runs, scratch_dir, [("a", "1"), ("a", "1"), ("a", None)])
+    assert grouped == [False, True]
+    stored = {(r.field, r.value): r.views for r in runs.read(dt.date(2024, 1, 15)).collect()}
+    assert stored == {("referer_ip", "1"): 4, ("referer_ip", None): 2, ("pvi", None): 6, ("os", None): 6}
+
+
 @pytest.fixture
 def landed(spark, scratch_dir):
     """Tables whose page views land in a folder of their own, and a function that lands some."""
